@@ -72,6 +72,21 @@ class TableStore:
         found = self.write(name, df, metrics)
         return self.read(name), found
 
+    def log(self, job: str, metrics: dict) -> None:
+        """Appends a job's reported counts to the ``load_log`` table."""
+        if not metrics:
+            return
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        rows = [(job, k, float(v) if v is not None else None, now) for k, v in metrics.items()]
+        (self.spark.createDataFrame(rows, LOG_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(self.path("load_log")))
+
+    def read_log(self) -> DataFrame:
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self.path("load_log"))
+
+
+LOG_SCHEMA = "job STRING, metric STRING, value DOUBLE, logged_at TIMESTAMP_NTZ"
+
 
 MANIFEST_SCHEMA = "version STRING, committed_at TIMESTAMP_NTZ, source STRING, tables ARRAY<STRING>"
 
