@@ -89,8 +89,33 @@ def _poly(coefs: list[float], x: Column) -> Column:
     return acc
 
 
+def with_normal_quantile(df, p: str, out: str):
+    """Adds ``out`` = inverse normal CDF of column ``p`` in small staged projections.
+
+    Staging keeps each projected expression small (the rational
+    approximations would otherwise repeat their argument subtree many times).
+    """
+    q = F.col(p) - 0.5
+    staged = (df.withColumn(f"_{out}_q", q)
+              .withColumn(f"_{out}_rc", 0.180625 - F.col(f"_{out}_q") * F.col(f"_{out}_q"))
+              .withColumn(f"_{out}_rt", F.sqrt(-F.log(F.least(F.col(p), 1.0 - F.col(p))))))
+    qc, rc, rt = F.col(f"_{out}_q"), F.col(f"_{out}_rc"), F.col(f"_{out}_rt")
+    staged = (staged.withColumn(f"_{out}_near", rt - 1.6).withColumn(f"_{out}_far", rt - 5.0))
+    near, far = F.col(f"_{out}_near"), F.col(f"_{out}_far")
+    central = qc * _poly(_A, rc) / _poly(_B, rc)
+    tail = F.when(rt <= 5.0, _poly(_C, near) / _poly(_D, near)).otherwise(_poly(_E, far) / _poly(_F, far))
+    signed_tail = F.when(qc < 0, -tail).otherwise(tail)
+    value = F.when((F.col(p) > 0) & (F.col(p) < 1),
+                   F.when(F.abs(qc) <= 0.425, central).otherwise(signed_tail))
+    return staged.withColumn(out, value).drop(f"_{out}_q", f"_{out}_rc", f"_{out}_rt",
+                                              f"_{out}_near", f"_{out}_far")
+
+
 def normal_quantile(p: Column) -> Column:
-    """Inverse standard normal CDF for 0 < p < 1 (AS 241, about 1e-16 accuracy)."""
+    """Inverse standard normal CDF for 0 < p < 1 (AS 241, about 1e-16 accuracy).
+
+    A single expression; prefer ``with_normal_quantile`` inside larger plans.
+    """
     q = p - 0.5
     r_central = 0.180625 - q * q
     central = q * _poly(_A, r_central) / _poly(_B, r_central)

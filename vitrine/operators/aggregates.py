@@ -155,7 +155,7 @@ def focal_day_premium(daily: DataFrame) -> DataFrame:
     return (agg.where((F.col("_na") > 0) & (F.col("_nb") > 0))
             .select("dec24_mean", "other24_mean",
                     (a - b).alias("difference"),
-                    (100.0 * (a - b) / b).alias("pct_difference"),
+                    F.try_divide(100.0 * (a - b), b).alias("pct_difference"),
                     F.when(a > 1.5 * b, "strong").when(a > 1.2 * b, "moderate")
                     .otherwise("not_december_driven").alias("strength"),
                     (a > 1.3 * b).cast("int").alias("separate_feature")))

@@ -149,7 +149,7 @@ def flag_lift(daily: DataFrame, flags: dict[str, Column] | tuple[str, ...],
     )
     mean = F.when(F.col("days") > 0, F.col("orders") / F.col("days")).otherwise(F.lit(0.0))
     diff = F.col("mean_per_day") - F.col("baseline")
-    pct = 100.0 * F.col("difference") / F.col("baseline")
+    pct = F.try_divide(100.0 * F.col("difference"), F.col("baseline"))
     return (agg.withColumn("mean_per_day", mean)
             .withColumn("difference", diff)
             .withColumn("pct_difference", pct)
