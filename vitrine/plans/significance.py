@@ -179,3 +179,38 @@ def calendar_flag_ttests(spark: SparkSession, source_dir: str,
     return m.select("flag", F.col("n_a").alias("n_with"), F.col("n_b").alias("n_without"),
                     F.col("mean_a").alias("mean_with"), F.col("mean_b").alias("mean_without"),
                     "t", "p", "cohens_d", "significant")
+
+
+def calendar_effect_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calendar-effect study in long form (section, item, metric, value).
+
+    Sections: payday_lift and calendar_lift (mean orders per flagged day
+    against all days), month_day_profile (mean orders per day of month),
+    month_end_test (t, p, Cohen's d, F), mid_month_test (assumption-gated t,
+    ANOVA and Mann-Whitney), flag_tests (one t-test per flag), focal_day
+    (Christmas Eve premium) and focal_contrasts (the three 24th t-tests).
+    """
+    from vitrine.operators import reports
+    from vitrine.plans import calendar_study as cs
+    lift_metrics = ["orders", "days", "mean_per_day", "baseline", "pct_difference"]
+    month_end = (month_end_ttest(spark, source_dir)
+                 .crossJoin(month_end_effect_size(spark, source_dir))
+                 .crossJoin(month_end_anova(spark, source_dir).select("f_stat")))
+    mid = mid_month_gated_test(spark, source_dir)
+    return reports.stack([
+        reports.as_report(cs.payday_flag_lift(spark, source_dir), "payday_lift", "flag", lift_metrics),
+        reports.as_report(cs.calendar_flag_lift(spark, source_dir), "calendar_lift", "flag", lift_metrics),
+        reports.as_report(cs.month_day_profile(spark, source_dir), "month_day_profile", "day_of_month",
+                          ["months", "total_orders", "mean_orders"]),
+        reports.as_report(month_end, "month_end_test", F.lit("is_last_3_days"),
+                          ["t", "df", "p", "significant", "cohens_d", "f_stat"]),
+        reports.as_report(mid, "mid_month_test",
+                          F.concat_ws("/", F.col("normality"), F.col("equal_variance")),
+                          ["t", "t_p", "f_stat", "f_p", "mw_p", "significant", "mw_significant"]),
+        reports.as_report(calendar_flag_ttests(spark, source_dir), "flag_tests", "flag",
+                          ["n_with", "n_without", "mean_with", "mean_without", "t", "p", "cohens_d"]),
+        reports.as_report(cs.focal_day_premium(spark, source_dir), "focal_day", F.col("strength"),
+                          ["dec24_mean", "other24_mean", "pct_difference", "separate_feature"]),
+        reports.as_report(focal_day_contrasts(spark, source_dir), "focal_contrasts",
+                          F.concat_ws(":", "contrast", "method"), ["t", "df", "p", "significant"]),
+    ])
