@@ -204,3 +204,17 @@ def test_focal_contrasts_and_flag_tests(spark, sf001):
 ])
 def test_month_end_matches_sql(spark, sf001, job, sql):
     assert_matches(job(spark, sf001), sf001, sql)
+
+
+def test_report_sections_equal_single_jobs(spark, sf001):
+    from vitrine.plans import calendar_study as cs
+    rep = sig.calendar_effect_report(spark, sf001)
+    lift = {(r.item, r.metric): r.value for r in rep.where("section = 'payday_lift'").collect()}
+    for r in cs.payday_flag_lift(spark, sf001).collect():
+        assert lift[(r.flag, "mean_per_day")] == pytest.approx(r.mean_per_day)
+    prof = {int(r.item): r.value for r in rep.where("section = 'month_day_profile' AND metric = 'mean_orders'").collect()}
+    for r in cs.month_day_profile(spark, sf001).collect():
+        assert prof[r.day_of_month] == pytest.approx(r.mean_orders)
+    t = sig.month_end_ttest(spark, sf001).first()
+    got = {r.metric: r.value for r in rep.where("section = 'month_end_test'").collect()}
+    assert got["t"] == pytest.approx(t.t) and got["p"] == pytest.approx(t.p)

@@ -49,6 +49,10 @@ def is_shopping_holiday(d: str | Column) -> Column:
     return flag(black_friday | christmas | second_sunday)
 
 
+PAYDAY_FLAG_NAMES = ("is_first_3_days", "is_day_1", "is_mid_month", "is_last_3_days",
+                     "is_day_24_non_december")
+
+
 def payday_flags(d: str | Column) -> dict[str, Column]:
     """Payday-cycle flags of a date, keyed by column name."""
     d = _c(d)

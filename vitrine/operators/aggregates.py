@@ -101,6 +101,21 @@ def month_day_profile(orders: DataFrame, ts: str = "order_purchase_timestamp") -
                                               F.col("total_orders") / F.col("months"))))
 
 
+def month_day_profile_from_days(days: DataFrame, date_col: str = "purchase_date",
+                                value: str = "daily_orders") -> DataFrame:
+    """``month_day_profile`` computed from a per-date series of order counts."""
+    d = F.col(date_col)
+    per_day = days.groupBy(F.dayofmonth(d).alias("day_of_month")).agg(
+        F.sum(value).cast("bigint").alias("total_orders"))
+    months = days.where(F.col(value) > 0).agg(F.count_distinct(F.trunc(d, "month")).alias("months"))
+    dom = days.sparkSession.range(1, 32).select(F.col("id").cast("int").alias("day_of_month"))
+    return (dom.join(per_day, "day_of_month", "left").crossJoin(F.broadcast(months))
+            .select("day_of_month", "months",
+                    F.coalesce("total_orders", F.lit(0)).cast("bigint").alias("total_orders"))
+            .withColumn("mean_orders", F.when(F.col("months") > 0,
+                                              F.col("total_orders") / F.col("months"))))
+
+
 def daily_trend(daily_dense: DataFrame, date_col: str = "purchase_date",
                 value: str = "daily_orders") -> DataFrame:
     """Day-over-day change, 7-day sample deviation and 30-day mean bands.

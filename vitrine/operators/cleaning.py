@@ -85,42 +85,34 @@ def delivery_metrics(df: DataFrame,
     })
 
 
-def order_candidates(shop_orders: DataFrame) -> DataFrame:
+def order_candidates(shop_orders: DataFrame, with_variants: bool = False) -> DataFrame:
     """One parsed candidate row per order id, before any quarantine.
 
     Rows of one order id are ranked by: most parseable timestamps, then status
     preference, then the raw row that sorts first comparing its columns as text
-    (NULL last).  ``raw_variants`` is 1 when all rows of the id are identical
-    and 2 when they differ (the id breaks the primary key).
+    (NULL last).  The ranking struct carries the raw text itself, so the chosen
+    row needs no second copy.  With ``with_variants``, ``raw_variants`` is 1
+    when all rows of the id are identical and 2 when they differ (the id
+    breaks the primary key).
     """
     parsed_ts = [parse_timestamp(c) for c in ORDER_TIMESTAMPS]
     filled = sum((t.isNotNull().cast("int") for t in parsed_ts), F.lit(0))
     status = normalize_status("order_status")
-    ranked = shop_orders.select(
-        "order_id",
-        F.struct(
-            (-filled).alias("fewer_timestamps"),
-            status_rank(status).alias("status_rank"),
-            text_order_key(RAW_ORDER_COLUMNS).alias("raw_text"),
-            F.struct(*[F.col(c) for c in RAW_ORDER_COLUMNS]).alias("raw"),
-        ).alias("pick"),
-        F.struct(*[F.col(c) for c in RAW_ORDER_COLUMNS]).alias("raw_row"),
-    )
-    chosen = ranked.groupBy("order_id").agg(
-        F.min("pick").alias("pick"),
-        F.min("raw_row").alias("lo"),
-        F.max("raw_row").alias("hi"),
-    )
-    raw = F.col("pick.raw")
-    out = chosen.select(
-        F.col("order_id"),
-        raw["customer_id"].alias("customer_id"),
-        raw["order_status"].alias("raw_status"),
-        normalize_status(raw["order_status"]).alias("order_status"),
-        *[parse_timestamp(raw[c]).alias(c) for c in ORDER_TIMESTAMPS],
-        F.when(F.col("lo").eqNullSafe(F.col("hi")), 1).otherwise(2).alias("raw_variants"),
-    )
-    return delivery_metrics(out)
+    pick = F.struct((-filled).alias("fewer_timestamps"), status_rank(status).alias("status_rank"),
+                    text_order_key(RAW_ORDER_COLUMNS).alias("raw_text"))
+    aggs = [F.min(pick).alias("pick")]
+    if with_variants:
+        raw_row = F.struct(*[F.col(c) for c in RAW_ORDER_COLUMNS])
+        aggs += [F.min(raw_row).alias("lo"), F.max(raw_row).alias("hi")]
+    chosen = shop_orders.groupBy("order_id").agg(*aggs)
+    raw = {c: F.col(f"pick.raw_text.v{i}") for i, c in enumerate(RAW_ORDER_COLUMNS)}
+    cols = [F.col("order_id"),
+            raw["customer_id"].alias("customer_id"),
+            normalize_status(raw["order_status"]).alias("order_status"),
+            *[parse_timestamp(raw[c]).alias(c) for c in ORDER_TIMESTAMPS]]
+    if with_variants:
+        cols.append(F.when(F.col("lo").eqNullSafe(F.col("hi")), 1).otherwise(2).alias("raw_variants"))
+    return delivery_metrics(chosen.select(*cols))
 
 
 def order_quarantine_rule(purchase_window: tuple[str, str] = PURCHASE_WINDOW) -> Column:

@@ -107,9 +107,31 @@ FROM f LEFT JOIN c ON CAST(f.order_purchase_timestamp AS DATE) = c.purchase_date
 """
 
 
-def daily_summary_frame(spark: SparkSession, source_dir: str) -> DataFrame:
-    return calops.daily_summary(fact_orders_frame(spark, source_dir),
-                                calendar_frame(spark, source_dir))
+def study_days_frame(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The study's base: one row per purchase date with daily_orders, every
+    calendar column of that date (NULL outside the calendar) and the payday
+    flags computed from the date itself (``date_is_first_3_days`` ...)."""
+    days = calops.attach_calendar(calops.daily_orders(fact_orders_frame(spark, source_dir)),
+                                  calendar_frame(spark, source_dir))
+    payday = calfn.payday_flags(F.col("purchase_date"))
+    return days.withColumns({f"date_{k}": v for k, v in payday.items()})
+
+
+def materialized_study_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``study_days_frame`` written once to the shared folder and read back.
+
+    Jobs that derive many results from the daily series read this small table
+    instead of re-deriving it from the order facts for every result.
+    """
+    table, _ = TableStore.for_source(spark, source_dir).publish(
+        "study_days", study_days_frame(spark, source_dir))
+    return table
+
+
+def daily_summary_frame(spark: SparkSession, source_dir: str,
+                        days: DataFrame | None = None) -> DataFrame:
+    base = days if days is not None else study_days_frame(spark, source_dir)
+    return base.select(*calops.DAILY_SUMMARY_COLUMNS)
 
 
 def daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -117,11 +139,11 @@ def daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_summary_frame(spark, source_dir)
 
 
-def payday_flag_lift(spark: SparkSession, source_dir: str) -> DataFrame:
+def payday_flag_lift(spark: SparkSession, source_dir: str,
+                     days: DataFrame | None = None) -> DataFrame:
     """Do payday-cycle days carry more orders per day than the all-days mean?"""
-    daily = daily_summary_frame(spark, source_dir)
-    flags = calfn.payday_flags(F.col("purchase_date"))
-    return calops.flag_lift(daily, {n: flags[n] for n in calops.PAYDAY_FLAGS})
+    base = days if days is not None else study_days_frame(spark, source_dir)
+    return calops.flag_lift(base, {n: F.col(f"date_{n}") for n in calops.PAYDAY_FLAGS})
 
 
 def _lift_sql(flag_exprs: dict[str, str], source: str) -> str:
@@ -151,16 +173,11 @@ WITH ds AS ({DAILY_SUMMARY_SQL})
 """
 
 
-def calendar_flag_lift(spark: SparkSession, source_dir: str) -> DataFrame:
+def calendar_flag_lift(spark: SparkSession, source_dir: str,
+                       days: DataFrame | None = None) -> DataFrame:
     """Mean orders per day on days carrying each calendar flag against all days."""
-    daily = daily_orders_with_calendar(spark, source_dir)
-    return calops.flag_lift(daily, calops.CALENDAR_FLAGS)
-
-
-def daily_orders_with_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
-    """daily_summary's days with every calendar column of their date."""
-    daily = calops.daily_orders(fact_orders_frame(spark, source_dir))
-    return calops.attach_calendar(daily, calendar_frame(spark, source_dir))
+    base = days if days is not None else study_days_frame(spark, source_dir)
+    return calops.flag_lift(base, calops.CALENDAR_FLAGS)
 
 
 CALENDAR_FLAG_LIFT_SQL = f"""
@@ -171,9 +188,12 @@ ds AS (SELECT d.daily_orders, c.* EXCLUDE (purchase_date) FROM d LEFT JOIN c ON
 """
 
 
-def month_day_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def month_day_profile(spark: SparkSession, source_dir: str,
+                      days: DataFrame | None = None) -> DataFrame:
     """Average orders per day of month across months with orders, zero-filled."""
-    return agg.month_day_profile(fact_orders_frame(spark, source_dir))
+    if days is None:
+        return agg.month_day_profile(fact_orders_frame(spark, source_dir))
+    return agg.month_day_profile_from_days(days)
 
 
 MONTH_DAY_PROFILE_SQL = f"""
@@ -218,9 +238,9 @@ FROM x
 """
 
 
-def focal_day_cells(spark: SparkSession, source_dir: str) -> DataFrame:
+def focal_day_cells(spark: SparkSession, source_dir: str, days: DataFrame | None = None) -> DataFrame:
     """Daily order statistics for the 24th versus other days, December versus not."""
-    return agg.focal_day_cells(daily_summary_frame(spark, source_dir))
+    return agg.focal_day_cells(daily_summary_frame(spark, source_dir, days))
 
 
 FOCAL_DAY_CELLS_SQL = f"""
@@ -231,9 +251,9 @@ FROM ds GROUP BY 1, 2
 """
 
 
-def focal_day_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def focal_day_by_month(spark: SparkSession, source_dir: str, days: DataFrame | None = None) -> DataFrame:
     """Daily orders on the 24th of each month of the year, pooled across years."""
-    return agg.focal_day_by_month(daily_summary_frame(spark, source_dir))
+    return agg.focal_day_by_month(daily_summary_frame(spark, source_dir, days))
 
 
 FOCAL_DAY_BY_MONTH_SQL = f"""
@@ -244,9 +264,9 @@ FROM ds WHERE day_of_month = 24 GROUP BY month
 """
 
 
-def focal_day_premium(spark: SparkSession, source_dir: str) -> DataFrame:
+def focal_day_premium(spark: SparkSession, source_dir: str, days: DataFrame | None = None) -> DataFrame:
     """Christmas Eve premium over other months' 24th, with strength and advice."""
-    return agg.focal_day_premium(daily_summary_frame(spark, source_dir))
+    return agg.focal_day_premium(daily_summary_frame(spark, source_dir, days))
 
 
 FOCAL_DAY_PREMIUM_SQL = f"""

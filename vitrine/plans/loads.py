@@ -47,7 +47,7 @@ def constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     aggregation counts every rule; the customer check is a left join against
     the distinct customer ids.
     """
-    cand = cleaning.order_candidates(read_raw(spark, source_dir, "shop_orders"))
+    cand = cleaning.order_candidates(read_raw(spark, source_dir, "shop_orders"), with_variants=True)
     keys = (read_raw(spark, source_dir, "shoppers").select(F.col("customer_id").alias("_cid"))
             .distinct().withColumn("_known", F.lit(True)))
     joined = cand.join(keys, cand["customer_id"] == keys["_cid"], "left")

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import calendar as calfn
 from vitrine.operators import stats
-from vitrine.operators.calendar import attach_calendar, daily_orders
-from vitrine.plans.calendar_study import DAILY_SUMMARY_SQL, calendar_frame, daily_summary_frame
-from vitrine.plans.facts import fact_orders_frame
+from vitrine.plans.calendar_study import (
+    DAILY_SUMMARY_SQL, daily_summary_frame, materialized_study_days, study_days_frame,
+)
 
 # DuckDB statements for the parts of the study that need no tail probabilities.
 MONTH_END_SAMPLE_SQL = f"""
@@ -60,58 +60,59 @@ def weekday_sample(daily: DataFrame, flag: str) -> DataFrame:
                     F.col("daily_orders").alias("value")))
 
 
-def _sample(spark: SparkSession, source_dir: str, flag: str) -> DataFrame:
-    return weekday_sample(daily_summary_frame(spark, source_dir), flag)
+def _sample(spark: SparkSession, source_dir: str, flag: str,
+            days: DataFrame | None = None) -> DataFrame:
+    return weekday_sample(daily_summary_frame(spark, source_dir, days), flag)
 
 
-def month_end_group_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+def month_end_group_comparison(spark: SparkSession, source_dir: str, days: DataFrame | None = None) -> DataFrame:
     """Size, mean and deviation of month-end against other non-holiday weekdays."""
-    m = stats.group_moments(_sample(spark, source_dir, "is_last_3_days"))
+    m = stats.group_moments(_sample(spark, source_dir, "is_last_3_days", days))
     diff = F.col("mean_a") - F.col("mean_b")
     return m.select("n_a", "mean_a", F.sqrt("var_a").alias("sd_a"), "n_b", "mean_b",
                     F.sqrt("var_b").alias("sd_b"), diff.alias("difference"),
                     F.try_divide(100.0 * diff, F.col("mean_b")).alias("pct_difference"))
 
 
-def month_end_ttest(spark: SparkSession, source_dir: str) -> DataFrame:
+def month_end_ttest(spark: SparkSession, source_dir: str, days: DataFrame | None = None) -> DataFrame:
     """Pooled two-sample t-test of month-end against other non-holiday weekdays."""
-    m = stats.pooled_t(stats.group_moments(_sample(spark, source_dir, "is_last_3_days")))
+    m = stats.pooled_t(stats.group_moments(_sample(spark, source_dir, "is_last_3_days", days)))
     return m.select("t", "df", "p", "significant")
 
 
-def month_end_effect_size(spark: SparkSession, source_dir: str) -> DataFrame:
+def month_end_effect_size(spark: SparkSession, source_dir: str, days: DataFrame | None = None) -> DataFrame:
     """Cohen's d of month-end against other non-holiday weekdays."""
-    m = stats.cohens_d(stats.group_moments(_sample(spark, source_dir, "is_last_3_days")))
+    m = stats.cohens_d(stats.group_moments(_sample(spark, source_dir, "is_last_3_days", days)))
     return m.select("cohens_d", "label")
 
 
-def month_end_anova(spark: SparkSession, source_dir: str) -> DataFrame:
+def month_end_anova(spark: SparkSession, source_dir: str, days: DataFrame | None = None) -> DataFrame:
     """One-way ANOVA of daily orders between month-end and other weekdays."""
-    return stats.anova(_sample(spark, source_dir, "is_last_3_days"))
+    return stats.anova(_sample(spark, source_dir, "is_last_3_days", days))
 
 
-def mid_month_normality(spark: SparkSession, source_dir: str) -> DataFrame:
+def mid_month_normality(spark: SparkSession, source_dir: str, days: DataFrame | None = None) -> DataFrame:
     """Shapiro-Wilk normality of mid-month and other non-holiday weekdays."""
-    sw = stats.shapiro_wilk(_sample(spark, source_dir, "is_mid_month"), ["grp"])
+    sw = stats.shapiro_wilk(_sample(spark, source_dir, "is_mid_month", days), ["grp"])
     normal = F.when(F.col("p") < stats.ALPHA, "VIOLATED").when(F.col("p").isNotNull(), "MET")
     return sw.select("grp", "n", "w", "p", normal.alias("normal"))
 
 
-def mid_month_levene(spark: SparkSession, source_dir: str) -> DataFrame:
+def mid_month_levene(spark: SparkSession, source_dir: str, days: DataFrame | None = None) -> DataFrame:
     """Brown-Forsythe equal-variance test, mid-month against other weekdays."""
-    lev = stats.levene_median(_sample(spark, source_dir, "is_mid_month"))
+    lev = stats.levene_median(_sample(spark, source_dir, "is_mid_month", days))
     verdict = F.when(F.col("p") < stats.ALPHA, "VIOLATED").otherwise("MET")
     return lev.select("statistic", "p", verdict.alias("equal_variance"))
 
 
-def mid_month_mann_whitney(spark: SparkSession, source_dir: str) -> DataFrame:
+def mid_month_mann_whitney(spark: SparkSession, source_dir: str, days: DataFrame | None = None) -> DataFrame:
     """Mann-Whitney rank-sum test, mid-month against other weekdays."""
-    return stats.mann_whitney(_sample(spark, source_dir, "is_mid_month")).select("u", "p")
+    return stats.mann_whitney(_sample(spark, source_dir, "is_mid_month", days)).select("u", "p")
 
 
-def mid_month_gated_test(spark: SparkSession, source_dir: str) -> DataFrame:
+def mid_month_gated_test(spark: SparkSession, source_dir: str, days: DataFrame | None = None) -> DataFrame:
     """t-test and ANOVA with assumption checks; Mann-Whitney when an assumption fails."""
-    sample = _sample(spark, source_dir, "is_mid_month")
+    sample = _sample(spark, source_dir, "is_mid_month", days)
     t = stats.pooled_t(stats.group_moments(sample)).select("t", F.col("p").alias("t_p"))
     f = stats.anova(sample).select("f_stat", F.col("p").alias("f_p"))
     sw = stats.shapiro_wilk(sample, ["grp"]).agg(
@@ -129,9 +130,9 @@ def mid_month_gated_test(spark: SparkSession, source_dir: str) -> DataFrame:
         F.when(mw_p.isNotNull(), (mw_p < stats.ALPHA).cast("int")).alias("mw_significant"))
 
 
-def focal_day_contrasts(spark: SparkSession, source_dir: str) -> DataFrame:
+def focal_day_contrasts(spark: SparkSession, source_dir: str, days: DataFrame | None = None) -> DataFrame:
     """Christmas Eve against other 24ths and other December days; other 24ths against the rest."""
-    daily = daily_summary_frame(spark, source_dir)
+    daily = daily_summary_frame(spark, source_dir, days)
     is24 = F.coalesce(F.col("day_of_month") == 24, F.lit(False))
     dec = F.coalesce(F.col("month") == 12, F.lit(False))
     cell = (F.when(is24 & dec, "A").when(is24, "B").when(dec, "C").otherwise("D"))
@@ -164,13 +165,12 @@ def focal_day_contrasts(spark: SparkSession, source_dir: str) -> DataFrame:
                                                     F.lit(0)))
 
 
-def calendar_flag_ttests(spark: SparkSession, source_dir: str,
+def calendar_flag_ttests(spark: SparkSession, source_dir: str, days: DataFrame | None = None,
                          flags: tuple[str, ...] = TESTED_FLAGS) -> DataFrame:
     """t-test and effect size of daily orders with versus without each flag, in one job."""
-    daily = attach_calendar(daily_orders(fact_orders_frame(spark, source_dir)),
-                            calendar_frame(spark, source_dir))
-    payday = calfn.payday_flags(F.col("purchase_date"))
-    daily = daily.withColumns({k: v for k, v in payday.items() if k not in daily.columns})
+    daily = days if days is not None else study_days_frame(spark, source_dir)
+    daily = daily.withColumns({k: F.col(f"date_{k}") for k in calfn.PAYDAY_FLAG_NAMES
+                               if k not in daily.columns})
     sample = daily.where((F.col("is_holiday") == 0) & (F.col("is_weekend") == 0)).select(
         F.col("daily_orders").alias("value"), *[F.col(f).cast("int").alias(f) for f in flags])
     long = (sample.unpivot(["value"], list(flags), "flag", "on")
@@ -192,25 +192,28 @@ def calendar_effect_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     from vitrine.operators import reports
     from vitrine.plans import calendar_study as cs
+    days = materialized_study_days(spark, source_dir)
     lift_metrics = ["orders", "days", "mean_per_day", "baseline", "pct_difference"]
-    month_end = (month_end_ttest(spark, source_dir)
-                 .crossJoin(month_end_effect_size(spark, source_dir))
-                 .crossJoin(month_end_anova(spark, source_dir).select("f_stat")))
-    mid = mid_month_gated_test(spark, source_dir)
+    month_end = (month_end_ttest(spark, source_dir, days)
+                 .crossJoin(month_end_effect_size(spark, source_dir, days))
+                 .crossJoin(month_end_anova(spark, source_dir, days).select("f_stat")))
+    mid = mid_month_gated_test(spark, source_dir, days)
     return reports.stack([
-        reports.as_report(cs.payday_flag_lift(spark, source_dir), "payday_lift", "flag", lift_metrics),
-        reports.as_report(cs.calendar_flag_lift(spark, source_dir), "calendar_lift", "flag", lift_metrics),
-        reports.as_report(cs.month_day_profile(spark, source_dir), "month_day_profile", "day_of_month",
-                          ["months", "total_orders", "mean_orders"]),
+        reports.as_report(cs.payday_flag_lift(spark, source_dir, days), "payday_lift", "flag",
+                          lift_metrics),
+        reports.as_report(cs.calendar_flag_lift(spark, source_dir, days), "calendar_lift", "flag",
+                          lift_metrics),
+        reports.as_report(cs.month_day_profile(spark, source_dir, days), "month_day_profile",
+                          "day_of_month", ["months", "total_orders", "mean_orders"]),
         reports.as_report(month_end, "month_end_test", F.lit("is_last_3_days"),
                           ["t", "df", "p", "significant", "cohens_d", "f_stat"]),
         reports.as_report(mid, "mid_month_test",
                           F.concat_ws("/", F.col("normality"), F.col("equal_variance")),
                           ["t", "t_p", "f_stat", "f_p", "mw_p", "significant", "mw_significant"]),
-        reports.as_report(calendar_flag_ttests(spark, source_dir), "flag_tests", "flag",
+        reports.as_report(calendar_flag_ttests(spark, source_dir, days), "flag_tests", "flag",
                           ["n_with", "n_without", "mean_with", "mean_without", "t", "p", "cohens_d"]),
-        reports.as_report(cs.focal_day_premium(spark, source_dir), "focal_day", F.col("strength"),
+        reports.as_report(cs.focal_day_premium(spark, source_dir, days), "focal_day", F.col("strength"),
                           ["dec24_mean", "other24_mean", "pct_difference", "separate_feature"]),
-        reports.as_report(focal_day_contrasts(spark, source_dir), "focal_contrasts",
+        reports.as_report(focal_day_contrasts(spark, source_dir, days), "focal_contrasts",
                           F.concat_ws(":", "contrast", "method"), ["t", "df", "p", "significant"]),
     ])
