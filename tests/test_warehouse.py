@@ -71,7 +71,7 @@ def test_stopped_load_publishes_nothing(spark, sf001, loaded, monkeypatch):
     original = load.put
 
     def put(name, labelled, columns):
-        if name == "dim_geolocation":
+        if name == "dim_order_items":
             fail()
         return original(name, labelled, columns)
 

@@ -16,6 +16,8 @@ only when none exists.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -172,61 +174,88 @@ class WarehouseLoad:
         self.counts[name] = write_gated(labelled.select(*columns, RULE), path)
         return published_table(self.spark, path, columns)
 
-    def run(self) -> DataFrame:
-        raw = self.raw
-        states_src = cleaning.enrich_states(raw.state_facts.distinct())
-        states = self.put("dim_states", _passes(states_src), states_src.columns)
-
-        cats_src = cleaning.patch_categories(raw.category_names.distinct(),
-                                             raw.catalog_products.distinct())
-        cats = self.put("dim_product_categories", _passes(cats_src), cats_src.columns)
-
-        cust_src = _passes(raw.shoppers.distinct())
-        customers = self.put("dim_customers",
-                             gate_reference(cust_src, "customer_state", states, "state_code",
-                                            "customer_state_not_a_state"),
-                             raw.shoppers.columns)
-
-        sell_src = _passes(raw.merchants.distinct())
-        sellers = self.put("dim_sellers",
-                           gate_reference(sell_src, "seller_state", states, "state_code",
-                                          "seller_state_not_a_state"),
-                           raw.merchants.columns)
-
-        prod_src = _passes(cleaning.fill_unknown(raw.catalog_products.distinct(),
-                                                 "product_category_name"))
-        products = self.put("dim_products",
-                            gate_reference(prod_src, "product_category_name", cats,
-                                           "product_category_name", "category_not_a_category"),
-                            raw.catalog_products.columns)
-
-        orders_src = cleaning.label_fact_orders(raw.shop_orders)
-        self.put("fact_orders",
-                 gate_reference(orders_src, "customer_id", customers, "customer_id",
-                                "customer_missing"),
-                 list(cleaning.FACT_ORDER_COLUMNS))
-
-        items_src = _passes(raw.order_lines.distinct().withColumn(
+    def _states(self) -> DataFrame:
+        src = cleaning.enrich_states(self.raw.state_facts.distinct())
+        return self.put("dim_states", _passes(src), src.columns)
+
+    def _categories(self) -> DataFrame:
+        src = cleaning.patch_categories(self.raw.category_names.distinct(),
+                                        self.raw.catalog_products.distinct())
+        return self.put("dim_product_categories", _passes(src), src.columns)
+
+    def _customers(self, states: DataFrame) -> DataFrame:
+        src = gate_reference(_passes(self.raw.shoppers.distinct()), "customer_state", states,
+                             "state_code", "customer_state_not_a_state")
+        return self.put("dim_customers", src, self.raw.shoppers.columns)
+
+    def _sellers(self, states: DataFrame) -> DataFrame:
+        src = gate_reference(_passes(self.raw.merchants.distinct()), "seller_state", states,
+                             "state_code", "seller_state_not_a_state")
+        return self.put("dim_sellers", src, self.raw.merchants.columns)
+
+    def _products(self, categories: DataFrame) -> DataFrame:
+        filled = cleaning.fill_unknown(self.raw.catalog_products.distinct(), "product_category_name")
+        src = gate_reference(_passes(filled), "product_category_name", categories,
+                             "product_category_name", "category_not_a_category")
+        return self.put("dim_products", src, self.raw.catalog_products.columns)
+
+    def _orders(self, customers: DataFrame) -> DataFrame:
+        src = gate_reference(cleaning.label_fact_orders(self.raw.shop_orders), "customer_id",
+                             customers, "customer_id", "customer_missing")
+        return self.put("fact_orders", src, list(cleaning.FACT_ORDER_COLUMNS))
+
+    def _items(self, products: DataFrame, sellers: DataFrame) -> DataFrame:
+        src = _passes(self.raw.order_lines.distinct().withColumn(
             "shipping_limit_date", parse_timestamp("shipping_limit_date")))
-        items_src = gate_reference(items_src, "product_id", products, "product_id", "product_missing")
-        items_src = gate_reference(items_src, "seller_id", sellers, "seller_id", "seller_missing")
-        self.put("dim_order_items", items_src, raw.order_lines.columns)
+        src = gate_reference(src, "product_id", products, "product_id", "product_missing")
+        src = gate_reference(src, "seller_id", sellers, "seller_id", "seller_missing")
+        return self.put("dim_order_items", src, self.raw.order_lines.columns)
 
-        self.put("dim_payments", _passes(raw.order_payments.distinct()), raw.order_payments.columns)
+    def _payments(self) -> DataFrame:
+        return self.put("dim_payments", _passes(self.raw.order_payments.distinct()),
+                        self.raw.order_payments.columns)
 
-        reviews = review_frame(raw.ordered("order_reviews"))
+    def _reviews(self) -> DataFrame:
+        reviews = review_frame(self.raw.ordered("order_reviews"))
         score = F.col("review_score")
         reviews = reviews.withColumn(
             RULE, F.when(score.isNotNull() & ((score < 1) | (score > 5)), "review_score_range"))
-        self.put("dim_reviews", reviews, list(reviews.columns[:-1]))
-
-        cal = build_calendar(self.spark, raw.holiday_dates.distinct())
-        self.put("dim_holidays", _passes(cal), cal.columns)
-
-        ind = indicator_frame(self.spark, raw.series_payloads.distinct())
-        self.put("dim_economic_indicators", _passes(ind), ind.columns)
-
-        self.put("dim_geolocation", _passes(raw.zip_geo.distinct()), raw.zip_geo.columns)
+        return self.put("dim_reviews", reviews, list(reviews.columns[:-1]))
+
+    def _holidays(self) -> DataFrame:
+        cal = build_calendar(self.spark, self.raw.holiday_dates.distinct())
+        return self.put("dim_holidays", _passes(cal), cal.columns)
+
+    def _indicators(self) -> DataFrame:
+        ind = indicator_frame(self.spark, self.raw.series_payloads.distinct())
+        return self.put("dim_economic_indicators", _passes(ind), ind.columns)
+
+    def _geolocation(self) -> DataFrame:
+        return self.put("dim_geolocation", _passes(self.raw.zip_geo.distinct()),
+                        self.raw.zip_geo.columns)
+
+    def run(self, parallelism: int = 4) -> DataFrame:
+        """Writes every table, parents before children, then commits the version.
+
+        Tables that do not depend on each other are written as concurrent
+        Spark jobs (submitted from a small thread pool), so the cluster is not
+        left idle by one small dimension while the facts wait.  A failure in
+        any table stops the load before the commit.
+        """
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            roots = {name: pool.submit(fn) for name, fn in (
+                ("dim_states", self._states), ("dim_product_categories", self._categories),
+                ("dim_payments", self._payments), ("dim_reviews", self._reviews),
+                ("dim_holidays", self._holidays), ("dim_economic_indicators", self._indicators),
+                ("dim_geolocation", self._geolocation))}
+            states = roots["dim_states"].result()
+            customers_f = pool.submit(self._customers, states)
+            sellers_f = pool.submit(self._sellers, states)
+            products_f = pool.submit(self._products, roots["dim_product_categories"].result())
+            orders_f = pool.submit(self._orders, customers_f.result())
+            items_f = pool.submit(self._items, products_f.result(), sellers_f.result())
+            for f in [orders_f, items_f, *roots.values()]:
+                f.result()
 
         self.wh.commit(self.version, self.source_dir, list(WAREHOUSE_TABLES))
         published = Warehouse(self.spark, self.wh, self.version)
