@@ -108,3 +108,16 @@ def test_value_range_tolerance(spark):
     assert check_value_range("x", df, "d", 0, 100, 100, "REVIEW").first().status == "PASS"
     df2 = spark.createDataFrame([(150,)] * 100, "d INT")
     assert check_value_range("x", df2, "d", 0, 100, 100, "REVIEW").first().status == "REVIEW"
+
+
+def test_fused_report_agrees_with_single_checks(spark, sf001, loaded):
+    rep = {(r.section, r.check_name): r for r in wh.validation_report(spark, sf001).collect()}
+    singles = {
+        "row_counts": wh.check_row_counts, "references": wh.check_references,
+        "not_null": wh.check_not_null, "value_range": wh.check_value_range,
+        "unique_keys": wh.check_unique_keys,
+    }
+    for section, job in singles.items():
+        for r in job(spark, sf001).collect():
+            key = ("views" if r.check_name.startswith("vw_") else section, r.check_name)
+            assert rep[key].observed == str(r.observed) and rep[key].status == r.status

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.timestamps import parse_timestamp
@@ -432,34 +432,86 @@ def check_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
     return validation.check_date_range(w.fact_orders, "order_purchase_timestamp", *ORDER_DATE_BOUNDS)
 
 
-def validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All 34 checks stacked into one sectioned report.
+def fused_checks(w: Warehouse) -> DataFrame:
+    """All 34 checks with one aggregation per relation.
 
-    Columns: section, ordinal (position within the report), check_name,
-    observed (as text, so counts and date ranges share a column) and status.
+    Every count, NULL, uniqueness, range and date check of a table is one
+    column of that table's single aggregation; a child table's reference
+    checks share one pass over the child left-joined to each parent's
+    distinct keys.  The one-row results are unpivoted into
+    (section, check_name, observed, status).
     """
-    w = current_warehouse(spark, source_dir)
+    rel = w.relations()
+    specs: dict[str, list[tuple[str, str, Column, Column]]] = {}
+
+    def add(table: str, section: str, name: str, observed: Column, ok) -> None:
+        specs.setdefault(table, []).append((section, name, observed, ok))
+
+    ops = {"=": lambda c, t: c == t, ">=": lambda c, t: c >= t, ">": lambda c, t: c > t}
+    for table, op, threshold in ROW_COUNT_RULES:
+        section = "views" if table.startswith("vw_") else "row_counts"
+        add(table, section, table, F.count(F.lit(1)), lambda c, op=op, t=threshold: ops[op](c, t))
+    for table, col in NOT_NULL_COLUMNS:
+        add(table, "not_null", f"{table}.{col}", F.count_if(F.col(col).isNull()), lambda c: c == 0)
+    score = F.col("review_score")
+    add("dim_reviews", "value_range", "review_score_1_5",
+        F.count_if(score.isNotNull() & ((score < 1) | (score > 5))), lambda c: c == 0)
+    lo, hi, tol = DELIVERY_DAYS_RANGE
+    days = F.col("delivery_days")
+    add("fact_orders", "value_range", "delivery_days_0_100",
+        F.count_if(days.isNotNull() & ((days < lo) | (days > hi))), lambda c: c < tol)
+    for table, col in UNIQUE_KEYS:
+        add(table, "unique_keys", f"{table}.{col}", F.count(F.lit(1)) - F.count_distinct(col),
+            lambda c: c == 0)
+
     parts = []
-    for section in ("row_counts", "references", "not_null", "value_range", "unique_keys"):
-        df = _checks(w, section)
-        if section == "row_counts":
-            df = df.withColumn("section", F.when(F.col("check_name").startswith("vw_"), "views")
-                               .otherwise("row_counts"))
-        else:
-            df = df.withColumn("section", F.lit(section))
-        parts.append(df.select("section", "check_name", F.col("observed").cast("string"), "status"))
-    dates = validation.check_date_range(w.fact_orders, "order_purchase_timestamp", *ORDER_DATE_BOUNDS)
+    for table, checks in specs.items():
+        wide = rel[table].agg(*[obs.alias(f"c{i}") for i, (_, _, obs, _) in enumerate(checks)])
+        for i, (section, name, _, ok) in enumerate(checks):
+            status = F.when(ok(F.col(f"c{i}")), "PASS").otherwise(
+                "REVIEW" if name == "delivery_days_0_100" else "FAIL")
+            parts.append(wide.select(F.lit(section).alias("section"), F.lit(name).alias("check_name"),
+                                     F.col(f"c{i}").cast("string").alias("observed"), status.alias("status")))
+
+    by_child: dict[str, list[tuple[str, str, str]]] = {}
+    for child, fk, parent, pk in REFERENCES:
+        by_child.setdefault(child, []).append((fk, parent, pk))
+    for child, refs in by_child.items():
+        joined = rel[child].select(*{fk for fk, _, _ in refs})
+        names = []
+        for j, (fk, parent, pk) in enumerate(refs):
+            keys = (rel[parent].select(F.col(pk).alias(f"_k{j}")).distinct()
+                    .withColumn(f"_hit{j}", F.lit(True)))
+            joined = joined.join(keys, joined[fk] == keys[f"_k{j}"], "left")
+            names.append(f"{child}.{fk}->{parent}.{pk}")
+        wide = joined.agg(*[F.count_if(F.col(f"_hit{j}").isNull()).alias(f"o{j}")
+                            for j in range(len(refs))])
+        for j, name in enumerate(names):
+            parts.append(wide.select(F.lit("references").alias("section"), F.lit(name).alias("check_name"),
+                                     F.col(f"o{j}").cast("string").alias("observed"),
+                                     F.when(F.col(f"o{j}") == 0, "PASS").otherwise("FAIL").alias("status")))
+
+    dates = validation.check_date_range(rel["fact_orders"], "order_purchase_timestamp", *ORDER_DATE_BOUNDS)
     parts.append(dates.select(F.lit("date_range").alias("section"),
                               F.lit("fact_orders.order_purchase_timestamp").alias("check_name"),
                               F.concat_ws(" .. ", F.col("earliest").cast("string"),
                                           F.col("latest").cast("string")).alias("observed"),
                               "status"))
+    return validation.union_all(parts)
+
+
+def validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All 34 checks stacked into one sectioned report.
+
+    Columns: section, ordinal (position within the report), check_name,
+    observed (as text, so counts and date ranges share a column) and status.
+    """
+    checks = fused_checks(current_warehouse(spark, source_dir))
     ordinal = F.lit(None).cast("int")
     for i, (section, name) in enumerate(report_check_names(), start=1):
         hit = (F.col("section") == section) & (F.col("check_name") == name)
         ordinal = F.when(hit, F.lit(i)).otherwise(ordinal)
-    return (validation.union_all(parts)
-            .select("section", ordinal.alias("ordinal"), "check_name", "observed", "status"))
+    return checks.select("section", ordinal.alias("ordinal"), "check_name", "observed", "status")
 
 
 def report_check_names() -> list[tuple[str, str]]:
