@@ -111,7 +111,13 @@ def mid_month_mann_whitney(spark: SparkSession, source_dir: str, days: DataFrame
 
 
 def mid_month_gated_test(spark: SparkSession, source_dir: str, days: DataFrame | None = None) -> DataFrame:
-    """t-test and ANOVA with assumption checks; Mann-Whitney when an assumption fails."""
+    """t-test and ANOVA with assumption checks; Mann-Whitney when an assumption fails.
+
+    Five tests read the same daily sample, so the daily base is materialized
+    once (unless the caller passes one) instead of being re-derived per test.
+    """
+    if days is None:
+        days = materialized_study_days(spark, source_dir)
     sample = _sample(spark, source_dir, "is_mid_month", days)
     t = stats.pooled_t(stats.group_moments(sample)).select("t", F.col("p").alias("t_p"))
     f = stats.anova(sample).select("f_stat", F.col("p").alias("f_p"))
