@@ -81,3 +81,13 @@ def test_reports_build(spark, sf001):
     assert sections == {"inventory", "nulls", "ids", "time_span", "duplicates"}
     diag = pr.debug_diagnostics(spark, sf001)
     assert diag.where("section = 'order_statuses'").count() >= 1
+
+
+def test_profile_report_agrees_with_jobs(spark, sf001):
+    rep = pr.data_profile_report(spark, sf001)
+    inv = {(r.item, r.metric): r.value for r in rep.where("section = 'inventory'").collect()}
+    for r in pr.dataset_inventory(spark, sf001).where("table_name <> 'TOTAL'").collect():
+        assert inv[(r.table_name, "rows")] == r.rows and inv[(r.table_name, "columns")] == r.columns
+    nulls = {(r.item, r.metric): r.value for r in rep.where("section = 'nulls'").collect()}
+    for r in pr.column_profile(spark, sf001).collect():
+        assert nulls[(f"{r.table_name}.{r.column_name}", "null_count")] == r.null_count

@@ -69,6 +69,20 @@ def column_profile(name: str, df: DataFrame) -> DataFrame:
         .select("table_name", "r.*")
 
 
+def null_profile(name: str, df: DataFrame) -> DataFrame:
+    """Rows of the table and NULL count and share per column, in one aggregation."""
+    cols = df.columns
+    wide = df.agg(F.count(F.lit(1)).alias("_rows"),
+                  *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(cols)])
+    rows = [F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("rows"),
+                     F.col(f"n{i}").alias("null_count"),
+                     F.when(F.col("_rows") > 0, 100.0 * F.col(f"n{i}") / F.col("_rows"))
+                     .otherwise(F.lit(0.0)).alias("null_pct"))
+            for i, c in enumerate(cols)]
+    return wide.select(F.lit(name).alias("table_name"), F.explode(F.array(*rows)).alias("r")) \
+        .select("table_name", "r.*")
+
+
 def is_date_name(name: str) -> bool:
     low = name.lower()
     return "date" in low or "time" in low

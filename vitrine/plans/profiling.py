@@ -120,7 +120,9 @@ def data_profile_report(spark: SparkSession, source_dir: str) -> DataFrame:
     conflicts per table with a natural key).
     """
     tables = raw_tables(spark, source_dir)
-    profile = column_profile(spark, source_dir)
+    nulls = reports.stack([prof.null_profile(n, df) for n, df in tables.items()])
+    inventory = (nulls.groupBy("table_name")
+                 .agg(F.first("rows").alias("rows"), F.count(F.lit(1)).alias("columns")))
     roles = column_role_profile(spark, source_dir).where(F.col("is_id") == 1)
     span = agg.time_span(tables["shop_orders"].select(
         parse_timestamp("order_purchase_timestamp").alias("ts")), "ts")
@@ -131,9 +133,8 @@ def data_profile_report(spark: SparkSession, source_dir: str) -> DataFrame:
             for t, k in keys.items()]
     item = F.concat_ws(".", "table_name", "column_name")
     return reports.stack([
-        reports.as_report(dataset_inventory(spark, source_dir), "inventory", "table_name",
-                          ["rows", "columns"]),
-        reports.as_report(profile, "nulls", item, ["null_count", "null_pct"]),
+        reports.as_report(inventory, "inventory", "table_name", ["rows", "columns"]),
+        reports.as_report(nulls, "nulls", item, ["null_count", "null_pct"]),
         reports.as_report(roles, "ids", item, ["distinct_values", "unique_pct"]),
         reports.as_report(span, "time_span", F.lit("shop_orders"), ["rows", "span_days", "span_years"]),
         *dups,
