@@ -31,3 +31,15 @@ def test_matches_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES[:3], ids=[c[0].__name__ for c in CASES[:3]])
 def test_odd_rows_match_sql(spark, odd_dir, job, sql):
     assert_matches(job(spark, odd_dir), odd_dir, sql)
+
+
+@pytest.mark.parametrize("partitions", ["3", "17"])
+def test_results_do_not_depend_on_partition_count(spark, sf001, partitions):
+    base = sorted(facts.fact_orders_build(spark, sf001).collect())
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        again = sorted(facts.fact_orders_frame(spark, sf001).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert again == base

@@ -1,9 +1,9 @@
 """Aggregations over facts and over daily order series.
 
 Grouped aggregations run with map-side partial aggregation.  Totals needed
-for shares are one-row aggregates cross-joined back (a one-row side is the
-only broadcast here whose size needs no check).  Windows run only over daily
-series, whose length is bounded by the calendar span, never over fact rows.
+for shares are one-row aggregates used as scalar subqueries (evaluated once,
+no join).  Windows run only over daily series, whose length is bounded by the
+calendar span, never over fact rows.
 """
 
 from __future__ import annotations
@@ -39,10 +39,9 @@ def counts_by_period(df: DataFrame, ts: str) -> DataFrame:
 def value_share(df: DataFrame, col: str, count_name: str, decimals: int = 2) -> DataFrame:
     """Rows per value and their share of all rows, in percent (rounded half up)."""
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias(count_name))
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
-    return (counts.crossJoin(F.broadcast(total))
-            .select(col, count_name,
-                    F.round(100.0 * F.col(count_name) / F.col("_total"), decimals).alias("pct")))
+    total = df.agg(F.count(F.lit(1))).scalar()
+    return counts.select(col, count_name,
+                         F.round(100.0 * F.col(count_name) / total, decimals).alias("pct"))
 
 
 def top_values(df: DataFrame, col: str, count_name: str, k: int = 10,
@@ -92,10 +91,10 @@ def month_day_profile(orders: DataFrame, ts: str = "order_purchase_timestamp") -
     dated = orders.select(d.alias("d")).where(F.col("d").isNotNull())
     per_day = dated.groupBy(F.dayofmonth("d").alias("day_of_month")).agg(
         F.count(F.lit(1)).alias("total_orders"))
-    months = dated.agg(F.count_distinct(F.trunc("d", "month")).alias("months"))
+    months = dated.agg(F.count_distinct(F.trunc("d", "month"))).scalar()
     days = orders.sparkSession.range(1, 32).select(F.col("id").cast("int").alias("day_of_month"))
-    return (days.join(per_day, "day_of_month", "left").crossJoin(F.broadcast(months))
-            .select("day_of_month", "months",
+    return (days.join(per_day, "day_of_month", "left")
+            .select("day_of_month", months.alias("months"),
                     F.coalesce("total_orders", F.lit(0)).cast("bigint").alias("total_orders"))
             .withColumn("mean_orders", F.when(F.col("months") > 0,
                                               F.col("total_orders") / F.col("months"))))
@@ -107,10 +106,10 @@ def month_day_profile_from_days(days: DataFrame, date_col: str = "purchase_date"
     d = F.col(date_col)
     per_day = days.groupBy(F.dayofmonth(d).alias("day_of_month")).agg(
         F.sum(value).cast("bigint").alias("total_orders"))
-    months = days.where(F.col(value) > 0).agg(F.count_distinct(F.trunc(d, "month")).alias("months"))
+    months = days.where(F.col(value) > 0).agg(F.count_distinct(F.trunc(d, "month"))).scalar()
     dom = days.sparkSession.range(1, 32).select(F.col("id").cast("int").alias("day_of_month"))
-    return (dom.join(per_day, "day_of_month", "left").crossJoin(F.broadcast(months))
-            .select("day_of_month", "months",
+    return (dom.join(per_day, "day_of_month", "left")
+            .select("day_of_month", months.alias("months"),
                     F.coalesce("total_orders", F.lit(0)).cast("bigint").alias("total_orders"))
             .withColumn("mean_orders", F.when(F.col("months") > 0,
                                               F.col("total_orders") / F.col("months"))))

@@ -172,19 +172,20 @@ def patch_categories(categories: DataFrame, products: DataFrame,
                      unknown: str = "unknown") -> DataFrame:
     """The category lookup plus categories products use but it lacks, plus 'unknown'.
 
-    Added categories translate to themselves.  Lookup keys are broadcast-free:
-    the anti join shuffles on the category name, which AQE turns into a
-    broadcast at runtime when the distinct set is small.
+    Added categories translate to themselves.  The anti join shuffles on the
+    category name (AQE turns it into a broadcast at runtime when the distinct
+    set is small); whether 'unknown' already exists is a scalar subquery.
     """
     key = "product_category_name"
     used = (products.select(key).where(F.col(key).isNotNull()).distinct()
             .join(categories.select(key), key, "left_anti")
             .withColumn("product_category_name_english", F.col(key)))
     base = categories.unionByName(used)
+    present = base.where(F.col(key) == unknown).agg(F.count(F.lit(1)) > 0).scalar()
     extra = (base.sparkSession.range(1)
              .select(F.lit(unknown).alias(key),
                      F.lit(unknown).alias("product_category_name_english"))
-             .join(base.select(key), key, "left_anti"))
+             .where(~present))
     return base.unionByName(extra)
 
 

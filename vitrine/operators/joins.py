@@ -4,9 +4,9 @@ Fact-to-fact joins shuffle on their keys and are left to Catalyst and AQE
 (which switches to a broadcast at runtime only when a side turns out small,
 and splits skewed partitions such as the marketplace's largest seller).  An
 explicit ``broadcast`` is used only for sides bounded by construction: the
-calendar and indicator dimensions (one row per day of a fixed span), the
-state dimension (one row per state), a handful of zip ranges, and one-row
-aggregates.
+calendar and indicator dimensions (one row per day of a fixed span) and the
+state dimension (one row per state).  Zip ranges are matched without a join,
+by filtering an array of the ranges.
 """
 
 from __future__ import annotations
@@ -90,7 +90,7 @@ def metro_coverage(spark: SparkSession, customers: DataFrame, sellers: DataFrame
     """Distinct zip prefixes (customers and sellers pooled) and customers per metro range.
 
     Prefixes are aggregated first (one row per prefix), then matched to the
-    five ranges with a broadcast range join; empty ranges report 0.
+    five ranges by filtering an array of the ranges (no join); empty ranges report 0.
     """
     per_zip = (customers.select(F.col("customer_zip_code_prefix").alias("z"),
                                 F.lit(1).alias("is_customer"))
@@ -98,11 +98,15 @@ def metro_coverage(spark: SparkSession, customers: DataFrame, sellers: DataFrame
                                            F.lit(0).alias("is_customer")))
                .where(F.col("z").isNotNull())
                .groupBy("z").agg(F.sum("is_customer").cast("bigint").alias("customers")))
-    rng = spark.createDataFrame(list(ranges), "metro STRING, lo INT, hi INT")
-    matched = per_zip.join(F.broadcast(rng), (per_zip.z >= rng.lo) & (per_zip.z < rng.hi))
+    spans = F.array(*[F.struct(F.lit(m).alias("metro"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi"))
+                      for m, lo, hi in ranges])
+    inside = F.filter(spans, lambda r: (F.col("z") >= r["lo"]) & (F.col("z") < r["hi"]))
+    matched = (per_zip.select("customers", F.explode(inside).alias("r"))
+               .select("customers", F.col("r.metro").alias("metro")))
     agg = matched.groupBy("metro").agg(F.count(F.lit(1)).alias("zip_count"),
                                        F.sum("customers").cast("bigint").alias("customer_count"))
-    return (rng.select("metro").join(agg, "metro", "left")
+    names = spark.createDataFrame([(m,) for m, _, _ in ranges], "metro STRING")
+    return (names.join(agg, "metro", "left")
             .select("metro", F.coalesce("zip_count", F.lit(0)).cast("bigint").alias("zip_count"),
                     F.coalesce("customer_count", F.lit(0)).cast("bigint").alias("customer_count")))
 

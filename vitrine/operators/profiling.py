@@ -2,8 +2,8 @@
 
 Each profile of a table is one wide aggregation (every column's counters in a
 single pass) that is then unpivoted into one row per column.  Example values
-take a second pass that only needs the first pass's one-row result, which is
-broadcast.  Exact quantiles use Spark's ``percentile``, which keeps one
+take a second pass that reads the first pass's one-row result as a scalar
+subquery.  Exact quantiles use Spark's ``percentile``, which keeps one
 counter per distinct value and merges partial aggregates before the shuffle.
 """
 
@@ -50,10 +50,13 @@ def column_profile(name: str, df: DataFrame) -> DataFrame:
         *[F.count_if(F.col(f"c{i}").isNull()).alias(f"n{i}") for i in range(len(cols))],
         *[F.min(f"c{i}").alias(f"lo{i}") for i in range(len(cols))],
         *[F.max(f"c{i}").alias(f"hi{i}") for i in range(len(cols))])
-    mids = text.crossJoin(F.broadcast(first)).agg(
-        *[F.min(F.when((F.col(f"c{i}") > F.col(f"lo{i}")) & (F.col(f"c{i}") < F.col(f"hi{i}")),
+    bounds = first.select(F.struct(*[F.col(f"lo{i}") for i in range(len(cols))],
+                                   *[F.col(f"hi{i}") for i in range(len(cols))])).scalar()
+    mids = text.agg(
+        *[F.min(F.when((F.col(f"c{i}") > bounds[f"lo{i}"]) & (F.col(f"c{i}") < bounds[f"hi{i}"]),
                        F.col(f"c{i}"))).alias(f"mid{i}") for i in range(len(cols))])
-    both = first.crossJoin(mids)
+    mid_row = mids.select(F.struct(*[F.col(f"mid{i}") for i in range(len(cols))])).scalar()
+    both = first.select("*", *[mid_row[f"mid{i}"].alias(f"mid{i}") for i in range(len(cols))])
     types = {f.name: type_name(f.dataType) for f in df.schema.fields}
     rows = []
     for i, c in enumerate(cols):
@@ -185,18 +188,18 @@ def duplicate_class_totals(classes: DataFrame) -> DataFrame:
     per = classes.groupBy("dup_class").agg(
         F.count(F.lit(1)).alias("zips"),
         F.sum(F.col("n_rows") - 1).cast("bigint").alias("surplus_rows"))
-    total = classes.agg(F.sum(F.col("n_rows") - 1).alias("_total"))
-    return (per.crossJoin(F.broadcast(total))
+    total = classes.agg(F.sum(F.col("n_rows") - 1)).scalar()
+    return (per
             .select("dup_class", "zips", "surplus_rows",
-                    F.try_divide(100.0 * F.col("surplus_rows"), F.col("_total")).alias("pct_of_surplus"),
+                    F.try_divide(100.0 * F.col("surplus_rows"), total).alias("pct_of_surplus"),
                     F.col("dup_class").isin(*SAFE_CLASSES).cast("int").alias("safe_to_remove")))
 
 
 def duplicate_breakdown(df: DataFrame, key: str) -> DataFrame:
     """Full duplicates, key duplicates and conflicts with shares and handling advice."""
     rows = df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("_keys"))
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-    both = rows.crossJoin(distinct_rows)
+    distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
+    both = rows.withColumn("_distinct", distinct_rows)
     full = F.col("rows") - F.col("_distinct")
     keyd = F.col("rows") - F.col("_keys")
     out = both.select("rows", full.alias("full_duplicates"), keyd.alias("key_duplicates"),

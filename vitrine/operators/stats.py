@@ -88,10 +88,11 @@ def anova(df: DataFrame, by: list[str] | None = None, grp: str = "grp",
            .agg(F.count(v).alias("n"), F.avg(v).alias("m"),
                 (F.var_pop(v) * F.count(v)).alias("ssw")))
     k = len(groups)
-    grand = per.groupBy(*b).agg(
-        F.sum("n").alias("n_total"), (F.sum(F.col("n") * F.col("m")) / F.sum("n")).alias("gm"),
-        F.count(F.lit(1)).alias("k_seen"), F.min("n").alias("n_min"))
-    joined = per.join(grand, b, "inner") if b else per.crossJoin(grand)
+    slice_w = Window.partitionBy(*b)  # over the few per-group rows of one slice
+    joined = (per.withColumn("n_total", F.sum("n").over(slice_w))
+              .withColumn("gm", F.sum(F.col("n") * F.col("m")).over(slice_w) / F.col("n_total"))
+              .withColumn("k_seen", F.count(F.lit(1)).over(slice_w))
+              .withColumn("n_min", F.min("n").over(slice_w)))
     sums = joined.groupBy(*b, "n_total", "k_seen", "n_min").agg(
         F.sum(F.col("n") * (F.col("m") - F.col("gm")) ** 2).alias("ssb"),
         F.sum("ssw").alias("ssw"))

@@ -23,10 +23,9 @@ def align_to_spine(spark: SparkSession, obs: DataFrame, series: list[str], start
 
     Observations outside the span are ignored.
     """
-    names = spark.createDataFrame([(s,) for s in series], "series STRING")
     days = spark.range(1).select(F.explode(F.sequence(F.to_date(F.lit(start)),
                                                       F.to_date(F.lit(end)))).alias(date))
-    grid = names.crossJoin(days)
+    grid = days.select(F.explode(F.array(*[F.lit(s) for s in series])).alias("series"), date)
     return grid.join(obs.select("series", date, "value"), ["series", date], "left")
 
 

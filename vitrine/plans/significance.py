@@ -127,7 +127,10 @@ def mid_month_gated_test(spark: SparkSession, source_dir: str, days: DataFrame |
     lev = stats.levene_median(sample).select(
         F.when(F.col("p") < stats.ALPHA, "VIOLATED").otherwise("MET").alias("equal_variance"))
     mw = stats.mann_whitney(sample).select(F.col("p").alias("_mw_p"))
-    row = t.crossJoin(f).crossJoin(sw).crossJoin(lev).crossJoin(mw)
+    f_row = f.select(F.struct("f_stat", "f_p")).scalar()
+    row = t.select("t", "t_p", f_row["f_stat"].alias("f_stat"), f_row["f_p"].alias("f_p"),
+                   sw.scalar().alias("normality"), lev.scalar().alias("equal_variance"),
+                   mw.scalar().alias("_mw_p"))
     violated = (F.col("normality") == "VIOLATED") | (F.col("equal_variance") == "VIOLATED")
     mw_p = F.when(violated, F.col("_mw_p"))
     return row.select(
@@ -200,9 +203,9 @@ def calendar_effect_report(spark: SparkSession, source_dir: str) -> DataFrame:
     from vitrine.plans import calendar_study as cs
     days = materialized_study_days(spark, source_dir)
     lift_metrics = ["orders", "days", "mean_per_day", "baseline", "pct_difference"]
-    month_end = (month_end_ttest(spark, source_dir, days)
-                 .crossJoin(month_end_effect_size(spark, source_dir, days))
-                 .crossJoin(month_end_anova(spark, source_dir, days).select("f_stat")))
+    month_end = month_end_ttest(spark, source_dir, days).select(
+        "*", month_end_effect_size(spark, source_dir, days).select("cohens_d").scalar().alias("cohens_d"),
+        month_end_anova(spark, source_dir, days).select("f_stat").scalar().alias("f_stat"))
     mid = mid_month_gated_test(spark, source_dir, days)
     return reports.stack([
         reports.as_report(cs.payday_flag_lift(spark, source_dir, days), "payday_lift", "flag",

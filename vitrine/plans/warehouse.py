@@ -344,14 +344,11 @@ def warehouse_summary(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("total_orders"),
         F.round(F.avg("delivery_days"), 1).alias("avg_delivery_days"),
         F.round(100.0 * F.avg("on_time_delivery"), 1).alias("on_time_pct"))
-    counts = [w.table(t).agg(F.count(F.lit(1)).alias(a))
+    counts = {a: w.table(t).agg(F.count(F.lit(1))).scalar()
               for t, a in (("dim_customers", "total_customers"), ("dim_products", "total_products"),
-                           ("dim_sellers", "total_sellers"))]
-    out = facts
-    for c in counts:
-        out = out.crossJoin(c)
-    return out.select("total_orders", "total_customers", "total_products", "total_sellers",
-                      "avg_delivery_days", "on_time_pct")
+                           ("dim_sellers", "total_sellers"))}
+    return facts.select("total_orders", *[c.alias(a) for a, c in counts.items()],
+                        "avg_delivery_days", "on_time_pct")
 
 
 def regional_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
