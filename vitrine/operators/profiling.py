@@ -2,8 +2,7 @@
 
 Each profile of a table is one wide aggregation (every column's counters in a
 single pass) that is then unpivoted into one row per column.  Example values
-take a second pass that reads the first pass's one-row result as a scalar
-subquery.  Exact quantiles use Spark's ``percentile``, which keeps one
+take a second pass that takes the first pass's bounds as literals.  Exact quantiles use Spark's ``percentile``, which keeps one
 counter per distinct value and merges partial aggregates before the shuffle.
 """
 
@@ -37,11 +36,19 @@ def dataset_inventory(tables: dict[str, DataFrame]) -> DataFrame:
                          "rows", "columns")
 
 
+PROFILE_SCHEMA = ("table_name STRING, column_name STRING, data_type STRING, null_count BIGINT, "
+                  "null_pct DOUBLE, examples ARRAY<STRING>")
+
+
 def column_profile(name: str, df: DataFrame) -> DataFrame:
     """Per column: type, NULL count and share, and up to three distinct example values.
 
     Examples are the smallest and largest rendered values plus the smallest
-    one strictly between them, each cut to 50 characters.
+    one strictly between them, each cut to 50 characters.  Two aggregations
+    over the table (no grouping, so no sort and one partial row per task): the
+    first yields counts and bounds as one row per table, whose bounds the
+    second takes as literals.  The result is one row per column, so it is
+    assembled from those two aggregated rows.
     """
     cols = df.columns
     text = df.select(*[F.col(f"`{c}`").cast("string").alias(f"c{i}") for i, c in enumerate(cols)])
@@ -49,27 +56,22 @@ def column_profile(name: str, df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_rows"),
         *[F.count_if(F.col(f"c{i}").isNull()).alias(f"n{i}") for i in range(len(cols))],
         *[F.min(f"c{i}").alias(f"lo{i}") for i in range(len(cols))],
-        *[F.max(f"c{i}").alias(f"hi{i}") for i in range(len(cols))])
-    bounds = first.select(F.struct(*[F.col(f"lo{i}") for i in range(len(cols))],
-                                   *[F.col(f"hi{i}") for i in range(len(cols))])).scalar()
-    mids = text.agg(
-        *[F.min(F.when((F.col(f"c{i}") > bounds[f"lo{i}"]) & (F.col(f"c{i}") < bounds[f"hi{i}"]),
-                       F.col(f"c{i}"))).alias(f"mid{i}") for i in range(len(cols))])
-    mid_row = mids.select(F.struct(*[F.col(f"mid{i}") for i in range(len(cols))])).scalar()
-    both = first.select("*", *[mid_row[f"mid{i}"].alias(f"mid{i}") for i in range(len(cols))])
+        *[F.max(f"c{i}").alias(f"hi{i}") for i in range(len(cols))]).first()
+    between = [F.min(F.when((F.col(f"c{i}") > F.lit(first[f"lo{i}"]))
+                            & (F.col(f"c{i}") < F.lit(first[f"hi{i}"])), F.col(f"c{i}"))).alias(f"mid{i}")
+               for i in range(len(cols)) if first[f"lo{i}"] is not None]
+    mids = text.agg(*between).first().asDict() if between else {}
     types = {f.name: type_name(f.dataType) for f in df.schema.fields}
     rows = []
     for i, c in enumerate(cols):
-        ex = F.filter(F.array_distinct(F.array(F.col(f"lo{i}"), F.col(f"mid{i}"), F.col(f"hi{i}"))),
-                      lambda v: v.isNotNull())
-        rows.append(F.struct(
-            F.lit(c).alias("column_name"), F.lit(types[c]).alias("data_type"),
-            F.col(f"n{i}").alias("null_count"),
-            F.when(F.col("_rows") > 0, 100.0 * F.col(f"n{i}") / F.col("_rows"))
-            .otherwise(F.lit(0.0)).alias("null_pct"),
-            F.transform(ex, lambda v: F.substring(v, 1, EXAMPLE_CHARS)).alias("examples")))
-    return both.select(F.lit(name).alias("table_name"), F.explode(F.array(*rows)).alias("r")) \
-        .select("table_name", "r.*")
+        seen = []
+        for v in (first[f"lo{i}"], mids.get(f"mid{i}"), first[f"hi{i}"]):
+            if v is not None and v not in seen:
+                seen.append(v)
+        n = first[f"n{i}"]
+        pct = 100.0 * n / first["_rows"] if first["_rows"] else 0.0
+        rows.append((name, c, types[c], n, pct, [v[:EXAMPLE_CHARS] for v in seen]))
+    return df.sparkSession.createDataFrame(rows, PROFILE_SCHEMA)
 
 
 def null_profile(name: str, df: DataFrame) -> DataFrame:
