@@ -377,7 +377,7 @@ def delivery_days_quantiles_approx(spark: SparkSession, source_dir: str,
                                              for i, name in enumerate(("p25", "p50", "p75", "p90"))])
 
 
-def _checks(w: Warehouse, section: str) -> DataFrame:
+def _section_checks(w: Warehouse, section: str) -> DataFrame:
     t = w.table
     if section == "row_counts":
         return validation.check_row_counts(w.relations(), ROW_COUNT_RULES)
@@ -400,27 +400,27 @@ def _checks(w: Warehouse, section: str) -> DataFrame:
 
 def check_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts of the twelve tables and two views against fixed thresholds."""
-    return _checks(current_warehouse(spark, source_dir), "row_counts")
+    return _section_checks(current_warehouse(spark, source_dir), "row_counts")
 
 
 def check_references(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orphan counts for the nine parent-child relationships."""
-    return _checks(current_warehouse(spark, source_dir), "references")
+    return _section_checks(current_warehouse(spark, source_dir), "references")
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL counts of the five critical columns."""
-    return _checks(current_warehouse(spark, source_dir), "not_null")
+    return _section_checks(current_warehouse(spark, source_dir), "not_null")
 
 
 def check_value_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """Review scores outside 1-5 and delivery days outside 0-100."""
-    return _checks(current_warehouse(spark, source_dir), "value_range")
+    return _section_checks(current_warehouse(spark, source_dir), "value_range")
 
 
 def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated keys of orders, reviews and products."""
-    return _checks(current_warehouse(spark, source_dir), "unique_keys")
+    return _section_checks(current_warehouse(spark, source_dir), "unique_keys")
 
 
 def check_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
