@@ -7,8 +7,6 @@ from xxhash import xxh3_64_intdigest
 
 from vitrine.llm.common import encode
 
-#: Odd multipliers, one for each place in a shingle.
-PLACES = np.array([2 * k + 1 for k in range(64)], np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 EMPTY = np.zeros(0, np.uint64)
 
 
@@ -19,6 +17,10 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+#: Unrelated odd multipliers, one for each place in a window.
+PLACES = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
