@@ -67,7 +67,7 @@ class Node:
     high: Node | None = None
 
 
-def grow_tree(rows: np.ndarray, depth: int = 5) -> Node:
+def grow_tree(rows: np.ndarray, depth: int = 8) -> Node:
     """Decision tree by least Gini impurity; the last column is the label."""
     labels = rows[:, -1]
     node = Node(bool(labels.mean() >= 0.5))
