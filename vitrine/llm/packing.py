@@ -24,16 +24,14 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.common import encode, read_table, stored
 
-#: Words whose ids one worker remembers; it starts anew beyond.
-REMEMBERED = 600_000
-_KNOWN: dict[str, dict[bytes, bytes]] = {}
+#: Words whose ids a task remembers; it starts anew beyond.
+REMEMBERED = 250_000
 
 
 class WordTokenizer:
     """Token ids of texts, for tokenizers that never join what white space separates.
 
-    Most words of a corpus recur, so each distinct word is tokenized once and remembered
-    for as long as the Python worker lives.
+    Most words of a corpus recur, so each distinct word is tokenized once and remembered.
     """
 
     def __init__(self, spec: str) -> None:
@@ -41,7 +39,7 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(spec)
-        self.known = _KNOWN.setdefault(spec, {})
+        self.known: dict[bytes, bytes] = {}
 
     def ids(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids as little-endian unsigned 32-bit integers."""
