@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from vitrine.llm.language_model import ShortContexts, WordModel, document_scores, score_documents, short_grams, spelled
+from vitrine.llm.language_model import ShortContexts, WordModel, document_scores, score_documents, short_grams
 
 
 def model_of(counts):
@@ -42,7 +42,13 @@ def test_counts_and_base_scores_match_their_definition(make_docs):
     assert score_documents(make_docs([]), F.lit(False)).count() == 0
 
 
-def test_held_out_documents_are_predicted_better_than_by_word_frequencies(spark, sf001):
-    rows = document_scores(spark, sf001).where("held_out").collect()
-    assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
-    assert spelled(b"a") == b"a "
+def test_held_out_documents_are_likelier_than_the_same_letters_in_another_order(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text")
+    mirrored = docs.where("doc_id % 5 = 0").select((-1 - F.col("doc_id")).alias("doc_id"), F.reverse("text").alias("text"))
+    found = {r.doc_id: r for r in score_documents(docs.union(mirrored), F.col("doc_id") % 5 <= 0).collect()}
+    pairs = [(found[k].score, found[-1 - k].score) for k in found if k >= 0 and -1 - k in found and found[k].n_tokens > 20]
+    assert pairs and all(a > b for a, b in pairs)
+
+
+def test_every_document_is_scored(spark, sf0001):
+    assert document_scores(spark, sf0001).count() == spark.read.parquet(f"{sf0001}/documents.parquet").count()

@@ -145,14 +145,14 @@ class WordModel:
             n, seen, kinds, out = (self.total.get(text[:i + 1], 0), self.total.get(start, 0),
                                    self.kinds.get(start, 0), self.ruled_out.get(start, 0))
         if n:
-            return n / (seen + kinds)
-        escape = kinds / (seen + kinds) if kinds else 1.0
+            return (2 * n - 1) / (2 * seen)
+        escape = kinds / (2 * seen) if kinds else 1.0
         rest, others = short.total.get(last, 0) - out, short.kinds.get(last, 0) - kinds
         n = short.counts.get(last + text[i:i + 1], 0)
         if n:
-            return escape * n / (rest + others)
+            return escape * (2 * n - 1) / (2 * rest)
         if others:
-            escape *= others / (rest + others)
+            escape *= others / (2 * rest)
         return escape / (256 - short.kinds.get(last, 0))
 
     def cost(self, word: bytes) -> float:
