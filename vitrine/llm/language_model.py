@@ -43,7 +43,7 @@ def _coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if not held:
                 np.add.at(counts, found, 1)
         ids, held, sizes = zip(*rows, strict=True)
-        return pd.DataFrame([(uuid.uuid4().hex, list(ids), list(held), list(sizes), np.concatenate(codes).tobytes(),
+        return pd.DataFrame([(uuid.uuid4().int >> 65, list(ids), list(held), list(sizes), np.concatenate(codes).tobytes(),
                               list(places), counts)], columns=columns)
 
     rows, codes, places, size = [], [], {}, 0
@@ -178,7 +178,7 @@ def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text
     text has an end only.  Repeated rows count and are scored one by one.
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(held_out, F.lit(False)).alias("held"), F.col(text).alias("text"))
-    blocks = stored(rows.mapInPandas(_coded, "block string, ids array<long>, held array<boolean>, sizes array<int>, codes binary, "
+    blocks = stored(rows.mapInPandas(_coded, "block long, ids array<long>, held array<boolean>, sizes array<int>, codes binary, "
                                              "words array<binary>, counts array<long>"), "coded")
     each = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w")).select(
         "block", "at", F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
