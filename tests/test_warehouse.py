@@ -10,9 +10,6 @@ from vitrine.plans import warehouse as wh
 from vitrine.sources.store import VersionedWarehouse
 
 CASES = [
-    (wh.order_analysis, wh.ORDER_ANALYSIS_SQL),
-    (wh.regional_performance, wh.REGIONAL_PERFORMANCE_SQL),
-    (wh.warehouse_summary, wh.WAREHOUSE_SUMMARY_SQL),
     (wh.regional_delivery_performance, wh.REGIONAL_DELIVERY_PERFORMANCE_SQL),
 ]
 

@@ -72,7 +72,7 @@ def calendar_dimension(spark: SparkSession, holidays: DataFrame,
                        events: tuple[tuple[str, str], ...] = MAJOR_EVENTS) -> DataFrame:
     """The daily calendar with holiday, season, event, shopping-day and payday flags."""
     spine = date_spine(spark, start, end)
-    named = F.broadcast(holidays_by_date(holidays, start, end))
+    named = F.broadcast(holidays_by_date(holidays, start, end).withColumn("listed", F.lit(1)))
     d = F.col("purchase_date")
     month = F.month(d)
     wd = F.weekday(d)
@@ -83,7 +83,7 @@ def calendar_dimension(spark: SparkSession, holidays: DataFrame,
                 d,
                 wd.alias("weekday"),
                 month.alias("month"),
-                name.isNotNull().cast("int").alias("is_holiday"),
+                F.coalesce("listed", F.lit(0)).alias("is_holiday"),
                 name,
                 F.coalesce(F.lower(name).contains("carnival"), F.lit(False)).cast("int")
                 .alias("is_carnival"),

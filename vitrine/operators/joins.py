@@ -27,15 +27,17 @@ METRO_RANGES: tuple[tuple[str, int, int], ...] = (
 def orphan_rows(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """Child rows whose key has no parent row; a NULL key counts as an orphan.
 
-    Only the distinct parent keys take part, so the anti join's build side is
-    the key set, not the parent table.
+    An anti join never repeats rows, so the parent's keys needn't be distinct, and
+    without an aggregation before the join Spark can split a hot key.
     """
-    keys = parent.select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
+    keys = parent.select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull())
     return child.join(keys, child[fk] == keys["_pk"], "left_anti")
 
 
 def orphan_count(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    return orphan_rows(child.select(fk), fk, parent, pk).agg(F.count(F.lit(1)).alias("observed"))
+    """Number of orphan rows; children are counted per key first, so a hot key is one row."""
+    per_key = child.groupBy(fk).agg(F.count(F.lit(1)).alias("_n"))
+    return orphan_rows(per_key, fk, parent, pk).agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("observed"))
 
 
 def seller_delivery_performance(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -72,7 +74,7 @@ def zip_counts(customers: DataFrame, sellers: DataFrame) -> DataFrame:
         return per_state.groupBy("zip_code_prefix").agg(
             F.sum("n").cast("bigint").alias(f"{prefix}_count"),
             # the top (count desc, state asc) pair; NULL states never win over a value
-            F.min(F.struct((-F.col("n")).alias("neg"), F.col("st").isNull().alias("isnull"),
+            F.min(F.struct(F.col("st").isNull().alias("isnull"), (-F.col("n")).alias("neg"),
                            F.col("st").alias("st"))).alias(f"_{prefix}_mode"))
 
     c = side(customers, "customer_zip_code_prefix", "customer_state", "customer")
@@ -158,7 +160,7 @@ def order_analysis(orders: DataFrame, customers: DataFrame, calendar: DataFrame,
     return (o.join(cust, "customer_id", "left")
             .join(F.broadcast(cal), "order_date", "left")
             .join(F.broadcast(ind), "order_date", "left")
-            .join(F.broadcast(st), "customer_state", "left")
+            .join(st, "customer_state", "left")
             .select(*ORDER_ANALYSIS_COLUMNS))
 
 

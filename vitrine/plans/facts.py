@@ -91,8 +91,10 @@ def fact_orders_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     store = TableStore.for_source(spark, source_dir)
     labelled = cleaning.label_fact_orders(read_raw(spark, source_dir, "shop_orders"))
-    write_gated(labelled, store.path("fact_orders"))
-    return read_passed(spark, store.path("fact_orders"), gated_schema(labelled),
+    path, commit = store.begin("fact_orders")
+    write_gated(labelled, path)
+    commit()
+    return read_passed(spark, path, gated_schema(labelled),
                        cleaning.FACT_ORDER_COLUMNS)
 
 

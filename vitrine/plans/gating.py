@@ -25,7 +25,11 @@ def write_gated(labelled: DataFrame, path: str, metrics: dict | None = None) ->
         "quarantined_count": F.count_if(F.col(RULE).isNotNull()),
     }
     base.update(metrics or {})
-    return observe_write(out, path, base, partition_by=["gate"])
+    found = observe_write(out, path, base, partition_by=["gate"])
+    if not found["row_count"] and not found["quarantined_count"]:
+        # Without partitions there is no file, and so no schema, to read back.
+        observe_write(out.limit(0), path, mode="append")
+    return found
 
 
 def gated_schema(labelled: DataFrame) -> T.StructType:
@@ -37,8 +41,3 @@ def read_passed(spark, path: str, schema: T.StructType,
                 columns: list[str] | tuple[str, ...]) -> DataFrame:
     return (spark.read.schema(schema).parquet(path)
             .where(F.col("gate") == "pass").select(*columns))
-
-
-def read_quarantined(spark, path: str, schema: T.StructType) -> DataFrame:
-    return (spark.read.schema(schema).parquet(path)
-            .where(F.col("gate") == "quarantine").drop("gate"))

@@ -8,10 +8,10 @@ after a stop replaces its own earlier attempt instead of adding rows twice.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vitrine.operators import cleaning
 from vitrine.plans.dimensions import review_frame
@@ -94,6 +94,7 @@ class BatchedTable:
         self.spark = spark
         self.path = path
         self.columns = columns
+        self.schema: StructType | None = None
 
     def append(self, batch_id: int, batch: DataFrame) -> int:
         """Appends ``batch`` by column name; retrying a batch id replaces that batch.
@@ -107,12 +108,16 @@ class BatchedTable:
         aligned = (batch.select(*[F.col(c) for c in self.columns])
                    .withColumn("batch_id", F.lit(batch_id))
                    .observe(obs, F.count(F.lit(1)).alias("rows")))
+        self.schema = aligned.schema
         (aligned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.path))
         return int(obs.get["rows"])
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*self.columns)
+    def read(self, up_to: int | None = None) -> DataFrame:
+        """The table, or only its batches up to a number, so that a repeated batch reports the same size."""
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        rows = reader.parquet(self.path)
+        return (rows if up_to is None else rows.where(F.col("batch_id") <= up_to)).select(*self.columns)
 
 
 def fact_orders_append(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -120,19 +125,19 @@ def fact_orders_append(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Batch 1 holds orders purchased before 2018, batch 2 the rest; each batch's
     columns arrive in reverse order and are appended by name.  One row per
-    batch: rows appended and the table size read back afterwards.
+    batch: rows appended and the table size read back afterwards.  The table
+    stays where it is, so a job that was stopped continues it.
     """
     facts = fact_orders_frame(spark, source_dir)
     columns = list(cleaning.FACT_ORDER_COLUMNS)
-    run = f"{shared_dir(spark)}/vitrine/appends/{source_key(source_dir)}/run-{uuid.uuid4().hex[:12]}"
-    table = BatchedTable(spark, f"{run}/fact_orders", columns)
+    table = BatchedTable(spark, f"{shared_dir(spark)}/vitrine/appends/{source_key(source_dir)}/fact_orders", columns)
     split = F.lit(APPEND_SPLIT).cast("timestamp_ntz")
     batches = [(1, facts.where(F.col("order_purchase_timestamp") < split)),
                (2, facts.where(F.col("order_purchase_timestamp") >= split))]
     rows = []
     for batch_id, batch in batches:
         appended = table.append(batch_id, batch.select(*reversed(columns)))
-        rows.append((batch_id, appended, table.read().count()))
+        rows.append((batch_id, appended, table.read(up_to=batch_id).count()))
     return spark.createDataFrame(rows, "batch INT, appended_rows BIGINT, total_rows BIGINT")
 
 

@@ -30,7 +30,7 @@ from vitrine.plans.facts import FACT_ORDERS_SQL
 from vitrine.plans.gating import RULE, write_gated
 from vitrine.plans.indicators import INDICATOR_DIMENSION_SQL, indicator_frame
 from vitrine.sources.raw import RawTables
-from vitrine.sources.store import VersionedWarehouse
+from vitrine.sources.store import VersionedWarehouse, observe_write
 
 # Load order: every parent precedes its children.
 WAREHOUSE_TABLES = (
@@ -98,46 +98,14 @@ cal AS ({CALENDAR_SQL}),
 ind AS ({INDICATOR_DIMENSION_SQL})
 """
 
-ORDER_ANALYSIS_SQL = f"""
-WITH {PUBLISHED_CTES}
-SELECT fo.order_id, fo.customer_id, fo.order_status, fo.order_purchase_timestamp,
-       CAST(fo.order_purchase_timestamp AS DATE) AS order_date, c.customer_state, c.customer_city,
-       cal.weekday, cal.month, cal.season, cal.is_holiday, cal.is_weekend, cal.is_shopping_holiday,
-       cal.christmas_season, ind.usd_brl_rate, ind.selic_target, ind.usd_brl_volatility,
-       st.region, st.gdp_per_capita_2017, st.economic_tier, st.internet_penetration_pct,
-       fo.delivery_days, fo.on_time_delivery
-FROM fo LEFT JOIN cust c ON fo.customer_id = c.customer_id
-LEFT JOIN cal ON CAST(fo.order_purchase_timestamp AS DATE) = cal.purchase_date
-LEFT JOIN ind ON CAST(fo.order_purchase_timestamp AS DATE) = ind.date
-LEFT JOIN st ON c.customer_state = st.state_code
-"""
-
-REGIONAL_PERFORMANCE_SQL = f"""
-WITH {PUBLISHED_CTES}
-SELECT st.region, st.state_code, st.state_name, count(fo.order_id) AS total_orders,
-       count(DISTINCT fo.customer_id) AS unique_customers, st.population_2017, st.gdp_per_capita_2017,
-       st.economic_tier
-FROM st LEFT JOIN cust c ON st.state_code = c.customer_state
-LEFT JOIN fo ON c.customer_id = fo.customer_id
-GROUP BY st.region, st.state_code, st.state_name, st.population_2017, st.gdp_per_capita_2017, st.economic_tier
-"""
-
-WAREHOUSE_SUMMARY_SQL = f"""
-WITH {PUBLISHED_CTES},
-prod AS (SELECT DISTINCT * FROM catalog_products),
-sell AS (SELECT DISTINCT * FROM merchants
-         WHERE seller_state IS NULL OR seller_state IN (SELECT state_code FROM st))
-SELECT (SELECT count(*) FROM fo) AS total_orders, (SELECT count(*) FROM cust) AS total_customers,
-       (SELECT count(*) FROM prod) AS total_products, (SELECT count(*) FROM sell) AS total_sellers,
-       (SELECT round(avg(delivery_days), 1)::DOUBLE FROM fo) AS avg_delivery_days,
-       (SELECT round(100.0 * avg(on_time_delivery), 1)::DOUBLE FROM fo) AS on_time_pct
-"""
-
 REGIONAL_DELIVERY_PERFORMANCE_SQL = f"""
-WITH oa AS ({ORDER_ANALYSIS_SQL})
+WITH {PUBLISHED_CTES},
+placed AS (SELECT (SELECT max(region) FROM st WHERE state_code = customer_state) AS region, customer_state,
+                  delivery_days, on_time_delivery
+           FROM fo JOIN cust USING (customer_id))
 SELECT region, customer_state, count(*) AS orders, count(delivery_days) AS with_delivery_days,
        avg(delivery_days) AS avg_delivery_days, 100.0 * avg(on_time_delivery) AS on_time_pct
-FROM oa GROUP BY region, customer_state
+FROM placed GROUP BY ALL
 """
 
 
@@ -148,10 +116,11 @@ def _passes(df: DataFrame) -> DataFrame:
 def gate_reference(df: DataFrame, fk: str, parent: DataFrame, pk: str, rule: str) -> DataFrame:
     """Labels rows whose non-NULL ``fk`` has no ``pk`` in the published parent.
 
-    The earlier rule of a row is kept; NULL keys pass.  Only the parent's
-    distinct keys take part in the join.
+    The earlier rule of a row is kept; NULL keys pass.  ``pk`` must be unique in
+    ``parent``: an aggregation before the join would keep Spark from splitting a
+    hot key.
     """
-    keys = parent.select(F.col(pk).alias(f"_pk_{fk}")).distinct().withColumn(f"_hit_{fk}", F.lit(True))
+    keys = parent.select(F.col(pk).alias(f"_pk_{fk}")).withColumn(f"_hit_{fk}", F.lit(True))
     joined = df.join(keys, df[fk] == keys[f"_pk_{fk}"], "left")
     broken = F.col(fk).isNotNull() & F.col(f"_hit_{fk}").isNull()
     return (joined.withColumn(RULE, F.coalesce(F.col(RULE), F.when(broken, F.lit(rule))))
@@ -174,30 +143,37 @@ class WarehouseLoad:
         self.counts[name] = write_gated(labelled.select(*columns, RULE), path)
         return published_table(self.spark, path, columns)
 
+    def keys(self, name: str, table: DataFrame, key: str) -> DataFrame:
+        """The distinct keys of a published parent, written so that joins read them as unique."""
+        path = self.wh.table_path(self.version, f"keys_{name}")
+        observe_write(table.select(key).where(F.col(key).isNotNull()).distinct(), path)
+        return self.spark.read.parquet(path)
+
     def _states(self) -> DataFrame:
         src = cleaning.enrich_states(self.raw.state_facts.distinct())
-        return self.put("dim_states", _passes(src), src.columns)
+        return self.keys("states", self.put("dim_states", _passes(src), src.columns), "state_code")
 
     def _categories(self) -> DataFrame:
         src = cleaning.patch_categories(self.raw.category_names.distinct(),
                                         self.raw.catalog_products.distinct())
-        return self.put("dim_product_categories", _passes(src), src.columns)
+        return self.keys("categories", self.put("dim_product_categories", _passes(src), src.columns),
+                         "product_category_name")
 
     def _customers(self, states: DataFrame) -> DataFrame:
         src = gate_reference(_passes(self.raw.shoppers.distinct()), "customer_state", states,
                              "state_code", "customer_state_not_a_state")
-        return self.put("dim_customers", src, self.raw.shoppers.columns)
+        return self.keys("customers", self.put("dim_customers", src, self.raw.shoppers.columns), "customer_id")
 
     def _sellers(self, states: DataFrame) -> DataFrame:
         src = gate_reference(_passes(self.raw.merchants.distinct()), "seller_state", states,
                              "state_code", "seller_state_not_a_state")
-        return self.put("dim_sellers", src, self.raw.merchants.columns)
+        return self.keys("sellers", self.put("dim_sellers", src, self.raw.merchants.columns), "seller_id")
 
     def _products(self, categories: DataFrame) -> DataFrame:
         filled = cleaning.fill_unknown(self.raw.catalog_products.distinct(), "product_category_name")
         src = gate_reference(_passes(filled), "product_category_name", categories,
                              "product_category_name", "category_not_a_category")
-        return self.put("dim_products", src, self.raw.catalog_products.columns)
+        return self.keys("products", self.put("dim_products", src, self.raw.catalog_products.columns), "product_id")
 
     def _orders(self, customers: DataFrame) -> DataFrame:
         src = gate_reference(cleaning.label_fact_orders(self.raw.shop_orders), "customer_id",
@@ -429,14 +405,18 @@ def check_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
     return validation.check_date_range(w.fact_orders, "order_purchase_timestamp", *ORDER_DATE_BOUNDS)
 
 
+def _check_row(section: str, name: str, observed: Column, ok: Column, otherwise: str = "FAIL") -> Column:
+    return F.struct(F.lit(section).alias("section"), F.lit(name).alias("check_name"),
+                    observed.cast("string").alias("observed"), F.when(ok, "PASS").otherwise(otherwise).alias("status"))
+
+
 def fused_checks(w: Warehouse) -> DataFrame:
     """All 34 checks with one aggregation per relation.
 
     Every count, NULL, uniqueness, range and date check of a table is one
-    column of that table's single aggregation; a child table's reference
-    checks share one pass over the child left-joined to each parent's
-    distinct keys.  The one-row results are unpivoted into
-    (section, check_name, observed, status).
+    column of that table's single aggregation, whose one row is exploded into
+    (section, check_name, observed, status).  References count the child's rows
+    per key before looking for the parent.
     """
     rel = w.relations()
     specs: dict[str, list[tuple[str, str, Column, Column]]] = {}
@@ -464,29 +444,14 @@ def fused_checks(w: Warehouse) -> DataFrame:
     parts = []
     for table, checks in specs.items():
         wide = rel[table].agg(*[obs.alias(f"c{i}") for i, (_, _, obs, _) in enumerate(checks)])
-        for i, (section, name, _, ok) in enumerate(checks):
-            status = F.when(ok(F.col(f"c{i}")), "PASS").otherwise(
-                "REVIEW" if name == "delivery_days_0_100" else "FAIL")
-            parts.append(wide.select(F.lit(section).alias("section"), F.lit(name).alias("check_name"),
-                                     F.col(f"c{i}").cast("string").alias("observed"), status.alias("status")))
-
-    by_child: dict[str, list[tuple[str, str, str]]] = {}
+        rows = F.array(*[_check_row(section, name, F.col(f"c{i}"), ok(F.col(f"c{i}")),
+                                    "REVIEW" if name == "delivery_days_0_100" else "FAIL")
+                         for i, (section, name, _, ok) in enumerate(checks)])
+        parts.append(wide.select(F.explode(rows).alias("r")).select("r.*"))
     for child, fk, parent, pk in REFERENCES:
-        by_child.setdefault(child, []).append((fk, parent, pk))
-    for child, refs in by_child.items():
-        joined = rel[child].select(*{fk for fk, _, _ in refs})
-        names = []
-        for j, (fk, parent, pk) in enumerate(refs):
-            keys = (rel[parent].select(F.col(pk).alias(f"_k{j}")).distinct()
-                    .withColumn(f"_hit{j}", F.lit(True)))
-            joined = joined.join(keys, joined[fk] == keys[f"_k{j}"], "left")
-            names.append(f"{child}.{fk}->{parent}.{pk}")
-        wide = joined.agg(*[F.count_if(F.col(f"_hit{j}").isNull()).alias(f"o{j}")
-                            for j in range(len(refs))])
-        for j, name in enumerate(names):
-            parts.append(wide.select(F.lit("references").alias("section"), F.lit(name).alias("check_name"),
-                                     F.col(f"o{j}").cast("string").alias("observed"),
-                                     F.when(F.col(f"o{j}") == 0, "PASS").otherwise("FAIL").alias("status")))
+        orphans = joins.orphan_count(rel[child], fk, rel[parent], pk)
+        parts.append(orphans.select(_check_row("references", f"{child}.{fk}->{parent}.{pk}", F.col("observed"),
+                                               F.col("observed") == 0).alias("r")).select("r.*"))
 
     dates = validation.check_date_range(rel["fact_orders"], "order_purchase_timestamp", *ORDER_DATE_BOUNDS)
     parts.append(dates.select(F.lit("date_range").alias("section"),

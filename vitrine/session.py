@@ -8,11 +8,12 @@ SparkContext.
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
 
-_LOCAL_FALLBACK: dict[int, str] = {}
+_LOCAL_FALLBACK: dict[str, str] = {}
 
 
 def build_session(app: str = "vitrine", master: str | None = None,
@@ -46,8 +47,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
     Reads ``spark.checkpoint.dir`` from the session; falls back to the
-    context's checkpoint folder; only when both are unset (local runs and
-    tests) creates a private folder and registers it as the checkpoint folder.
+    context's checkpoint folder; only when both are unset in a local session
+    creates a private folder and registers it as the checkpoint folder.  On a
+    cluster, executors could not see such a folder, so that is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -56,7 +58,9 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    key = id(sc)
+    if not re.match(r"local(\[|$)", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    key = sc.applicationId
     if key not in _LOCAL_FALLBACK:
         folder = tempfile.mkdtemp(prefix="vitrine-")
         sc.setCheckpointDir(folder)

@@ -1,7 +1,8 @@
 """Where built tables live: named Parquet tables under the shared folder.
 
-``TableStore`` writes one table per name and reads it back, which also cuts
-the lineage of long plans.  Counts a job must report (replaced NULLs, dropped
+``TableStore`` writes tables by name and reads them back, which also cuts the
+lineage of long plans.  Every write goes to a new version, so results that
+still read an earlier one stay valid, and a stopped write changes nothing.  Counts a job must report (replaced NULLs, dropped
 repeats, quarantined rows) are gathered with ``DataFrame.observe`` during the
 write itself, so reporting costs no extra pass over the data.
 
@@ -17,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -45,26 +47,45 @@ def observe_write(df: DataFrame, path: str, metrics: dict[str, Column] | None =
 
 
 class TableStore:
-    """Named Parquet tables under one folder."""
+    """Named Parquet tables under one folder; the newest complete version of each counts."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, str] = {}
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str, area: str = "tables") -> "TableStore":
         """The store for tables built from ``source_dir``, in the shared folder."""
         return cls(spark, f"{shared_dir(spark)}/vitrine/{area}/{source_key(source_dir)}")
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def versions(self, name: str) -> "VersionedWarehouse":
+        return VersionedWarehouse(self.spark, f"{self.root}/{name}")
+
+    def begin(self, name: str) -> tuple[str, Callable[[], None]]:
+        """A new folder for a table, and the call that makes it visible once it is written."""
+        versions = self.versions(name)
+        version = versions.new_version()
+        path = versions.table_path(version, "rows")
+
+        def commit() -> None:
+            versions.commit(version, name, ["rows"])
+            self._written[name] = path
+
+        return path, commit
 
     def write(self, name: str, df: DataFrame, metrics: dict[str, Column] | None = None,
-              mode: str = "overwrite", partition_by: list[str] | None = None) -> dict:
-        return observe_write(df, self.path(name), metrics, mode, partition_by)
+              partition_by: list[str] | None = None) -> dict:
+        path, commit = self.begin(name)
+        found = observe_write(df, path, metrics, partition_by=partition_by)
+        commit()
+        return found
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The version that this store wrote last, else the newest one."""
+        if name in self._written:
+            return self.spark.read.parquet(self._written[name])
+        return self.versions(name).read("rows")
 
     def publish(self, name: str, df: DataFrame,
                 metrics: dict[str, Column] | None = None) -> tuple[DataFrame, dict]:
@@ -79,10 +100,10 @@ class TableStore:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = [(job, k, float(v) if v is not None else None, now) for k, v in metrics.items()]
         (self.spark.createDataFrame(rows, LOG_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(self.path("load_log")))
+         .coalesce(1).write.mode("append").parquet(f"{self.root}/load_log"))
 
     def read_log(self) -> DataFrame:
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self.path("load_log"))
+        return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/load_log")
 
 
 LOG_SCHEMA = "job STRING, metric STRING, value DOUBLE, logged_at TIMESTAMP_NTZ"
@@ -130,6 +151,18 @@ class VersionedWarehouse:
             raise
         return rows[0].asDict() if rows else None
 
+    def superseded(self, keep: int = 1) -> list[str]:
+        """Folders of committed versions older than the newest ``keep``.
+
+        Results read earlier may still need them, so removing them is left to the
+        operator of the shared folder.
+        """
+        if self.current() is None:
+            return []
+        manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+        rows = manifest.orderBy(F.col("committed_at").desc(), F.col("version").desc()).select("version").collect()
+        return [f"{self.root}/{r.version}" for r in rows[keep:]]
+
     def read(self, name: str, version: str | None = None) -> DataFrame:
         if version is None:
             cur = self.current()

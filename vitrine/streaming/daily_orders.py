@@ -19,6 +19,7 @@ last committed batch.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,12 +58,17 @@ class DailyOrdersStream:
         return reader.parquet(self.source_glob)
 
     def run_available(self) -> None:
-        """Processes everything available now (in one or more micro-batches), then stops."""
+        """Processes everything available now (in one or more micro-batches), then stops.
+
+        Spark remembers extracts by name, so each needs a new one: a known file that has
+        changed would be passed over, and is an error instead.
+        """
+        listed = self._check_files()
         rows = purchase_rows(self._source())
         counters = {
             "rows": rows.groupBy("purchase_date").agg(F.count(F.lit(1)).alias("rows")),
             "orders": (rows.dropDuplicates(["purchase_date", "order_id"])
-                       .groupBy("purchase_date").agg(F.count(F.lit(1)).alias("orders"))),
+                       .groupBy("purchase_date").agg(F.count("order_id").alias("orders"))),
         }
         started = []
         for name, df in counters.items():
@@ -74,6 +80,19 @@ class DailyOrdersStream:
                            .start())
         for q in started:
             q.awaitTermination()
+        listed.write.mode("append").parquet(f"{self.root}/files")
+
+    def _check_files(self) -> DataFrame:
+        """The extracts not listed before; fails if a listed one has another size or time."""
+        schema = "path STRING, modificationTime TIMESTAMP, length BIGINT"
+        now = self.spark.read.format("binaryFile").load(self.source_glob).select("path", "modificationTime", "length").collect()
+        try:
+            known = {r.path: r for r in self.spark.read.schema(schema).parquet(f"{self.root}/files").collect()}
+        except AnalysisException:  # the first run
+            known = {}
+        if changed := [r.path for r in now if r.path in known and r != known[r.path]]:
+            raise ValueError(f"extracts must not change once read; land these under new names: {changed}")
+        return self.spark.createDataFrame([r for r in now if r.path not in known], schema)
 
     def result(self) -> DataFrame:
         rows = self.spark.read.schema("purchase_date DATE, rows BIGINT").parquet(f"{self.root}/rows")
@@ -83,14 +102,13 @@ class DailyOrdersStream:
                         F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders")))
 
 
-def daily_orders_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_orders_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streams the order extract files and returns the maintained per-date counters.
 
     Extract files named ``shop_orders*.parquet`` under ``source_dir`` are the
     stream; state and sinks live under the shared folder, keyed by source.
     """
     root = f"{shared_dir(spark)}/vitrine/streams/{source_key(source_dir)}/daily_orders"
-    job = DailyOrdersStream(spark, f"{source_dir.rstrip('/')}/shop_orders*.parquet", root,
-                            max_files_per_trigger=1)
+    job = DailyOrdersStream(spark, f"{source_dir.rstrip('/')}/shop_orders*.parquet", root, max_files_per_trigger)
     job.run_available()
     return job.result()
