@@ -27,7 +27,7 @@ def test_chunks_give_the_best_path_of_the_whole_text(make_docs):
         whole = pieces.trace(normalized(text or ""), 0, 0)
         assert pieces.decode(parts[i]) == (text or "")
         assert score(pieces, parts[i]) == pytest.approx(score(pieces, whole))
-        assert pieces.encode(normalized(text or "")) == whole
+        assert list(pieces.encode(normalized(text or ""))) == whole
 
 
 def test_matrices_combine_in_any_order():

@@ -12,8 +12,9 @@ traced back independently.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,11 @@ from vitrine.llm.common import read_table, stored
 SPACE = "▁"
 #: Score of a character that no piece covers; it becomes the pieces of its bytes.
 NO_PIECE = -100.0
+NEVER = float("-inf")
+#: Spaces and the characters after them, up to the next space.
+WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+#: Words whose ids a task remembers; it starts anew beyond.
+REMEMBERED = 300_000
 
 
 class Pieces:
@@ -47,36 +53,39 @@ class Pieces:
         self.longest = max(map(len, self.found))
         #: Whether no piece has a space after another character: then all paths meet before each word.
         self.by_word = all(SPACE not in text.lstrip(SPACE) for text in self.found)
-        self.word_ids = lru_cache(200_000)(lambda word: tuple(self.trace(word, 0, 0)))
+        #: Scores of pieces, and minus infinity for texts that only begin one.
+        self.starts = {text[:k]: -np.inf for text in self.found for k in range(1, len(text))}
+        self.starts.update((text, score) for text, (score, _) in self.found.items())
+        self.words: dict[str, bytes] = {}
 
-    def steps(self, text: str, at: int) -> Iterator[tuple[int, float]]:
-        """Ends and scores of the pieces that start at a place; a lone character always is one."""
-        alone = self.found.get(text[at])
-        yield at + 1, alone[0] if alone else NO_PIECE
-        for end in range(at + 2, min(len(text), at + self.longest) + 1):
-            if known := self.found.get(text[at:end]):
-                yield end, known[0]
-
-    def search(self, text: str, size: int, entry: int) -> tuple[np.ndarray, list[int]]:
+    def search(self, text: str, size: int, entry: int) -> tuple[list[float], list[int]]:
         """Best scores of all places when the first ``entry`` characters are covered, and where their last piece starts.
 
-        Pieces start before ``size`` and may end after it, up to the end of ``text``.
+        Pieces start before ``size`` and may end after it, up to the end of ``text``; a
+        lone character always is one.
         """
-        best, back = np.full(len(text) + 1, -np.inf), [-1] * (len(text) + 1)
-        best[entry] = 0.0
-        scores = best.tolist()
+        n, known = len(text), self.starts
+        scores, back = [NEVER] * (n + 1), [-1] * (n + 1)
+        scores[entry] = 0.0
         for at in range(entry, size):
-            if scores[at] > -np.inf:
-                for end, score in self.steps(text, at):
-                    if scores[at] + score > scores[end]:
-                        scores[end], back[end] = scores[at] + score, at
-        return np.array(scores), back
+            here = scores[at]
+            if here == NEVER:
+                continue
+            for end in range(at + 1, n + 1):
+                score = known.get(text[at:end])
+                if score is None:  # no piece starts so
+                    break
+                if here + score > scores[end]:
+                    scores[end], back[end] = here + score, at
+            if here + NO_PIECE > scores[at + 1]:
+                scores[at + 1], back[at + 1] = here + NO_PIECE, at
+        return scores, back
 
     def matrix(self, text: str, size: int) -> np.ndarray:
         """Best score from each number of characters covered on entry to each number covered beyond ``size``."""
         out = np.full((self.longest, self.longest), -np.inf)
         for entry in range(min(self.longest, len(text) + 1)):
-            scores = self.search(text, size, entry)[0][max(size, entry) if entry > size else size:][:self.longest]
+            scores = self.search(text, size, entry)[0][max(size, entry):][:self.longest]
             at = max(0, entry - size)
             out[entry, at:at + len(scores)] = scores
         return out
@@ -93,20 +102,16 @@ class Pieces:
             ids += [self.found[piece][1]] if piece in self.found else [self.bytes[b] for b in piece.encode("utf-8", "surrogatepass")]
         return ids
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of a whole text; word by word where no piece reaches into the next word."""
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of a whole text; word by word where no piece reaches into the next word, each distinct word once."""
         if not self.by_word:
-            return self.trace(text, 0, 0)
-        ids, start = [], 0
-        while start < len(text):
-            end = start
-            while end < len(text) and text[end] == SPACE:
-                end += 1
-            end = text.find(SPACE, end)
-            end = len(text) if end < 0 else end
-            ids += self.word_ids(text[start:end])
-            start = end
-        return ids
+            return np.array(self.trace(text, 0, 0), np.int32)
+        words, known = WORD.findall(text), self.words
+        if len(known) > REMEMBERED:
+            known.clear()
+        for word in set(words).difference(known):
+            known[word] = array("i", self.trace(word, 0, 0)).tobytes()
+        return np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids: pieces joined, with spaces for their marks, without the leading one."""
