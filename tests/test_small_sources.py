@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vitrine.operators import joins
 from vitrine.operators.calendar import calendar_dimension
 from vitrine.functions.timestamps import parse_timestamp
-from vitrine.plans import calendar_study, dimensions, facts, loads, warehouse
+from vitrine.plans import calendar_study, dimensions, facts, geography, loads, sales, warehouse
 from vitrine.sources.raw import RAW_SCHEMAS
 from vitrine.sources.store import TableStore
 from vitrine.streaming.daily_orders import daily_orders_stream
@@ -64,6 +64,17 @@ def test_published_views_and_counts(spark, make_source):
     assert report.count() == 34
 
 
+def test_sales_reports(spark, make_source):
+    source = make_source()
+    assert sorted(map(tuple, sales.seller_ranking(spark, source).collect()), key=str) == [
+        ("SP", 1, "s1", 1, 10.0, 100.0), (None, 1, "s9", 1, 10.0, 100.0)]
+    assert [tuple(r) for r in sales.payment_type_mix(spark, source).collect()] == [(dt.date(2017, 5, 1), "boleto", 1, 22.0, 1.0)]
+    assert {tuple(r) for r in sales.review_score_by_delivery(spark, source).collect()} == {
+        ("early", 1, 5.0), ("on_time", 0, None), ("late_1_7", 0, None), ("late_over_7", 0, None)}
+    assert {tuple(r) for r in geography.distinct_place_union(spark, source).collect()} == {
+        ("state", "SP"), ("state", "XX"), ("city", "sao paulo"), ("city", "x")}
+
+
 def test_a_load_survives_empty_tables(spark, make_source):
     for table in ("merchants", "shop_orders", "state_facts"):
         source = make_source(empty=(table,), name=table)

@@ -231,3 +231,11 @@ def zip_level_report(spark: SparkSession, source_dir: str) -> DataFrame:
         reports.as_report(enrich, "state_enrichment", "state_code",
                           ["customers", "sellers", "customer_zips", "customers_per_100k"]),
     ])
+
+
+def distinct_place_union(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All distinct states and cities of customers or sellers, exactly as stored."""
+    sides = ((_customers(spark, source_dir), "customer"), (_sellers(spark, source_dir), "seller"))
+    kinds = [sets.distinct_union([(df, f"{side}_{kind}") for df, side in sides], "name")
+             .select(F.lit(kind).alias("kind"), "name") for kind in ("state", "city")]
+    return kinds[0].unionByName(kinds[1])

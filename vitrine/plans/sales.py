@@ -9,12 +9,12 @@ grouped per (month, category).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrine.plans.dimensions import CATEGORY_DIMENSION_SQL, category_frame, product_frame
+from vitrine.plans.dimensions import CATEGORY_DIMENSION_SQL, category_frame, product_frame, review_frame
 from vitrine.plans.facts import FACT_ORDERS_SQL, fact_orders_frame
-from vitrine.sources.raw import read_raw
+from vitrine.sources.raw import read_raw, read_raw_ordered
 
 MONTHLY_CATEGORY_REVENUE_SQL = f"""
 WITH f AS ({FACT_ORDERS_SQL}),
@@ -58,3 +58,51 @@ def monthly_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return (per_month.join(names, "product_category_name", "left")
             .select("month", "product_category_name", "product_category_name_english",
                     "orders", "items", "revenue", "freight"))
+
+
+def seller_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sellers ranked by revenue within their state, with the on-time share of their orders.
+
+    Lines are reduced to one row per (seller, order) before orders join in, and the
+    ranking runs over one row per seller.  States are compared trimmed and in upper
+    case; sellers that the seller table lacks are ranked among themselves.
+    """
+    lines = read_raw(spark, source_dir, "order_lines").distinct()
+    per_order = lines.groupBy("seller_id", "order_id").agg(F.sum("price").alias("price"))
+    orders = fact_orders_frame(spark, source_dir).select("order_id", "on_time_delivery")
+    per_seller = per_order.join(orders, "order_id").groupBy("seller_id").agg(
+        F.count("order_id").alias("orders"), F.round(F.sum("price"), 2).alias("revenue"),
+        (100.0 * F.avg("on_time_delivery")).alias("on_time_pct"))
+    states = read_raw(spark, source_dir, "merchants").groupBy("seller_id").agg(
+        F.min(F.upper(F.trim("seller_state"))).alias("seller_state"))
+    best_first = Window.partitionBy("seller_state").orderBy(F.desc("revenue"), "seller_id")
+    return (per_seller.join(states, "seller_id", "left").withColumn("state_rank", F.row_number().over(best_first))
+            .select("seller_state", "state_rank", "seller_id", "orders", "revenue", "on_time_pct"))
+
+
+def payment_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, value and mean installments per purchase month and payment type.
+
+    An order paid in several ways counts under each; exact repeats count once.
+    """
+    payments = read_raw(spark, source_dir, "order_payments").distinct()
+    per_order = payments.groupBy("order_id", "payment_type").agg(
+        F.sum("payment_value").alias("value"), F.sum("payment_installments").alias("installments"),
+        F.count("payment_installments").alias("payments"))
+    orders = fact_orders_frame(spark, source_dir).select(
+        "order_id", F.trunc(F.to_date("order_purchase_timestamp"), "month").alias("purchase_month"))
+    return per_order.join(orders, "order_id").groupBy("purchase_month", "payment_type").agg(
+        F.count("order_id").alias("orders"), F.sum("value").alias("value"),
+        (F.sum("installments") / F.sum("payments")).alias("mean_installments"))
+
+
+def review_score_by_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews and mean score of orders delivered early, on time, up to a week late, or later."""
+    reviews = review_frame(read_raw_ordered(spark, source_dir, "order_reviews")).where("review_score BETWEEN 1 AND 5")
+    late = F.col("delivery_vs_estimate")
+    bucket = F.when(late < 0, "early").when(late == 0, "on_time").when(late <= 7, "late_1_7").otherwise("late_over_7")
+    orders = fact_orders_frame(spark, source_dir).where(late.isNotNull()).select("order_id", bucket.alias("bucket"))
+    scores = reviews.select("order_id", "review_score").join(orders, "order_id").groupBy("bucket").agg(
+        F.count("*").alias("reviews"), F.avg("review_score").alias("mean_score"))
+    buckets = spark.createDataFrame([("early",), ("on_time",), ("late_1_7",), ("late_over_7",)], "bucket STRING")
+    return buckets.join(scores, "bucket", "left").select("bucket", F.coalesce("reviews", F.lit(0)).cast("bigint").alias("reviews"), "mean_score")
