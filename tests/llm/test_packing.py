@@ -40,7 +40,7 @@ def test_pieces_hold_the_tokenizer_s_ids(make_docs):
     spec = read_tokenizer()
     plain = Tokenizer.from_str(spec)
     texts = [None, "", "Été don't  STOP\n2024...", "<|endoftext|> <|ENDOFTEXT|> x<|startoftext|>y", "á ́b \xa0 c\x85d \x1c e",
-             "漢字 ＡＢＣ İI ΑΣ Σ", "word " * 30]
+             "漢字 ＡＢＣ İI ΑΣ Σ", "word " * 30, "a \ue000 b\ue000 c", "\ue000"]
     found = defaultdict(list)
     for r in tokenize(make_docs([*enumerate(texts), (None, "x")]), spec, length=7, keep_ids=True).orderBy("doc_id", "piece").collect():
         assert r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes()) and r.length == len(r.ids) <= 7

@@ -13,6 +13,7 @@ documents there are.  Where nothing fits exactly, the largest piece that fits go
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -25,7 +26,11 @@ from pyspark.sql import functions as F
 from vitrine.llm.common import encode, read_table, stored
 
 #: Words whose ids a task remembers; it starts anew beyond.
-REMEMBERED = 250_000
+REMEMBERED = 500_000
+#: A full stop or comma after a word: a token of its own, so the word is known without it.
+WORD_END = re.compile(rb"(?<=[a-z0-9])([.,])(?=\s)")
+#: A character for private use, which texts hardly have.
+BETWEEN = "\ue000"
 
 
 class WordTokenizer:
@@ -41,18 +46,25 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(spec)
         self.known: dict[bytes, bytes] = {}
 
+    def _encode(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, found in one text with a rare character between the words."""
+        def ids(texts: list[str]) -> list[bytes]:
+            return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+        found = ids([f" {BETWEEN} ".join(words)])[0].split(ids([BETWEEN])[0])
+        return found if len(found) == len(words) else ids(words)  # a word may hold that character
+
     def ids(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids as little-endian unsigned 32-bit integers."""
         for text in texts:
             data = encode(text)
             # A-Z are lowered anyway; special tokens, which start so, are found in the text as it is.
-            words = (data if b"<|" in data else data.lower()).split()
+            words = WORD_END.sub(rb" \1", data if b"<|" in data else data.lower()).split()
             if missing := list({w for w in words if w not in self.known}):
                 if len(self.known) > REMEMBERED:
                     self.known.clear()
                     missing = list(set(words))
-                found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in missing], add_special_tokens=False)
-                self.known.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(missing, found, strict=True))
+                self.known.update(zip(missing, self._encode([w.decode("utf-8", "replace") for w in missing]), strict=True))
             yield b"".join(map(self.known.__getitem__, words))
 
 
