@@ -31,6 +31,8 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 RESOLUTION = {"word_length": 0.12, "symbols": 0.25, "repeats": 0.5, "dup_lines": 0.5, "digits": 0.7}
 DIMENSIONS = len(RESOLUTION)
 ALL_ROWS = "*"
+#: Parts into which the rows of every group are dealt for joins, since one group can hold most rows.
+SALTS = 128
 
 
 def text_statistics(text: str | None) -> tuple[int, ...]:
@@ -80,36 +82,44 @@ def _invert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     floor = np.diag(np.square(list(RESOLUTION.values())))
     for rows in batches:
         out = []
-        for key, n, first, second in zip(rows["grp"], rows["n"], rows["first"], rows["second"], strict=True):
+        for key, n, first, second in zip(rows["__grp"], rows["n"], rows["first"], rows["second"], strict=True):
             mean = np.asarray(first, float)
             covariance = np.asarray(second, float).reshape(DIMENSIONS, DIMENSIONS) - np.outer(mean, mean)
             out.append((key, n, mean, np.linalg.inv(covariance + floor).ravel()))
-        yield pd.DataFrame(out, columns=["grp", "n", "center", "precision"])
+        yield pd.DataFrame(out, columns=["__grp", "n", "center", "precision"])
+
+
+def _with_group(rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
+    """``rows`` with the columns of their group ``__grp``; a group's rows are dealt over many tasks."""
+    salted = rows.withColumn("__salt", F.monotonically_increasing_id() % SALTS)
+    copies = groups.withColumn("__salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    return salted.join(copies, ["__grp", "__salt"], how).drop("__salt")
 
 
 def robust_estimates(vectors: DataFrame, share: float = 0.75, steps: int = 4) -> DataFrame:
     """Minimum-covariance-determinant centre and inverse covariance of each group.
 
-    ``vectors`` has ``grp`` and ``v``.  Starts from medians and quartile ranges and
+    ``vectors`` has ``__grp`` and ``v``.  Starts from medians and quartile ranges and
     takes ``steps`` concentration steps on the nearest ``share`` of each group's rows.
     """
     quartiles = [F.percentile_approx(F.col("v")[i], [0.25, 0.5, 0.75], 1000) for i in range(DIMENSIONS)]
     spread = list(RESOLUTION.values())
-    start = vectors.groupBy("grp").agg(F.count("*").alias("n"), F.array(*quartiles).alias("q"))
+    start = vectors.groupBy("__grp").agg(F.count("*").alias("n"), F.array(*quartiles).alias("q"))
     zero = F.lit(0.0)
-    estimates = start.select("grp", "n", F.transform("q", lambda q: q[1]).alias("center"), F.array(*[
+    estimates = start.select("__grp", "n", F.transform("q", lambda q: q[1]).alias("center"), F.array(*[
         1 / F.pow(F.greatest((F.col("q")[i][2] - F.col("q")[i][0]) / 1.349, F.lit(spread[i])), F.lit(2.0))
         if i == j else zero for i in range(DIMENSIONS) for j in range(DIMENSIONS)]).alias("precision"))
     second = F.array(*[F.avg(F.col("v")[i] * F.col("v")[j]) for i in range(DIMENSIONS) for j in range(DIMENSIONS)])
     for _ in range(steps):
         estimates = stored(estimates, "mcd")
-        measured = vectors.join(estimates.drop("n"), "grp").select(
-            "grp", "v", _distance(F.col("v"), F.col("center"), F.col("precision")).alias("d"))
-        nearest = measured.groupBy("grp").agg(F.count("*").alias("n"), F.percentile_approx("d", share, 1000).alias("d_max"))
-        moments = (measured.join(nearest, "grp").where("d <= d_max").groupBy("grp")
+        gap = _distance(F.col("v"), F.col("center"), F.col("precision"))
+        nearest = (_with_group(vectors, estimates.drop("n")).groupBy("__grp")
+                   .agg(F.count("*").alias("n"), F.percentile_approx(gap, share, 1000).alias("d_max")))
+        limits = estimates.drop("n").join(nearest, "__grp")
+        moments = (_with_group(vectors, limits).where(gap <= F.col("d_max")).groupBy("__grp")
                    .agg(F.first("n").alias("n"), F.array(*[F.avg(F.col("v")[i]) for i in range(DIMENSIONS)]).alias("first"),
                         second.alias("second")))
-        estimates = moments.mapInPandas(_invert, "grp string, n long, center array<double>, precision array<double>")
+        estimates = moments.mapInPandas(_invert, "__grp string, n long, center array<double>, precision array<double>")
     return stored(estimates, "mcd")
 
 
@@ -133,15 +143,14 @@ def judge_documents(docs: DataFrame, text: str = "text", keys: tuple[str, ...] =
         described = stored(described, "statistics")
     fails = ((F.col("__s.n_words") < min_words)
              | (F.col("__s.n_repeat_words") * 100 > F.col("__s.n_words") * max_repeat_percent))
-    vectors = described.where(~fails).select(F.explode(F.array("__grp", F.lit(ALL_ROWS))).alias("grp"), _vector("__s").alias("v"))
+    vectors = described.where(~fails).select(F.explode(F.array("__grp", F.lit(ALL_ROWS))).alias("__grp"), _vector("__s").alias("v"))
     if keep is None:
         vectors = stored(vectors, "vectors")
     estimates = robust_estimates(vectors).where(F.col("n") >= min_group)
-    own = estimates.select(F.col("grp").alias("__grp"), F.struct("center", "precision").alias("__own"))
-    shared = estimates.where(F.col("grp") == ALL_ROWS).select(
-        F.lit(1).alias("__one"), F.struct("center", "precision").alias("__all"))
-    matched = described.withColumn("__one", F.lit(1)).join(own, "__grp", "left").join(shared, "__one", "left")
-    best = F.coalesce("__own", "__all")
+    own = estimates.select("__grp", F.struct("center", "precision").alias("__own"))
+    shared = estimates.where(F.col("__grp") == ALL_ROWS).select(F.struct("center", "precision")).scalar()
+    matched = _with_group(described, own, "left").withColumn("__best", F.coalesce("__own", shared))
+    best = F.col("__best")
     distance = F.sqrt(_distance(_vector("__s"), best["center"], best["precision"]))
     kept = ~fails & (F.coalesce(distance, F.lit(0.0)) <= max_distance)
     return matched.select(*columns, F.struct("__s.*", fails.alias("base_failed"), distance.alias("distance"),
