@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from vitrine.operators import joins
 from vitrine.operators.calendar import calendar_dimension
 from vitrine.functions.timestamps import parse_timestamp
-from vitrine.plans import calendar_study, dimensions, facts, geography, loads, sales, warehouse
-from vitrine.sources.raw import RAW_SCHEMAS
+from vitrine.operators.profiling import numeric_summary
+from vitrine.operators.schema import conform_schema
+from vitrine.plans import calendar_study, dimensions, facts, forecast, geography, loads, profiling, sales, warehouse
+from vitrine.sources.csv_extracts import CSV_WRITE_OPTIONS, csv_path, import_extracts
+from vitrine.sources.raw import RAW_SCHEMAS, read_raw
 from vitrine.sources.store import TableStore
 from vitrine.streaming.daily_orders import daily_orders_stream
 
@@ -147,3 +150,61 @@ def test_changed_extracts_stop_the_stream(spark, make_source):
     os.utime(known, (1, 1))
     with pytest.raises(ValueError, match="new names"):
         daily_orders_stream(spark, source)
+
+
+def test_csv_extracts_come_back_unchanged(spark, tmp_path):
+    # Awkward texts made up for this test.
+    texts = ["a,b", 'say "hi"', '"', "two\nlines", "cr\r\nlf", "\ronly", " padded ", "N/A", "null", "é 🎉", "back\\slash", "\\\"", None]
+    rows = ROWS | {"order_reviews": [(f"r{i}", "o1", 5, t, t, AT, AT) for i, t in enumerate(texts)], "merchants": []}
+    for table, schema in RAW_SCHEMAS.items():
+        spark.createDataFrame(rows[table], schema).write.options(**CSV_WRITE_OPTIONS).csv(csv_path(str(tmp_path), table))
+    folder = import_extracts(spark, str(tmp_path))
+    for table in RAW_SCHEMAS:
+        assert sorted(map(tuple, read_raw(spark, folder, table).collect()), key=str) == sorted(rows[table], key=str)
+    profile = {(r.table_name, r.column_name): tuple(r)[2:] for r in profiling.csv_extract_profile(spark, str(tmp_path)).collect()}
+    assert profile["order_reviews", "review_comment_title"] == ("string", 13, 12, 12)
+    assert profile["merchants", "seller_id"] == ("string", 0, 0, 0)
+    assert warehouse.warehouse_load(spark, folder).count() == 12
+
+
+def test_drifted_extracts_are_conformed(spark):
+    orders = spark.createDataFrame(ROWS["shop_orders"], RAW_SCHEMAS["shop_orders"])
+    drifted = {"short": orders.drop("order_approved_at"), "wide": orders.select(F.lit(1).alias("surplus"), "*"),
+               "renamed": orders.select(*reversed(orders.columns)).withColumnRenamed("order_purchase_timestamp", "purchase_timestamp")}
+    result = loads.conformed_orders(drifted)
+    assert result.columns == [*orders.columns, "extract", "created_at"]
+    got = result.collect()
+    assert len({r.created_at for r in got}) == 1 and got[0].created_at
+    for name in drifted:
+        assert sorted(tuple(r)[:8] for r in got if r.extract == name) == sorted(
+            (*r[:4], None, *r[5:]) if name == "short" else r for r in ROWS["shop_orders"])
+    with pytest.raises(ValueError, match="both stand for"):
+        conform_schema(orders, "a STRING", {"order_id": "a", "customer_id": "a"})
+
+
+def test_merging_again_changes_nothing(spark, make_source):
+    orders = facts.fact_orders_frame(spark, make_source())
+    store = TableStore.for_source(spark, "merge-test")
+    loads.publish_orders(store, orders.where("order_id <> 'o3'").withColumn("order_status", F.lit("shipped")))
+    later = orders.where("order_id <> 'o1'")
+    expected = [("o1", "shipped", "unchanged"), ("o2", "delivered", "updated"), ("o3", "delivered", "inserted")]
+    for _ in range(2):
+        merged = loads.merge_orders(store, later)
+        assert sorted(map(tuple, merged.select("order_id", "order_status", "change").collect())) == expected
+
+
+def test_quartiles_of_tiny_and_repeated_columns(spark):
+    df = spark.createDataFrame([(1.0, 7.0, None), (2.0, 7.0, None), (4.0, 7.0, None)], "a DOUBLE, b DOUBLE, c DOUBLE")
+    got = {r.column_name: (r["count"], r.q25, r.q50, r.q75) for r in numeric_summary(df).collect()}
+    assert got == {"a": (3, 1.5, 2.0, 3.0), "b": (3, 7.0, 7.0, 7.0), "c": (0, None, None, None)}
+
+
+def test_forecast_features_use_earlier_rates_only(spark):
+    def rates(value):
+        payload = f'[{{"data": "02/05/2017", "valor": "3.1"}}, {{"data": "05/05/2017", "valor": "{value}"}}]'
+        days = forecast.known_rates(spark, spark.createDataFrame([("usd_brl_rate", payload)], RAW_SCHEMAS["series_payloads"]))
+        return {r.date.isoformat(): r.usd_brl_rate for r in days.collect()}
+
+    low, high = rates(3.5), rates(9.9)
+    assert [low[f"2017-05-0{d}"] for d in range(2, 7)] == [None, 3.1, 3.1, 3.1, 3.5]
+    assert {d for d in low if low[d] != high[d]} == {d for d in low if d > "2017-05-05"}

@@ -2,13 +2,14 @@
 
 Each profile of a table is one wide aggregation (every column's counters in a
 single pass) that is then unpivoted into one row per column.  Example values
-take a second pass that takes the first pass's bounds as literals.  Exact quantiles use Spark's ``percentile``, which keeps one
-counter per distinct value and merges partial aggregates before the shuffle.
+take a second pass that takes the first pass's bounds as literals.  Exact
+quantiles come from counts per distinct value, spread over many tasks.  Identical
+rows are found by their fingerprints, so wide rows aren't shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,6 +123,55 @@ def column_role_profile(name: str, df: DataFrame) -> DataFrame:
         .select("table_name", "r.*")
 
 
+def value_profile(name: str, df: DataFrame) -> DataFrame:
+    """Per column: type, rows of the table, non-NULL values and distinct values."""
+    cols = df.columns
+    wide = df.agg(F.count(F.lit(1)).alias("_rows"),
+                  *[F.count(F.col(f"`{c}`")).alias(f"n{i}") for i, c in enumerate(cols)],
+                  *[F.count_distinct(F.col(f"`{c}`")).alias(f"d{i}") for i, c in enumerate(cols)])
+    rows = [F.struct(F.lit(f.name).alias("column_name"), F.lit(type_name(f.dataType)).alias("data_type"),
+                     F.col("_rows").alias("row_count"), F.col(f"n{i}").alias("non_null"),
+                     F.col(f"d{i}").alias("distinct_values"))
+            for i, f in enumerate(df.schema.fields)]
+    return wide.select(F.lit(name).alias("table_name"), F.explode(F.array(*rows)).alias("r")) \
+        .select("table_name", "r.*")
+
+
+def exact_quantiles(values: DataFrame, probabilities: tuple[float, ...], parts: int = 100) -> DataFrame:
+    """Interpolated quantiles ``q`` of ``v`` for each ``column_name``.
+
+    Distinct values are counted, then dealt by approximate percentiles into ``parts``
+    ranges of about equal size.  Only ranges that hold a wanted position are sorted,
+    so no task sees more than a small share of the values.  The edges only decide
+    the split; the result is exact.
+    """
+    known = values.where(F.col("v").isNotNull())
+    edges = known.groupBy("column_name").agg(
+        F.percentile_approx("v", [i / parts for i in range(1, parts)], 10 * parts).alias("edges"))
+    counted = (known.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+               .join(F.broadcast(edges), "column_name")  # one row per column
+               .select("column_name", "v", "n", F.size(F.filter("edges", lambda e: e < F.col("v"))).alias("part")))
+    column = Window.partitionBy("column_name")
+    ranges = (counted.groupBy("column_name", "part").agg(F.sum("n").alias("size"))
+              .withColumn("total", F.sum("size").over(column))
+              .withColumn("before", F.sum("size").over(column.orderBy("part")) - F.col("size")))
+    places = [F.lit(p) * (F.col("total") - 1) for p in probabilities]
+    wanted = [(F.floor(p), F.ceil(p)) for p in places]
+    needed = [(k >= F.col("before")) & (k < F.col("before") + F.col("size")) for pair in wanted for k in pair]
+    ranges = ranges.where(F.exists(F.array(*needed), lambda x: x)).drop("size")
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("column_name", "part").orderBy("v"))
+    near = (counted.join(F.broadcast(ranges), ["column_name", "part"])  # at most two ranges per quantile
+            .withColumn("upto", upto))
+
+    def at(k: Column) -> Column:
+        return F.max(F.when((k < F.col("upto")) & (k >= F.col("upto") - F.col("n")), F.col("v")))
+
+    picked = near.groupBy("column_name", "total").agg(
+        *[at(k).alias(f"v{i}{side}") for i, pair in enumerate(wanted) for side, k in zip("ab", pair, strict=True)])
+    return picked.select("column_name", F.array(*[
+        F.col(f"v{i}a") + (F.col(f"v{i}b") - F.col(f"v{i}a")) * (p - F.floor(p)) for i, p in enumerate(places)]).alias("q"))
+
+
 def numeric_summary(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """count, missing, mean, std, min, exact interpolated quartiles and max per numeric column."""
     numeric = columns or [f.name for f in df.schema.fields
@@ -130,18 +180,18 @@ def numeric_summary(df: DataFrame, columns: list[str] | None = None) -> DataFram
     for i, c in enumerate(numeric):
         v = F.col(c).cast("double")
         aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"),
-                 F.stddev_samp(v).alias(f"std{i}"), F.min(v).alias(f"min{i}"),
-                 F.max(v).alias(f"max{i}"),
-                 F.percentile(v, [0.25, 0.5, 0.75]).alias(f"q{i}")]
-    wide = df.agg(*aggs)
+                 F.stddev_samp(v).alias(f"std{i}"), F.min(v).alias(f"min{i}"), F.max(v).alias(f"max{i}")]
     rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"),
                      (F.col("_rows") - F.col(f"n{i}")).alias("missing"),
                      F.col(f"mean{i}").alias("mean"), F.col(f"std{i}").alias("std"),
-                     F.col(f"min{i}").alias("min"), F.col(f"q{i}")[0].alias("q25"),
-                     F.col(f"q{i}")[1].alias("q50"), F.col(f"q{i}")[2].alias("q75"),
-                     F.col(f"max{i}").alias("max"))
+                     F.col(f"min{i}").alias("min"), F.col(f"max{i}").alias("max"))
             for i, c in enumerate(numeric)]
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    moments = df.agg(*aggs).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    values = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in numeric])).alias("r")).select("r.*")
+    return moments.join(exact_quantiles(values, (0.25, 0.5, 0.75)), "column_name", "left").select(
+        "column_name", "count", "missing", "mean", "std", "min",
+        *[F.col("q")[i].alias(name) for i, name in enumerate(("q25", "q50", "q75"))], "max")
 
 
 def null_cohort_completeness(df: DataFrame, cohort_col: str) -> DataFrame:
@@ -197,11 +247,19 @@ def duplicate_class_totals(classes: DataFrame) -> DataFrame:
                     F.col("dup_class").isin(*SAFE_CLASSES).cast("int").alias("safe_to_remove")))
 
 
+def row_fingerprint(df: DataFrame) -> Column:
+    """SHA-256 over all columns: equal for identical rows, NULLs included."""
+    zero_signed = {f.name for f in df.schema.fields if isinstance(f.dataType, T.FractionalType)}
+    columns = [(F.col(f"`{c}`") + 0.0 if c in zero_signed else F.col(f"`{c}`")).alias(c) for c in df.columns]
+    return F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
+
+
 def duplicate_breakdown(df: DataFrame, key: str) -> DataFrame:
     """Full duplicates, key duplicates and conflicts with shares and handling advice."""
-    rows = df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("_keys"))
-    distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
-    both = rows.withColumn("_distinct", distinct_rows)
+    distinct = df.groupBy(F.col(key).alias("key"), row_fingerprint(df).alias("row")).agg(F.count(F.lit(1)).alias("n"))
+    per_key = distinct.groupBy("key").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("variants"))
+    both = per_key.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.count("key").alias("_keys"),
+                       F.coalesce(F.sum("variants"), F.lit(0)).alias("_distinct"))
     full = F.col("rows") - F.col("_distinct")
     keyd = F.col("rows") - F.col("_keys")
     out = both.select("rows", full.alias("full_duplicates"), keyd.alias("key_duplicates"),
@@ -220,14 +278,11 @@ def duplicate_breakdown(df: DataFrame, key: str) -> DataFrame:
 def key_conflict_rows(df: DataFrame, key: str) -> DataFrame:
     """Rows whose key repeats and that have no identical twin.
 
-    Both conditions come from grouped counts (partial aggregation) instead of
-    windows over the raw rows: a row with no twin is a group of size 1 when
-    grouping by every column.
+    Both conditions are decided on keys and fingerprints; the rows themselves are
+    only matched with the fingerprints found.
     """
-    cols = df.columns
-    singles = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-               .where(F.col("_n") == 1).drop("_n"))
-    repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_k"))
-                .where(F.col("_k") > 1).select(F.col(key).alias("_key")))
-    return singles.join(repeated, singles[key] == repeated["_key"], "left_semi").select(*cols)
-
+    marked = df.withColumn("_row", row_fingerprint(df))
+    distinct = marked.groupBy(F.col(key).alias("_key"), "_row").agg(F.count(F.lit(1)).alias("_n"))
+    repeated = distinct.groupBy("_key").agg(F.sum("_n").alias("_k")).where("_k > 1").select("_key")
+    found = distinct.where("_n = 1").join(repeated, "_key", "left_semi").select("_row")
+    return marked.join(found, "_row", "left_semi").select(*df.columns)

@@ -3,8 +3,8 @@
 A Spark ML pipeline (one-hot weekday and month, calendar flags, exchange and
 interest rates, inflation, and the recent order level: mean daily orders over
 the previous 7 and 28 days) fits a regularised linear regression on the
-earlier days of the calendar span and forecasts each day one day ahead; the
-latest days are held out to measure accuracy.  Training rows are days, so
+earlier days of the calendar span and forecasts each day one day ahead, from
+rates dated before that day; the latest days are held out to measure accuracy.  Training rows are days, so
 the model input is bounded by the span however many orders there are.
 """
 
@@ -17,9 +17,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators import calendar as calops
+from vitrine.operators import timeseries
 from vitrine.plans.calendar_study import calendar_frame
 from vitrine.plans.facts import fact_orders_frame
-from vitrine.plans.indicators import indicator_frame, read_payloads
+from vitrine.plans.indicators import read_payloads
+from vitrine.sources.series import observations
+from vitrine.sources.store import TableStore
 
 FLAG_FEATURES = ("is_holiday", "is_weekend", "is_friday", "christmas_season", "is_major_event",
                  "is_shopping_holiday", "is_mid_month", "is_last_3_days", "is_day_24_non_december")
@@ -28,12 +31,20 @@ HOLDOUT_SHARE = 0.2
 LEVEL_WINDOWS = (7, 28)
 
 
+def known_rates(spark: SparkSession, payloads: DataFrame) -> DataFrame:
+    """For each day, the latest observation of every rate from before that day."""
+    grid = timeseries.align_to_spine(spark, observations(payloads), list(RATE_FEATURES), calops.CALENDAR_START,
+                                     calops.CALENDAR_END, date="date")
+    before = Window.partitionBy("series").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    known = grid.withColumn("known", F.last("value", ignorenulls=True).over(before))
+    return known.groupBy("date").pivot("series", list(RATE_FEATURES)).agg(F.first("known"))
+
+
 def daily_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per calendar day: daily_orders (0 when none), calendar flags and rates."""
+    """One row per calendar day: daily_orders (0 when none), calendar flags, and rates known the day before."""
     daily = calops.daily_orders(fact_orders_frame(spark, source_dir))
     cal = calendar_frame(spark, source_dir)
-    ind = indicator_frame(spark, read_payloads(spark, source_dir)).select(
-        F.col("date").alias("purchase_date"), *RATE_FEATURES)
+    ind = known_rates(spark, read_payloads(spark, source_dir)).withColumnRenamed("date", "purchase_date")
     dense = (cal.join(daily, "purchase_date", "left").join(F.broadcast(ind), "purchase_date", "left")
              .select("purchase_date", "weekday", "month", *FLAG_FEATURES, *RATE_FEATURES,
                      F.coalesce("daily_orders", F.lit(0)).cast("double").alias("daily_orders")))
@@ -60,7 +71,8 @@ def daily_order_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The last 20% of days form the held-out test period.
     """
-    feats = daily_features(spark, source_dir).na.fill(0.0, list(RATE_FEATURES))
+    feats, _ = TableStore.for_source(spark, source_dir).publish(
+        "forecast_features", daily_features(spark, source_dir).na.fill(0.0, list(RATE_FEATURES)))
     days = (calops.as_date(calops.CALENDAR_END) - calops.as_date(calops.CALENDAR_START)).days + 1
     cutoff = F.date_add(F.to_date(F.lit(calops.CALENDAR_START)), int(days * (1 - HOLDOUT_SHARE)))
     labelled = feats.withColumn("split", F.when(F.col("purchase_date") < cutoff, "train")

@@ -1,5 +1,6 @@
 """Load mechanics: constraint counts before writing, batched appends by column
-name, and exporting review text to CSV and back.
+name, merging later extracts, conforming drifted ones, and exporting review text
+to CSV and back.
 
 Appends are idempotent: each batch lands in its own partition of the target
 table and is written with dynamic partition overwrite, so a batch retried
@@ -8,6 +9,7 @@ after a stop replaces its own earlier attempt instead of adding rows twice.
 
 from __future__ import annotations
 
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +18,11 @@ from pyspark.sql.types import StructType
 from vitrine.operators import cleaning
 from vitrine.plans.dimensions import review_frame
 from vitrine.plans.facts import FACT_ORDERS_SQL, fact_orders_frame
-from vitrine.sources.raw import read_raw, read_raw_ordered
-from vitrine.sources.store import source_key
+from vitrine.operators.schema import conform_schema
 from vitrine.session import shared_dir
+from vitrine.sources.csv_extracts import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
+from vitrine.sources.raw import RAW_SCHEMAS, read_raw, read_raw_ordered
+from vitrine.sources.store import TableStore, source_key
 
 CONSTRAINT_RULES = ("primary_key", "not_null_customer_id", "status_allowed", "purchase_range",
                     "delivery_days_range", "delivery_vs_estimate_range", "foreign_key_customer")
@@ -26,18 +30,8 @@ CONSTRAINT_RULES = ("primary_key", "not_null_customer_id", "status_allowed", "pu
 # Date splitting the two append batches: purchases before it go in batch 1.
 APPEND_SPLIT = "2018-01-01 00:00:00"
 
-# CSV dialect that round-trips free text exactly: RFC 4180 quote doubling,
-# no trimming of blanks, and multi-line records on read.
-CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "lineSep": "\n",
-    "encoding": "UTF-8",
-}
-CSV_READ_OPTIONS = dict(CSV_OPTIONS, multiLine="true")
-CSV_READ_OPTIONS.pop("lineSep")
+# Names that order extracts have used for columns of the order schema.
+RENAMED_ORDER_COLUMNS = {"purchase_timestamp": "order_purchase_timestamp"}
 
 
 def constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -151,6 +145,46 @@ def csv_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     reviews = review_frame(read_raw_ordered(spark, source_dir, "order_reviews"))
     path = f"{shared_dir(spark)}/vitrine/exports/{source_key(source_dir)}/review_messages_csv"
     export = reviews.select("review_id", "review_comment_message")
-    export.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    export.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
     return (spark.read.schema("review_id STRING, review_comment_message STRING")
             .options(**CSV_READ_OPTIONS).csv(path))
+
+
+def conformed_orders(extracts: dict[str, DataFrame]) -> DataFrame:
+    """Order extracts with drifted columns, stacked in the order schema.
+
+    Adds the name of each row's ``extract`` and ``created_at``, the load time, which all
+    rows of a run share.
+    """
+    parts = [conform_schema(df, RAW_SCHEMAS["shop_orders"], RENAMED_ORDER_COLUMNS).withColumn("extract", F.lit(name))
+             for name, df in extracts.items()]
+    return reduce(DataFrame.unionByName, parts).withColumn("created_at", F.current_timestamp())
+
+
+MERGED_ORDERS = "merged_orders"
+
+
+def publish_orders(store: TableStore, orders: DataFrame) -> None:
+    """Writes the first version of the merged order table."""
+    store.write(MERGED_ORDERS, orders.select(*cleaning.FACT_ORDER_COLUMNS, F.lit("unchanged").alias("change")))
+
+
+def merge_orders(store: TableStore, extract: DataFrame) -> DataFrame:
+    """Brings the published order table up to date from a later extract, by order id.
+
+    Orders of the extract replace published ones that differ and add those that are
+    new.  ``change`` tells how an order got its present values: 'unchanged' since the
+    first version, 'inserted' or 'updated'.  The result is a new version that becomes
+    visible once it is complete, and an order equal to the published one stays as it
+    is, so a merge can be repeated after a stop or a success.
+    """
+    columns = cleaning.FACT_ORDER_COLUMNS
+    old = store.read(MERGED_ORDERS).select(F.struct(*columns).alias("old"), "change")
+    new = extract.select(F.struct(*columns).alias("new"))
+    change = (F.when(F.col("old").isNull(), "inserted")
+              .when(F.col("new").isNull() | F.col("new").eqNullSafe(F.col("old")), F.col("change"))
+              .otherwise("updated"))
+    merged = (old.join(new, F.col("old.order_id").eqNullSafe(F.col("new.order_id")), "full")
+              .select(F.coalesce("new", "old").alias("row"), change.alias("change")))
+    store.write(MERGED_ORDERS, merged.select("row.*", "change"))
+    return store.read(MERGED_ORDERS)

@@ -8,6 +8,8 @@ change a key.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from vitrine.operators import reports
 from vitrine.operators.validation import domain_audit
 from vitrine.operators.cleaning import ORDER_STATUSES
 from vitrine.plans import dimensions, geography
+from vitrine.sources.csv_extracts import read_csv
 from vitrine.sources.raw import RAW_TABLES, read_raw
 
 PRODUCT_MEASURES = ("product_name_lenght", "product_description_lenght", "product_photos_qty",
@@ -78,9 +81,18 @@ def dataset_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per column of every raw table: type, NULL count and share, example values."""
-    return reports.stack([prof.column_profile(n, df)
-                          for n, df in raw_tables(spark, source_dir).items()])
+    """Per column of every raw table: type, NULL count and share, example values.
+
+    The tables' passes are submitted together, so small tables don't wait for large ones.
+    """
+    tables = raw_tables(spark, source_dir)
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        return reports.stack(list(pool.map(prof.column_profile, tables, tables.values())))
+
+
+def csv_extract_profile(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Per column of every raw CSV extract: type, rows, non-NULL and distinct values as read."""
+    return reports.stack([prof.value_profile(n, read_csv(spark, csv_dir, n)) for n in RAW_TABLES])
 
 
 def column_role_profile(spark: SparkSession, source_dir: str) -> DataFrame:
