@@ -55,11 +55,6 @@ def normal_upper_p(z: Column) -> Column:
     return 0.5 * erfc(z / math.sqrt(2.0))
 
 
-def normal_two_sided_p(z: Column) -> Column:
-    """P(|Z| > |z|), capped at 1."""
-    return F.least(erfc(F.abs(z) / math.sqrt(2.0)), F.lit(1.0))
-
-
 # Wichura (1988), algorithm AS 241, PPND16: coefficients of the rational
 # approximations for the central region (|q| <= 0.425) and the two tails.
 _A = [3.387132872796366608, 133.14166789178437745, 1971.5909503065514427,

@@ -190,9 +190,5 @@ def payday_flags(orders: DataFrame) -> DataFrame:
                          *[e.alias(n) for n, e in flags.items()])
 
 
-def is_in_span(d: Column, start: str = CALENDAR_START, end: str = CALENDAR_END) -> Column:
-    return d.between(F.to_date(F.lit(start)), F.to_date(F.lit(end)))
-
-
 def as_date(value: str) -> dt.date:
     return dt.date.fromisoformat(value)

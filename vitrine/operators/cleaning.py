@@ -147,14 +147,10 @@ def with_purchase_date(orders: DataFrame, name: str = "purchase_date") -> DataFr
 
 
 def fill_unknown(df: DataFrame, col: str, value: str = "unknown") -> DataFrame:
-    """NULL in ``col`` replaced by ``value`` (the count is ``count_nulls``)."""
+    """NULL in ``col`` replaced by ``value``."""
     return df.withColumn(col, F.coalesce(F.col(col), F.lit(value)))
 
 
-def count_nulls(df: DataFrame, col: str) -> DataFrame:
-    return df.agg(F.count_if(F.col(col).isNull()).alias("replaced"))
-
-
 def first_row_per_key(df: DataFrame, key: str, order_cols: list[str]) -> DataFrame:
     """The row that sorts first on ``order_cols`` for each value of ``key``.
 
