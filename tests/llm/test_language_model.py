@@ -4,26 +4,60 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vitrine.llm.language_model import ShortContexts, WordModel, document_scores, score_documents, short_grams
+from vitrine.llm.language_model import ORDER, contexts, document_scores, log_chances, score_documents
 
 
-def model_of(counts):
-    grams = Counter()
-    for word, n in counts.items():
-        for gram in short_grams(word):
-            grams[gram] += n
-    return ShortContexts(list(grams.items()))
+def code(gram):
+    return int.from_bytes(gram, "big")
+
+
+def grams_of(texts):
+    """Numbers of each byte with the five before it, in running texts that start after ends."""
+    counts = Counter()
+    for text in texts:
+        text = b"\n" * ORDER + b"".join(w + b" " for w in text.lower().encode().split()) + b"\n"
+        counts.update(text[i - ORDER:i + 1] for i in range(ORDER, len(text)))
+    return counts
+
+
+def chance(counts, context, byte):
+    """Probability of a byte by its definition: from the longest context down, without the bytes ruled out before."""
+    escape, out = 1.0, set()
+    for size in range(ORDER, -1, -1):
+        seen = Counter()
+        for gram, n in counts.items():
+            if gram[ORDER - size:ORDER] == context[ORDER - size:] and gram[-1] not in out:
+                seen[gram[-1]] += n
+        total = sum(seen.values())
+        if byte in seen:
+            return escape * (2 * seen[byte] - 1) / (2 * total)
+        if seen:
+            escape *= len(seen) / (2 * total)
+        out |= set(seen)
+    return escape / (256 - len(out))
 
 
 def test_next_bytes_have_probabilities_that_sum_to_one():
-    counts = {b"then": 5, b"thence": 2, b"there": 3, b"the": 9, b"a": 4, b"nth": 1, b"\n": 2}
-    for start in (b"", b"t", b"th", b"the", b"then", b"thenc", b"thx", b"zz"):
-        group = [w for w in counts if len(start) >= 3 and w[:3] == start[:3]]
-        model = WordModel(group, [counts[w] for w in group], model_of(counts))
-        assert sum(model.chance(start + bytes([b]), len(start)) for b in range(256)) == pytest.approx(1.0), start
+    counts = grams_of(["then thence there", "the the nth a", "a then there the"])
+    levels = contexts(np.array([code(g) for g in counts]), np.array(list(counts.values())), range(1, ORDER + 2), [])
+    for context in (b"\n\n\n\n\n", b"\n\n\nth", b" then", b"n the", b"xxthe", b"zzzzz", b"he nt"):
+        found = 10 ** log_chances(np.array([code(context + bytes([b])) for b in range(256)]), levels)
+        assert found.sum() == pytest.approx(1.0), context
+        assert found == pytest.approx([chance(counts, context, b) for b in range(256)]), context
+
+
+def test_scores_follow_running_text_through_all_shorter_contexts(make_docs):
+    docs = [(1, "The cat sat on the mat"), (2, "the dog sat"), (3, ""), (4, "the cat sat on a dog"), (5, "dog a on sat cat the"), (6, "Zebra")]
+    counts = grams_of(t for k, t in docs if k < 4)
+    found = {r.doc_id: r.score for r in score_documents(make_docs(docs), F.col("doc_id") >= 4).collect()}
+    for key, text in docs:
+        expected = sum(n * math.log10(chance(counts, g[:-1], g[-1])) for g, n in grams_of([text]).items())
+        assert found[key] == pytest.approx(expected), text
+    assert found[4] > found[5] + 1  # the same words in another order
 
 
 def test_counts_and_base_scores_match_their_definition(make_docs):

@@ -1,23 +1,22 @@
 """Language-model scores of documents, by prediction by partial matching.
 
-The model spells each word byte by byte.  The longest context of a byte is all of the
-word before it; if the byte has not followed that context in the training texts, the
-model escapes to the last two bytes, and from there to a uniform choice.  An escape is
-as likely as the number of different bytes seen says, and bytes that a longer context
-has ruled out are excluded from the shorter one.
-
-No context crosses a word's start, so a word costs the same wherever it stands: each
-distinct word of the corpus is scored once, and a document's score is the sum over its
-words.  The corpus is stored in blocks of coded words, so only the blocks' distinct
-words are shuffled and no text is.
+A document's running text is its words, each followed by a space, and an end.  Every
+byte is predicted from the five bytes before it, across word ends.  If the byte has not
+followed them in the training texts, the model escapes to the last four bytes, and so on
+through every shorter context down to none, and from there to a uniform choice.  An
+escape is as likely as the number of different bytes seen says, and bytes that a longer
+context has ruled out are excluded from the shorter ones.
+
+The probability of a byte depends on itself and the five before it only, so each distinct
+sequence of six bytes (a gram) is scored once, and a document's score is the sum over its
+places.  The corpus is stored in blocks of coded words, and only the distinct words and
+grams of blocks are shuffled.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections import defaultdict
 from collections.abc import Iterator
-from math import log10
 
 import numpy as np
 import pandas as pd
@@ -26,11 +25,17 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.common import fold, read_table, split_words, stored
 
-#: A document's end is a word of its own, which no other word can be; a space ends the others.
-END, SPACE = b"\n", b" "
-#: Bytes with which words are grouped: contexts shorter than this are shared by groups.
-HEAD = 3
-BLOCK_BYTES = 8 << 20
+#: A document's end is a word of its own, which no other word can be.
+END = b"\n"
+#: Bytes of the longest context; a gram is such a context and the byte after it.
+ORDER = 5
+#: Contexts up to this length have at most 2**24 grams, whatever the corpus, so all tasks share their counts.
+SHARED = 2
+BLOCK_BYTES = 16 << 20
+#: Places of the running text that are coded at once.
+PIECE = 4 << 20
+#: Grams that are scored together, on average.
+BUCKET = 5000
 
 
 def _coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -65,108 +70,151 @@ def _coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 _LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
 
-def spelled(word: bytes) -> bytes:
-    return word if word == END else word + SPACE
+def _ending(grams: np.ndarray, size: int) -> np.ndarray:
+    """The last ``size`` bytes of grams."""
+    return grams & ((1 << 8 * size) - 1)
 
 
-def last_two(text: bytes, i: int) -> bytes:
-    """Key of the two bytes before place ``i`` of a word; spaces stand before the word."""
-    return b"=" + (SPACE + SPACE + text)[i:i + 2]
+def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams in ascending order with the sums of their counts."""
+    order = np.argsort(grams)
+    grams = grams[order]
+    starts = np.flatnonzero(np.diff(grams, prepend=-1))
+    return grams[starts], np.add.reduceat(counts[order], starts) if len(starts) else counts[:0]
 
 
-class ShortContexts:
-    """Counts after the contexts that all groups share.
+class Contexts:
+    """What followed the contexts of one length in the training texts.
 
-    There are two kinds: the starts of words, shorter than HEAD bytes, and the last two
-    bytes anywhere.  Either has at most 2**24 (context, byte) pairs, whatever the corpus.
+    ``shorter`` has the contexts that are one byte shorter.
     """
 
-    def __init__(self, rows: list[tuple[bytes, int]]) -> None:
-        self.counts = {bytes(gram): n for gram, n in rows}
-        self.total: dict[bytes, int] = defaultdict(int)
-        self.kinds: dict[bytes, int] = defaultdict(int)
-        for gram, n in self.counts.items():
-            self.total[gram[:-1]] += n
-            self.kinds[gram[:-1]] += 1
-        self.ruled_out: dict[bytes, int] = defaultdict(int)  # what the bytes seen after a word's start count for after two bytes
-        for gram in self.counts:
-            if gram[:1] == b"^":
-                self.ruled_out[gram[:-1]] += self.counts[last_two(gram[1:], len(gram) - 2) + gram[-1:]]
-
-
-def short_grams(word: bytes) -> Iterator[bytes]:
-    """Short contexts of a word with the byte after each: ^ and the word's start, or = and two bytes."""
-    text = spelled(word)
-    for i in range(len(text)):
-        if i < HEAD:
-            yield b"^" + text[:i + 1]
-        yield last_two(text, i) + text[i:i + 1]
-
-
-def _count_short(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for words in batches:
-        counts: dict[bytes, int] = defaultdict(int)
-        for word, n in zip(words["word"], words["n"], strict=True):
-            for gram in short_grams(word):
-                counts[gram] += n
-        yield pd.DataFrame({"gram": list(counts), "n": list(counts.values())})
-
-
-class WordModel:
-    """Byte probabilities for words that share their first HEAD bytes.
-
-    ``counts`` are the words' numbers in the training texts, 0 for words seen elsewhere only.
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, shorter: Contexts | None) -> None:
+        self.grams, self.counts = grams, counts
+        self.names, starts = np.unique(grams >> 8, return_index=True)
+        self.total = np.add.reduceat(counts, starts) if len(starts) else counts[:0]
+        self.kinds = np.diff(starts, append=len(grams))
+        #: What the bytes seen after a context count for after the shorter one.
+        self.ruled_out = np.zeros_like(self.total)
+        if shorter and len(starts):
+            self.ruled_out = np.add.reduceat(shorter.count(_ending(grams, shorter.size)), starts)
+        self.size = shorter.size + 1 if shorter else 1
+
+    def count(self, grams: np.ndarray) -> np.ndarray:
+        return _found(self.grams, grams, self.counts)[0]
+
+    def after(self, names: np.ndarray) -> list[np.ndarray]:
+        """All bytes seen after contexts, the different ones, and what these count for after the shorter context."""
+        return _found(self.names, names, self.total, self.kinds, self.ruled_out)
+
+
+def _found(keys: np.ndarray, wanted: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    """Values of the wanted keys, 0 for those that are missing."""
+    if not len(keys):
+        return [np.zeros(len(wanted), np.int64) for _ in values]
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return [np.where(keys[at] == wanted, x[at], 0) for x in values]
+
+
+def contexts(grams: np.ndarray, counts: np.ndarray, sizes: range, shorter: list[Contexts]) -> list[Contexts]:
+    """``shorter`` and the contexts whose grams have ``sizes`` bytes, from counts of longer or equal grams."""
+    levels, seen = list(shorter), counts > 0
+    for size in sizes:
+        levels.append(Contexts(*_summed(_ending(grams[seen], size), counts[seen]), levels[-1] if levels else None))
+    return levels
+
+
+def log_chances(grams: np.ndarray, levels: list[Contexts]) -> np.ndarray:
+    """log10 probabilities of the last bytes of grams after those before them."""
+    chance, escape, missing = np.zeros(len(grams)), np.ones(len(grams)), np.ones(len(grams), bool)
+    out = out_kinds = np.zeros(len(grams), np.int64)
+    for level in reversed(levels):
+        gram = _ending(grams, level.size)
+        n, (total, kinds, next_out) = level.count(gram), level.after(gram >> 8)
+        twice, others = np.maximum(2 * (total - out), 1), kinds - out_kinds
+        hit = missing & (n > 0)
+        chance[hit] = (escape * (2 * n - 1) / twice)[hit]
+        missing &= ~hit
+        escape = np.where(others > 0, escape * others / twice, escape)
+        out, out_kinds = next_out, kinds
+    chance[missing] = (escape / np.maximum(256 - out_kinds, 1))[missing]
+    return np.log10(chance)
+
+
+def running_text(words: list[bytes], codes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of a block's documents, and where each document ends.
+
+    An end is written ORDER times, which makes it the whole context of the next document's
+    first byte.  Only its first byte is predicted.
     """
+    spelled = [END * ORDER if w == END else w + b" " for w in words]
+    text = END * ORDER + b"".join(map(spelled.__getitem__, codes.tolist()))
+    lengths = np.fromiter(map(len, spelled), np.int64, len(spelled))[codes]
+    return np.frombuffer(text, np.uint8), ORDER + np.cumsum(np.add.reduceat(lengths, np.cumsum(sizes) - sizes))
+
+
+def text_grams(text: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Grams that end at each place from ORDER on, in pieces with their first place."""
+    for at in range(ORDER, len(text), PIECE):
+        end = min(at + PIECE, len(text))
+        grams = np.zeros(end - at, np.int64)
+        for back in range(ORDER, -1, -1):
+            grams <<= 8
+            grams |= text[at - back:end - back]
+        yield at, grams
+
+
+def predicted(ends: np.ndarray, size: int) -> np.ndarray:
+    """Whether the byte at each place is predicted."""
+    places = np.ones(size, bool)
+    places[:ORDER] = False
+    for back in range(1, ORDER):
+        places[ends - back] = False
+    return places
+
+
+def _block_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Distinct grams of each block with their numbers in its training texts."""
+    for blocks in batches:
+        for row in blocks.itertuples():
+            text, ends = running_text(list(row.words), np.frombuffer(row.codes, np.int32), np.asarray(row.sizes, np.int64))
+            places = predicted(ends, len(text))
+            training = np.repeat(~np.asarray(row.held, bool), np.diff(ends, prepend=ORDER))
+            grams, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+            for at, piece in text_grams(text):
+                wanted, learnt = places[at:at + len(piece)], training[at - ORDER:at - ORDER + len(piece)]
+                for part, weight in ((piece[wanted & learnt], 1), (piece[wanted & ~learnt], 0)):
+                    part.sort()
+                    starts = np.flatnonzero(np.diff(part, prepend=-1))
+                    grams = np.concatenate([grams, part[starts]])
+                    counts = np.concatenate([counts, weight * np.diff(starts, append=len(part))])
+                grams, counts = _summed(grams, counts)
+            yield pd.DataFrame({"block": row.block, "gram": grams, "n": counts})
+
+
+def scored_grams(grams: DataFrame) -> DataFrame:
+    """(gram, cost): log10 probability of each gram's last byte, from (gram, n) with n of the training texts.
+
+    Grams are dealt by the three bytes before the last.  So the counts of all contexts of three
+    bytes or more are complete in one group, of at most 2**24 grams for each such three bytes.
+    """
+    short = (grams.where("n > 0").groupBy(F.col("gram").bitwiseAND((1 << 8 * (SHARED + 1)) - 1).alias("gram"))
+             .agg(F.sum("n").alias("n")).toArrow())
+    levels = contexts(short["gram"].to_numpy(), short["n"].to_numpy(), range(1, SHARED + 2), [])
+    shared = grams.sparkSession.sparkContext.broadcast(levels)
+
+    def scored(group: pd.DataFrame) -> pd.DataFrame:
+        codes = group["gram"].to_numpy()
+        found = contexts(codes, group["n"].to_numpy(), range(SHARED + 2, ORDER + 2), shared.value)
+        return pd.DataFrame({"gram": codes, "cost": log_chances(codes, found)})
+
+    return grams.groupBy(bucket(grams.count())).applyInPandas(scored, "gram long, cost double")
+
 
-    def __init__(self, words: list[bytes], counts: list[int], short: ShortContexts) -> None:
-        self.short = short
-        self.total: dict[bytes, int] = defaultdict(int)  # by word start, from HEAD bytes on
-        for word, n in zip(words, counts, strict=True):
-            if n:
-                text = spelled(word)
-                for i in range(HEAD, len(text) + 1):
-                    self.total[text[:i]] += n
-        self.kinds: dict[bytes, int] = defaultdict(int)
-        self.ruled_out: dict[bytes, int] = defaultdict(int)
-        for start in self.total:
-            if len(start) > HEAD:
-                self.kinds[start[:-1]] += 1
-                self.ruled_out[start[:-1]] += short.counts[b"=" + start[-3:]]
-        self.costs = {b"": 0.0}
-
-    def chance(self, text: bytes, i: int) -> float:
-        """Probability of the byte at place ``i`` after those before it."""
-        short, start, last = self.short, text[:i], last_two(text, i)
-        if i < HEAD:
-            context = b"^" + start
-            n, seen, kinds, out = (short.counts.get(context + text[i:i + 1], 0), short.total.get(context, 0),
-                                   short.kinds.get(context, 0), short.ruled_out.get(context, 0))
-        else:
-            n, seen, kinds, out = (self.total.get(text[:i + 1], 0), self.total.get(start, 0),
-                                   self.kinds.get(start, 0), self.ruled_out.get(start, 0))
-        if n:
-            return (2 * n - 1) / (2 * seen)
-        escape = kinds / (2 * seen) if kinds else 1.0
-        rest, others = short.total.get(last, 0) - out, short.kinds.get(last, 0) - kinds
-        n = short.counts.get(last + text[i:i + 1], 0)
-        if n:
-            return escape * (2 * n - 1) / (2 * rest)
-        if others:
-            escape *= others / (2 * rest)
-        return escape / (256 - short.kinds.get(last, 0))
-
-    def cost(self, word: bytes) -> float:
-        """log10 probability of a word."""
-        text = spelled(word)
-        at = min(HEAD, len(text))
-        while text[:at] not in self.costs:
-            at -= 1
-        value = self.costs[text[:at]]
-        for i in range(at, len(text)):
-            value += log10(self.chance(text, i))
-            if i < HEAD:
-                self.costs[text[:i + 1]] = value
-        return value
+def bucket(n_grams: int) -> Column:
+    """Group of a gram among ``n_grams``: the more there are, the more groups."""
+    before = F.shiftright("gram", 8).bitwiseAND((1 << 8 * (SHARED + 1)) - 1)
+    return F.pmod(F.xxhash64(before), F.lit(n_grams // BUCKET + 1))
 
 
 def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -183,33 +231,37 @@ def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text
     each = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w")).select(
         "block", "at", F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
     words = stored(each.groupBy("word").agg(F.sum("n").alias("n")), "words")
-    seen = words.where("n > 0")
-    n_all, kinds = seen.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    grams = seen.mapInPandas(_count_short, "gram binary, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    short = docs.sparkSession.sparkContext.broadcast(ShortContexts([tuple(r) for r in grams.collect()]))
-
-    def scored(group: pd.DataFrame) -> pd.DataFrame:
-        model = WordModel(group["word"].tolist(), group["n"].tolist(), short.value)
-        base = np.log10((group["n"].to_numpy() + 0.5) / (n_all + 0.5 * (kinds + 1)))
-        return pd.DataFrame({"word": group["word"], "known": group["n"] > 0, "base": base, "cost": [model.cost(w) for w in group["word"]]})
-
-    costs = stored(words.groupBy(F.substring("word", 1, HEAD)).applyInPandas(
-        scored, "word binary, known boolean, base double, cost double"), "costs")
+    n_all, kinds = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    block_grams = blocks.select("block", "held", "sizes", "codes", "words").mapInPandas(_block_grams, "block long, gram long, n long")
+    grams = stored(block_grams.groupBy("gram").agg(F.sum("n").alias("n")), "grams")
+    costs = stored(scored_grams(grams), "costs")
 
     def summed(coded: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        values = np.zeros((len(found), 3))
-        values[found["at"].to_numpy()] = found[["known", "base", "cost"]].to_numpy(float)
         row = coded.iloc[0]
-        sizes = np.asarray(row["sizes"], np.int64)
+        sizes, codes = np.asarray(row["sizes"], np.int64), np.frombuffer(row["codes"], np.int32)
         starts = np.cumsum(sizes) - sizes
-        codes = np.frombuffer(row["codes"], np.int32)
-        known, base, cost = (np.add.reduceat(values[:, k][codes], starts) for k in range(3))
+        of_word = found["word"].to_numpy()
+        counts = np.zeros(len(row["words"]))
+        counts[found["key"].to_numpy()[of_word]] = found["value"].to_numpy()[of_word]
+        base = np.log10((counts + 0.5) / (n_all + 0.5 * (kinds + 1)))
+        known, base = (np.add.reduceat(x[codes], starts) for x in ((counts > 0).astype(np.int64), base))
+        text, ends = running_text(list(row["words"]), codes, sizes)
+        found = found[~of_word].sort_values("key")
+        keys, values, cost = found["key"].to_numpy(), found["value"].to_numpy(), np.zeros(len(text))
+        places = predicted(ends, len(text))
+        for at, piece in text_grams(text):
+            wanted = places[at:at + len(piece)]
+            cost[at:at + len(piece)][wanted] = values[np.searchsorted(keys, piece[wanted])]
         return pd.DataFrame({"id": pd.array([None if pd.isna(x) else int(x) for x in row["ids"]], "Int64"),
-                             "held_out": list(row["held"]), "n_tokens": sizes, "n_known": known.astype(np.int64),
-                             "train_tokens": n_all, "base_score": base, "score": cost})
-
-    placed = each.join(costs, "word").select(F.col("block").alias("of_block"), "at", "known", "base", "cost")
-    return (blocks.select("block", "ids", "held", "sizes", "codes").groupBy("block").cogroup(placed.groupBy("of_block"))
+                             "held_out": list(row["held"]), "n_tokens": sizes, "n_known": known,
+                             "train_tokens": n_all, "base_score": base,
+                             "score": np.add.reduceat(cost, np.concatenate([[ORDER], ends[:-1]]))})
+
+    placed = (each.drop("n").join(words, "word")
+              .select(F.col("block").alias("of_block"), F.lit(True).alias("word"), F.col("at").cast("long").alias("key"),
+                      F.col("n").cast("double").alias("value"))
+              .union(block_grams.select("block", "gram").join(costs, "gram").select("block", F.lit(False), "gram", "cost")))
+    return (blocks.select("block", "ids", "held", "sizes", "codes", "words").groupBy("block").cogroup(placed.groupBy("of_block"))
             .applyInPandas(summed, "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                                    "base_score double, score double").withColumnRenamed("id", key))
 
