@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vitrine.llm.language_model import ORDER, contexts, document_scores, log_chances, score_documents
+from vitrine.llm.language_model import ORDER, bucket, contexts, document_scores, log_chances, score_documents
 
 
 def code(gram):
@@ -60,6 +61,15 @@ def test_scores_follow_running_text_through_all_shorter_contexts(make_docs):
     assert found[4] > found[5] + 1  # the same words in another order
 
 
+def test_words_with_one_beginning_are_dealt_over_many_groups(spark):
+    rng = random.Random(2)
+    addresses = ["http://" + "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(20_000)]  # made up for the test
+    counts = grams_of([" ".join(addresses)])
+    grams = spark.createDataFrame([(code(g),) for g in counts], "gram long")
+    sizes = [r["count"] for r in grams.groupBy(bucket(len(counts)).alias("bucket")).count().collect()]
+    assert len(counts) > 100_000 and max(sizes) < 0.1 * len(counts)
+
+
 def test_counts_and_base_scores_match_their_definition(make_docs):
     docs = [(1, "The cat sat"), (2, "the the dog"), (3, "A cat \n\t barked"), (4, None), (5, ""), (6, "the cat"), (None, "dog")]
     held = {3, 6}
