@@ -34,11 +34,11 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id.
+    """One document of each group of near duplicates, linked from a similarity of 0.8 on: the one with the smallest id.
 
     Documents without an id all stay.
     """
-    rest = near_duplicates(docs).where("NOT kept").select(F.col("id").alias("doc_id"))
+    rest = near_duplicates(docs, percent=80).where("NOT kept").select(F.col("id").alias("doc_id"))
     return docs.join(rest, "doc_id", "left_anti").select(docs.columns)
 
 

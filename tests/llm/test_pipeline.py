@@ -26,3 +26,12 @@ def test_odd_rows_pass_all_stages(spark, make_docs, sf0001):
     assert corpus_pipeline.STAGES[-1][1](spark, docs, sf0001).count() == 5
     for _, stage in corpus_pipeline.STAGES[:2]:
         stage(spark, docs, sf0001).count()
+
+
+def test_near_copies_from_a_similarity_of_four_fifths_on_are_removed(spark, make_docs, sf0001):
+    words = [f"w{i}" for i in range(104)]  # 100 shingles; each changed end word costs one on either side
+    near, apart = words[:94] + [f"x{i}" for i in range(10)], words[:89] + [f"y{i}" for i in range(15)]
+    sets = [{tuple(x[i:i + 5]) for i in range(len(x) - 4)} for x in (words, near, apart)]
+    assert 0.80 <= len(sets[0] & sets[1]) / len(sets[0] | sets[1]) < 0.85 and len(sets[0] & sets[2]) / len(sets[0] | sets[2]) < 0.8
+    docs = make_docs([(1, " ".join(words)), (2, " ".join(near)), (3, " ".join(apart))])
+    assert sorted(r.doc_id for r in corpus_pipeline.near_duplicate_groups(spark, docs, sf0001).collect()) == [1, 3]
