@@ -34,12 +34,20 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, linked from a similarity of 0.8 on: the one with the smallest id.
+    """One row of each group of near duplicates, linked from a similarity of 0.8 on: one with the smallest id.
 
-    Documents without an id all stay.
+    Rows without an id come last, and a written row key decides among equal ids.  Texts
+    without words are only repeated by rows with the same id.
     """
-    rest = near_duplicates(docs, percent=80).where("NOT kept").select(F.col("id").alias("doc_id"))
-    return docs.join(rest, "doc_id", "left_anti").select(docs.columns)
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "rows")
+    found = near_duplicates(rows, key="__row", percent=80).withColumnRenamed("id", "__row")
+    wordless = (F.col("n_shingles") == 0) & F.col("doc_id").isNotNull()
+    groups = stored(found.join(rows.select("__row", "doc_id"), "__row").select(
+        "__row", "doc_id", wordless.alias("wordless"), F.when(wordless, F.col("doc_id")).otherwise(F.col("component_id")).alias("group")), "groups")
+    first = (groups.groupBy("wordless", "group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("first"), F.count("*").alias("n"))
+             .where("n > 1").select("wordless", "group", F.col("first.__row").alias("first")))
+    rest = groups.join(first, ["wordless", "group"]).where("__row != first").select("__row")
+    return rows.join(rest, "__row", "left_anti").select(docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
