@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from vitrine.llm.piece_encoding import Pieces, encode_texts, encoded_documents, normalized, product, read_model
+from vitrine.llm.piece_encoding import Pieces, decode_texts, encode_texts, encoded_documents, normalized, product, read_model
 
 
 def score(pieces, ids):
@@ -36,9 +36,18 @@ def test_matrices_combine_in_any_order():
     assert np.allclose(product(product(a, b), c), product(a, product(b, c)))
 
 
+def test_ids_of_short_long_and_repeated_rows_become_texts_again(make_docs):
+    rows = [(1, "naïve 漢字 🙂 x" * 9), (1, "naïve 漢字 🙂 x" * 9), (2, "  two  spaces "), (3, ""), (None, "no id " * 20), (None, "another " * 20)]
+    model = read_model()
+    found = decode_texts(encode_texts(make_docs(rows), model, chunk=23), model).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in found) == sorted((k or 0, t) for k, t in rows)
+
+
 def test_documents_decode_to_their_texts(spark, sf0001):
-    pieces, parts = Pieces(read_model()), defaultdict(list)
+    pieces, parts, texts = Pieces(read_model()), defaultdict(list), defaultdict(str)
     for r in encoded_documents(spark, sf0001).orderBy("doc_id", "part").collect():
         parts[r.doc_id] += r.ids
+        texts[r.doc_id] += r.text
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").collect()
     assert all(pieces.decode(parts[r.doc_id]) == (r.text or "") for r in docs)
+    assert all(texts[r.doc_id] == (r.text or "") for r in docs)

@@ -20,6 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from vitrine.llm.common import read_table, stored
 
@@ -49,7 +50,8 @@ class Pieces:
         self.texts = [sp.id_to_piece(i) for i in range(sp.vocab_size())]
         self.found = {self.texts[i]: (-float(np.log(rank + 10)), i) for rank, i in enumerate(ranked)}
         self.bytes = {int(self.texts[i][3:-1], 16): i for i in range(sp.vocab_size()) if sp.is_byte(i)}
-        self.values = {i: b for b, i in self.bytes.items()}
+        values = {i: b for b, i in self.bytes.items()}
+        self.spelled = [bytes([values[i]]) if i in values else text.encode() for i, text in enumerate(self.texts)]
         self.longest = max(map(len, self.found))
         #: Whether no piece has a space after another character: then all paths meet before each word.
         self.by_word = all(SPACE not in text.lstrip(SPACE) for text in self.found)
@@ -113,10 +115,10 @@ class Pieces:
             known[word] = array("i", self.trace(word, 0, 0)).tobytes()
         return np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ids: pieces joined, with spaces for their marks, without the leading one."""
-        data = b"".join(bytes([self.values[i]]) if i in self.values else self.texts[i].encode() for i in ids)
-        return data.decode("utf-8", "surrogatepass").replace(SPACE, " ")[1:]
+    def decode(self, ids: list[int], part: int = 0) -> str:
+        """The text of ids: pieces joined, with spaces for their marks, without the one that leads the first part."""
+        text = b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "surrogatepass").replace(SPACE, " ")
+        return text if part else text[1:]
 
 
 def normalized(text: str) -> str:
@@ -130,11 +132,12 @@ def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def encode_texts(docs: DataFrame, model: bytes, key: str = "doc_id", text: str = "text", chunk: int = 65_536) -> DataFrame:
-    """Token ids of every document in parts: (key, part, ids), in order of ``part``.
+    """Token ids of every document in parts: (key, row, parts, part, ids), in order of ``part``.
 
     Texts of up to ``chunk`` characters are one part; longer ones have a part for each
     chunk, searched in parallel.  A missing or empty text has one part without ids.
-    The mark U+2581 itself decodes as a space.  Repeated rows are encoded one by one.
+    The mark U+2581 itself decodes as a space.  Repeated rows are encoded one by one;
+    ``row`` tells them apart, and ``parts`` is the number of a row's parts.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.select(F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"), F.coalesce(text, F.lit("")).alias("text"))
@@ -143,7 +146,7 @@ def encode_texts(docs: DataFrame, model: bytes, key: str = "doc_id", text: str =
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = Pieces(shared.value)
         for part in batches:
-            yield pd.DataFrame({"key": part["key"], "part": 0, "ids": [pieces.encode(normalized(x)) for x in part["text"]]})
+            yield pd.DataFrame({"key": part["key"], "row": part["row"], "parts": 1, "part": 0, "ids": [pieces.encode(normalized(x)) for x in part["text"]]})
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Chunks with the characters after them that a piece may reach."""
@@ -174,24 +177,44 @@ def encode_texts(docs: DataFrame, model: bytes, key: str = "doc_id", text: str =
             leave = int(np.argmax(m[at] + after[k + 1]))
             out.append((at, leave))
             at = leave
-        return group[["row", "part"]].assign(enter=[x for x, _ in out], leave=[y for _, y in out])
+        return group[["row", "part"]].assign(parts=len(group), enter=[x for x, _ in out], leave=[y for _, y in out])
 
     def traced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = Pieces(shared.value)
         for part in batches:
             ids = [pieces.trace(x, a, b, n) for x, a, b, n in zip(part["text"], part["enter"], part["leave"], part["size"], strict=True)]
-            yield pd.DataFrame({"key": part["key"], "part": part["part"], "ids": ids})
+            yield part[["key", "row", "parts", "part"]].assign(ids=ids)
 
     kind = dict(docs.dtypes)[key]
     chunks = stored(rows.where(~short).mapInPandas(cut, f"key {kind}, row long, part int, size int, text string").repartition("row", "part")
                     .mapInPandas(measured, f"key {kind}, row long, part int, size int, text string, matrix array<double>"), "chunks")
-    paths = chunks.select("row", "part", "matrix").groupBy("row").applyInPandas(entries, "row long, part int, enter int, leave int")
-    result = f"key {kind}, part int, ids array<int>"
+    paths = chunks.select("row", "part", "matrix").groupBy("row").applyInPandas(entries, "row long, part int, parts int, enter int, leave int")
+    result = f"key {kind}, row long, parts int, part int, ids array<int>"
     encoded = rows.where(short).mapInPandas(whole, result).unionByName(
         chunks.drop("matrix").join(paths, ["row", "part"]).mapInPandas(traced, result))
     return encoded.withColumnRenamed("key", key)
 
 
+def decode_parts(encoded: DataFrame, model: bytes) -> DataFrame:
+    """Add the text of each part's ids as column ``text``; no part ends within a character."""
+    shared = encoded.sparkSession.sparkContext.broadcast(model)
+
+    def decoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pieces = Pieces(shared.value)
+        for rows in batches:
+            yield rows.assign(text=[pieces.decode(ids.tolist(), part) for ids, part in zip(rows["ids"], rows["part"], strict=True)])
+
+    return encoded.mapInPandas(decoded, StructType([*encoded.schema, StructField("text", StringType())]))
+
+
+def decode_texts(encoded: DataFrame, model: bytes, key: str = "doc_id") -> DataFrame:
+    """Texts of encoded documents: (key, text), one for each encoded row.  Only texts of several parts are shuffled."""
+    texts = decode_parts(encoded, model).drop("ids")
+    ordered = F.array_sort(F.collect_list(F.struct("part", "text")))
+    joined = texts.where("parts > 1").groupBy("row").agg(F.first(key).alias(key), F.concat_ws("", ordered["text"]).alias("text"))
+    return texts.where("parts = 1").select(key, "text").union(joined.select(key, "text"))
+
+
 def read_model(path: str | None = None, name: str = "piece_bpe_32k.model") -> bytes:
     """Bytes of a SentencePiece model: ``path``, or the file ``name`` in the folder TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
@@ -199,5 +222,6 @@ def read_model(path: str | None = None, name: str = "piece_bpe_32k.model") -> by
 
 
 def encoded_documents(spark: SparkSession, source_dir: str, model: str | None = None) -> DataFrame:
-    """Token ids of every document, in parts of at most 65536 characters."""
-    return encode_texts(read_table(spark, source_dir, "documents"), read_model(model))
+    """Token ids of every document, in parts of at most 65536 characters, and the text that each part's ids decode to."""
+    data = read_model(model)
+    return decode_parts(encode_texts(read_table(spark, source_dir, "documents"), data), data).select("doc_id", "part", "ids", "text")
