@@ -19,6 +19,8 @@ PAGES = [
      f"{PROSE} One."),
     (f"<ul><li><a href=1>News</a><li><a href=2>Sport</a></ul><div><p>{PROSE}</p><p>{PROSE}</p></div><p><a href=3>More</a></p>",
      f"{PROSE} {PROSE}"),
+    (f"<body class='page has-sidebar'><div class=\"content no-ads\"><p>{PROSE}</p></div><div class='ads no-print'><p>{PROSE}</p></div></body>", PROSE),
+    (f"<html class=modal><body class='sidebar left'><main id=search><article class='promo with-comments'><p>{PROSE}</p></article></main></body>", PROSE),
 ]
 
 

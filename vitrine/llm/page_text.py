@@ -36,6 +36,10 @@ ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer "
     "discussion footer form gdpr login masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
     "promotion related replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Elements that hold the article or the page whatever they are called.
+WHOLE_TAGS = frozenset("html body main article".split())
+#: Names such as has-sidebar and no-ads tell what is around or missing, not what the element is.
+ABOUT_OTHERS = re.compile(r"(?:has|no|with)[-_]")
 NAMES = re.compile(r"(?:\b(?:class|id|role)\s*=\s*)(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 #: Labelled blocks: words, share in links, words before, share in links before, words after, share in links after,
@@ -97,9 +101,10 @@ def _container(tag: str, attributes: str, outer: int) -> int:
     """Kind of the container that a tag opens inside another; nothing inside an aside is an article."""
     if outer == ASIDE or tag in ASIDE_TAGS or (tag == "header" and outer != ARTICLE):
         return ASIDE
-    for found in NAMES.finditer(attributes) if attributes else ():
-        if not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", (found[1] or found[2] or found[3] or "").lower())):
-            return ASIDE
+    for found in NAMES.finditer(attributes) if attributes and tag not in WHOLE_TAGS else ():
+        for name in (found[1] or found[2] or found[3] or "").lower().split():
+            if not ABOUT_OTHERS.match(name) and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", name)):
+                return ASIDE
     return ARTICLE if tag in ARTICLE_TAGS else outer
 
 
