@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vitrine.llm.common import read_table, stored
 from vitrine.llm.near_duplicates import near_duplicates
 from vitrine.llm.packing import pack, read_tokenizer, tokenize
-from vitrine.llm.quality_classifier import quality_score, train
+from vitrine.llm.quality_classifier import GOOD, quality_score, train
 from vitrine.llm.quality_rules import judge_documents
 from vitrine.llm.substring_dedup import remove_repeats
 
@@ -25,12 +25,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Without documents that are likelier of low than of high quality.
+    """Without documents that the classifier marks as bad.
 
     Learns from the labelled raw documents, since earlier stages leave few bad examples.
     """
     score = quality_score(train(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"), F.lit(True)))
-    return docs.where(score(F.col("text")) >= 0.5)
+    return docs.where(score(F.col("text")) >= GOOD)
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

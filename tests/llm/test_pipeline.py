@@ -43,3 +43,10 @@ def test_one_row_of_each_group_stays_with_repeated_and_missing_ids(spark, make_d
     left = corpus_pipeline.near_duplicate_groups(spark, make_docs(rows), sf0001).collect()
     expected = [(5, one), (None, two), (8, three), (8, "another text"), (9, ""), (None, None)]
     assert sorted((r.doc_id or 0, r.text or "") for r in left) == sorted((k or 0, t or "") for k, t in expected)
+
+
+def test_classifier_stage_removes_what_the_operator_marks_as_bad(monkeypatch, spark, make_docs, sf0001):
+    monkeypatch.setattr(corpus_pipeline, "train", lambda *_: None)
+    monkeypatch.setattr(corpus_pipeline, "quality_score", lambda _: lambda text: text.cast("double"))
+    docs = make_docs([(1, "0.4"), (2, "0.6"), (3, "0.7"), (4, "0.9")])
+    assert sorted(r.doc_id for r in corpus_pipeline.quality_classifier(spark, docs, sf0001).collect()) == [3, 4]

@@ -22,6 +22,8 @@ from vitrine.llm.common import encode, fold, read_table
 
 FEATURE_BITS = 18
 ORDERS = (1, 2, 3, 4)
+#: Documents with a lower probability of high quality are marked as bad.
+GOOD = 0.7
 
 
 class Features:
@@ -161,7 +163,7 @@ def quality_score(model: Model) -> callable:
     return score
 
 
-def document_quality_scores(spark: SparkSession, source_dir: str, threshold: float = 0.7) -> DataFrame:
+def document_quality_scores(spark: SparkSession, source_dir: str, threshold: float = GOOD) -> DataFrame:
     """Quality probability of every document, learned from three quarters of the labels."""
     docs = read_table(spark, source_dir, "documents")
     held_out = fold("doc_id", 4) == 2
