@@ -1,6 +1,6 @@
 """Removal of long passages that occur earlier in the corpus.
 
-The search for repeats follows recompression.  Every word falls, by its hash, into a
+Repeats are searched by the least hash in each window of words.  Every word falls, by its hash, into a
 left or a right class, and each left word followed by a right one is renamed as a
 pair.  Names are hashes of what they stand for, so they agree in all documents without
 a dictionary, and since a pair depends on its own two words only, equal passages get
