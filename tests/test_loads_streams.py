@@ -54,6 +54,8 @@ def test_csv_round_trip_is_exact(spark, request, which):
     assert back.count() == orig.count()
     assert back.exceptAll(orig).count() == 0 and orig.exceptAll(back).count() == 0
     assert back.where(F.col("review_comment_message") == "").count() == 0
+    again = loads.csv_round_trip(spark, source_dir)  # leaves the first result readable
+    assert back.exceptAll(again).count() == 0 == again.exceptAll(back).count()
 
 
 def test_stream_matches_batch_with_late_and_repeated_rows(spark, sf001):
@@ -82,7 +84,9 @@ def test_stream_matches_batch_with_late_and_repeated_rows(spark, sf001):
     job.run_available()
     assert {r.purchase_date: (r.rows, r.orders) for r in job.result().collect()} == got
     pq.write_table(table.take(pa.array(chunks[0][:50])), os.path.join(folder, "shop_orders_99.parquet"))
+    earlier = job.result()
     job.run_available()
+    assert {r.purchase_date: (r.rows, r.orders) for r in earlier.collect()} == got
     after = {r.purchase_date: (r.rows, r.orders) for r in job.result().collect()}
     assert sum(v[0] for v in after.values()) == sum(v[0] for v in got.values()) + 50
     assert sum(v[1] for v in after.values()) == sum(v[1] for v in got.values())

@@ -3,12 +3,14 @@
 Each profile of a table is one wide aggregation (every column's counters in a
 single pass) that is then unpivoted into one row per column.  Example values
 take a second pass that takes the first pass's bounds as literals.  Exact
-quantiles come from counts per distinct value, spread over many tasks.  Identical
+quantiles and distinct values come from counts per value, spread over many tasks.  Identical
 rows are found by their fingerprints, so wide rows aren't shuffled.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -98,43 +100,37 @@ def is_id_name(name: str) -> bool:
     return "id" in name.lower()
 
 
+def counted_values(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Per column: ``rows`` of the table, ``non_null`` and ``distinct_values``.
+
+    Each column's values are counted by themselves, so a column is read once, no row is
+    copied, and a value that fills a large share of all rows is counted before the
+    shuffle.  Columns of an empty table have zeros.
+    """
+    none = df.sparkSession.createDataFrame([(c, False, 0) for c in columns], "column_name STRING, known BOOLEAN, n BIGINT")
+    counts = [df.groupBy(F.col(f"`{c}`").alias("v")).agg(F.count(F.lit(1)).alias("n"))
+              .select(F.lit(c).alias("column_name"), F.col("v").isNotNull().alias("known"), "n") for c in columns]
+    return reduce(DataFrame.union, counts, none).groupBy("column_name").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("known"), F.col("n")).otherwise(0)).alias("non_null"),
+        F.count_if("known").alias("distinct_values"))
+
+
 def column_role_profile(name: str, df: DataFrame) -> DataFrame:
     """Date-like and identifier-like columns by name; uniqueness of identifier columns."""
-    cols = df.columns
-    ids = [c for c in cols if is_id_name(c)]
-    aggs = [F.lit(0).alias("_dummy")]
-    for c in ids:
-        aggs += [F.count_distinct(F.col(f"`{c}`")).alias(f"d_{c}"),
-                 F.count(F.col(f"`{c}`")).alias(f"nn_{c}")]
-    wide = df.agg(*aggs)
-    rows = []
-    for c in cols:
-        if c in ids:
-            distinct = F.col(f"d_{c}")
-            pct = F.when(F.col(f"nn_{c}") > 0, 100.0 * distinct / F.col(f"nn_{c}")).otherwise(F.lit(0.0))
-        else:
-            distinct, pct = F.lit(None).cast("bigint"), F.lit(None).cast("double")
-        rows.append(F.struct(F.lit(c).alias("column_name"),
-                             F.lit(int(is_date_name(c))).alias("is_date"),
-                             F.lit(int(c in ids)).alias("is_id"),
-                             distinct.cast("bigint").alias("distinct_values"),
-                             pct.alias("unique_pct")))
-    return wide.select(F.lit(name).alias("table_name"), F.explode(F.array(*rows)).alias("r")) \
-        .select("table_name", "r.*")
+    roles = df.sparkSession.createDataFrame(
+        [(name, c, int(is_date_name(c)), int(is_id_name(c))) for c in df.columns],
+        "table_name STRING, column_name STRING, is_date INT, is_id INT")
+    pct = F.when(F.col("non_null") > 0, 100.0 * F.col("distinct_values") / F.col("non_null")).when(F.col("non_null") == 0, 0.0)
+    return (roles.join(counted_values(df, [c for c in df.columns if is_id_name(c)]), "column_name", "left")
+            .select("table_name", "column_name", "is_date", "is_id", "distinct_values", pct.alias("unique_pct")))
 
 
 def value_profile(name: str, df: DataFrame) -> DataFrame:
     """Per column: type, rows of the table, non-NULL values and distinct values."""
-    cols = df.columns
-    wide = df.agg(F.count(F.lit(1)).alias("_rows"),
-                  *[F.count(F.col(f"`{c}`")).alias(f"n{i}") for i, c in enumerate(cols)],
-                  *[F.count_distinct(F.col(f"`{c}`")).alias(f"d{i}") for i, c in enumerate(cols)])
-    rows = [F.struct(F.lit(f.name).alias("column_name"), F.lit(type_name(f.dataType)).alias("data_type"),
-                     F.col("_rows").alias("row_count"), F.col(f"n{i}").alias("non_null"),
-                     F.col(f"d{i}").alias("distinct_values"))
-            for i, f in enumerate(df.schema.fields)]
-    return wide.select(F.lit(name).alias("table_name"), F.explode(F.array(*rows)).alias("r")) \
-        .select("table_name", "r.*")
+    types = df.sparkSession.createDataFrame(
+        [(name, f.name, type_name(f.dataType)) for f in df.schema.fields], "table_name STRING, column_name STRING, data_type STRING")
+    return types.join(counted_values(df, df.columns), "column_name").select(
+        "table_name", "column_name", "data_type", F.col("rows").alias("row_count"), "non_null", "distinct_values")
 
 
 def exact_quantiles(values: DataFrame, probabilities: tuple[float, ...], parts: int = 100) -> DataFrame:

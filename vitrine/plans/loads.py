@@ -138,14 +138,15 @@ def fact_orders_append(spark: SparkSession, source_dir: str) -> DataFrame:
 def csv_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exports review ids and messages to a headered CSV data set and reads it back.
 
-    The export replaces any earlier one at the same location.  Messages with
-    commas, quotes, line breaks, padding, accents and emoji survive unchanged;
-    NULL messages come back as NULL.
+    Every export gets a new folder and, once complete, takes the place of the earlier
+    one, whose files stay for results that still read them.  Messages with commas,
+    quotes, line breaks, padding, accents and emoji survive unchanged; NULL messages
+    come back as NULL.
     """
     reviews = review_frame(read_raw_ordered(spark, source_dir, "order_reviews"))
-    path = f"{shared_dir(spark)}/vitrine/exports/{source_key(source_dir)}/review_messages_csv"
-    export = reviews.select("review_id", "review_comment_message")
-    export.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    path, commit = TableStore.for_source(spark, source_dir, area="exports").begin("review_messages_csv")
+    reviews.select("review_id", "review_comment_message").write.options(**CSV_WRITE_OPTIONS).csv(path)
+    commit()
     return (spark.read.schema("review_id STRING, review_comment_message STRING")
             .options(**CSV_READ_OPTIONS).csv(path))
 

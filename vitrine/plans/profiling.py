@@ -20,7 +20,7 @@ from vitrine.operators import reports
 from vitrine.operators.validation import domain_audit
 from vitrine.operators.cleaning import ORDER_STATUSES
 from vitrine.plans import dimensions, geography
-from vitrine.sources.csv_extracts import read_csv
+from vitrine.sources.csv_extracts import import_extracts
 from vitrine.sources.raw import RAW_TABLES, read_raw
 
 PRODUCT_MEASURES = ("product_name_lenght", "product_description_lenght", "product_photos_qty",
@@ -91,8 +91,12 @@ def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def csv_extract_profile(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """Per column of every raw CSV extract: type, rows, non-NULL and distinct values as read."""
-    return reports.stack([prof.value_profile(n, read_csv(spark, csv_dir, n)) for n in RAW_TABLES])
+    """Per column of every raw CSV extract: type, rows, non-NULL and distinct values as read.
+
+    The files are parsed once; every column is then counted from the Parquet copy.
+    """
+    folder = import_extracts(spark, csv_dir)
+    return reports.stack([prof.value_profile(n, df) for n, df in raw_tables(spark, folder).items()])
 
 
 def column_role_profile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ counts, so deduplication state keeps every (date, order id) seen.  The state
 lives in the state store, partitioned by key across executors; for very large
 streams configure the RocksDB state store provider.  Both queries run in
 ``complete`` mode, whose output is one row per date (bounded by the date
-span) and is rewritten to its sink table on every micro-batch, so a batch
-replayed after a restart rewrites the same rows instead of double counting.
+span).  Every micro-batch writes all of it to a new version of its table, so a
+batch replayed after a restart doesn't count twice, and results read earlier
+stay readable.
 Checkpoints live in the shared folder, so a restarted job resumes from the
 last committed batch.
 """
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.timestamps import parse_timestamp
 from vitrine.session import shared_dir
 from vitrine.sources.raw import RAW_SCHEMAS
-from vitrine.sources.store import source_key
+from vitrine.sources.store import VersionedWarehouse, source_key
 
 
 def purchase_rows(stream: DataFrame) -> DataFrame:
@@ -35,9 +36,11 @@ def purchase_rows(stream: DataFrame) -> DataFrame:
     return stream.select(d.alias("purchase_date"), "order_id").where(F.col("purchase_date").isNotNull())
 
 
-def _overwrite_sink(path: str):
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def _new_version(table: VersionedWarehouse):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        version = table.new_version()
+        batch.write.parquet(table.table_path(version, "counts"))
+        table.commit(version, f"batch {batch_id}", ["counts"])
     return write
 
 
@@ -51,6 +54,9 @@ class DailyOrdersStream:
         self.root = root.rstrip("/")
         self.max_files = max_files_per_trigger
 
+    def table(self, name: str) -> VersionedWarehouse:
+        return VersionedWarehouse(self.spark, f"{self.root}/{name}")
+
     def _source(self) -> DataFrame:
         reader = self.spark.readStream.schema(RAW_SCHEMAS["shop_orders"])
         if self.max_files:
@@ -73,7 +79,7 @@ class DailyOrdersStream:
         started = []
         for name, df in counters.items():
             started.append(df.writeStream.outputMode("complete")
-                           .foreachBatch(_overwrite_sink(f"{self.root}/{name}"))
+                           .foreachBatch(_new_version(self.table(name)))
                            .option("checkpointLocation", f"{self.root}/_checkpoints/{name}")
                            .trigger(availableNow=True)
                            .queryName(f"daily_orders_{name}_{source_key(self.root)}")
@@ -95,8 +101,8 @@ class DailyOrdersStream:
         return self.spark.createDataFrame([r for r in now if r.path not in known], schema)
 
     def result(self) -> DataFrame:
-        rows = self.spark.read.schema("purchase_date DATE, rows BIGINT").parquet(f"{self.root}/rows")
-        orders = self.spark.read.schema("purchase_date DATE, orders BIGINT").parquet(f"{self.root}/orders")
+        """Counts of the newest complete batch; without any extract so far, there are none to read."""
+        rows, orders = (self.table(name).read("counts") for name in ("rows", "orders"))
         return (rows.join(orders, "purchase_date", "full")
                 .select("purchase_date", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
                         F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders")))
