@@ -48,7 +48,7 @@ def test_odd_texts_match_brute_force(spark):
     df = spark.createDataFrame([(*r, "x") for r in rows], "lang string, text string, phrase string").repartition(3)
     expected = by_brute_force(rows, least=10, best=50)
     assert {r[0] for r in expected} == {"en", "de", "und"} and len(expected) > 80
-    # Without proposals, all passes after the first are due to border failures.
+    # Without a sample, all longer phrases are found by the second pass.
     for share, likely in ((0.3, 2), (0.0, 1)):
         phrases = frequent_phrases(df, least=10, share=share, likely=likely)
         assert sorted(map(tuple, collocations(phrases, best=50).collect())) == expected

@@ -4,8 +4,8 @@ A sample of the documents proposes phrases.  One pass over all documents then co
 exactly, all words and every longer phrase whose two shorter parts (without its last and
 without its first word) were proposed: the proposed phrases and their negative border.
 If a phrase turns out frequent that wasn't proposed, phrases that contain it may have
-been left out, so it is proposed as well, and another pass counts what that adds, until
-nothing new is frequent.
+been left out.  It is then proposed as well, and another pass counts what that adds.
+That pass also builds on every phrase that it counts, so nothing can be missing after it.
 
 Proposals are kept as bits of a filter of fixed size, which every task gets.  Two phrases
 that share a bit only make the border wider; the counts stay exact.
@@ -75,7 +75,8 @@ def count_phrases(rows: Iterable[tuple[str, bytes]], longest: int, proposed: Pro
     """Occurrences of words and phrases in (language, text) rows, and of all words under 0 ``words``.
 
     Counts phrases of up to ``longest`` words whose shorter parts are all ``proposed``, or
-    every phrase without proposals; leaves out what an earlier pass ``counted``.
+    every phrase without proposals.  Where an earlier pass ``counted`` those of fewer
+    proposals, only what these left out is counted, and every such phrase is built on.
     """
     number, known = count(), {}
     parts = []
@@ -125,6 +126,8 @@ def count_phrases(rows: Iterable[tuple[str, bytes]], longest: int, proposed: Pro
         phrases = [b" ".join(p) for p in zip(*(words[stream[begin[new] + k]] for k in range(length)), strict=True)]
         yield batch(length, langs[stream[begin[new]]], mix(sums[new]), phrases, n[new])
         shown, old = (is_open(mix(sums), p) for p in (proposed, counted))
+        if counted is not None:
+            shown[new], old[new] = True, False
         gram = ids
 
 
@@ -156,19 +159,16 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, share:
     Rows with 0 ``words`` hold the number of all word occurrences.  A NULL ``lang`` is
     'und', a NULL ``text`` is empty.  Phrases found ``likely`` times in a sample of about
     ``share`` of the documents are proposed; these and the size of the filter
-    influence the number of passes, not the result.
+    influence the work, not the result.
     """
     texts = docs.select(F.coalesce(F.col("lang"), F.lit("und")).alias("lang"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
     proposed = Proposals(np.zeros(filter_bytes, np.uint8)).with_phrases(
         phrase_counts(texts.sample(share, seed=12), longest - 1, least=likely).where("words > 0"))
-    counted, found = None, None
-    while True:
-        new = stored(phrase_counts(texts, longest, proposed, counted, least), "phrases")
-        found = new if found is None else found.union(new)
-        failures = new.where((F.col("words") > 0) & (F.col("words") < longest)).where(~proposed.column("code"))
-        if failures.isEmpty():
-            return found.select("lang", "words", F.col("phrase").cast("string").alias("phrase"), "n")
-        proposed, counted = proposed.with_phrases(failures), proposed
+    found = stored(phrase_counts(texts, longest, proposed, least=least), "phrases")
+    failures = found.where((F.col("words") > 0) & (F.col("words") < longest)).where(~proposed.column("code"))
+    if not failures.isEmpty():
+        found = found.union(stored(phrase_counts(texts, longest, proposed.with_phrases(failures), proposed, least), "more-phrases"))
+    return found.select("lang", "words", F.col("phrase").cast("string").alias("phrase"), "n")
 
 
 def collocations(phrases: DataFrame, best: int = 2000, covered: int = 80) -> DataFrame:
@@ -193,9 +193,11 @@ def collocations(phrases: DataFrame, best: int = 2000, covered: int = 80) -> Dat
     cover = inner.groupBy("lang", "phrase").agg(F.max("a").alias("cover"))
     kept = lowest.join(cover, ["lang", "phrase"], "left").where(
         F.col("cover").isNull() | (100 * F.col("cover").cast("decimal(20,0)") < covered * F.col("a").cast("decimal(20,0)")))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    some = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(64))).orderBy(*order)
     total = phrases.where("words = 0").select("lang", "n")
-    return (kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
+    first = kept.withColumn("rank", F.row_number().over(some)).where(F.col("rank") <= best)  # so that no task ranks a whole language
+    return (first.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= best)
             .join(total, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
 
 
