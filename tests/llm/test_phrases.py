@@ -4,9 +4,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from vitrine.llm.phrases import collocations, document_collocations, frequent_phrases
+from vitrine.llm.phrases import Proposals, collocations, count_phrases, document_collocations, frequent_phrases
 
 
 def by_brute_force(rows, least=30, longest=4, best=2000):
@@ -60,3 +61,14 @@ def test_documents_match_brute_force(spark, request, which):
     source = request.getfixturevalue(which)
     rows = spark.read.parquet(f"{source}/documents.parquet").select("lang", "text").collect()
     assert sorted(map(tuple, document_collocations(spark, source).collect())) == by_brute_force(rows)
+
+
+def test_only_proposed_phrases_and_their_border_are_counted(spark):
+    none = Proposals(np.zeros(1 << 15, np.uint8))
+    some = none.with_phrases(spark.createDataFrame([("en", b"a"), ("en", b"b"), ("en", b"a b")], "lang string, phrase binary"))
+    rows = [("en", b"a b a c b a b"), ("de", b"a b")]
+    found = lambda *by: {(r["lang"], r["phrase"]): r["n"] for b in count_phrases(rows, 3, *by) for r in b.to_pylist() if r["words"] > 1}
+    assert found(none) == {}
+    assert found(some) == {("en", b"a b"): 2, ("en", b"b a"): 2}
+    more = some.with_phrases(spark.createDataFrame([("en", b"b a")], "lang string, phrase binary"))
+    assert found(more, some) == {("en", b"a b a"): 1, ("en", b"b a b"): 1}

@@ -31,38 +31,48 @@ from vitrine.llm.shingles import PLACES, mix
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 TO_POINTS = bytes.maketrans(PIECE_ENDS, b"." * len(PIECE_ENDS))
 
-COUNTS = pa.schema([("lang", pa.string()), ("words", pa.int32()), ("code", pa.int64()), ("phrase", pa.binary()), ("n", pa.int64())])
-COUNT_COLUMNS = "lang string, words int, code long, phrase binary, n long"
+COUNTS = pa.schema([("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.binary()), ("n", pa.int64())])
+COUNT_COLUMNS = "lang string, words int, phrase binary, n long"
+
+
+def phrase_codes(langs: pd.Series, phrases: pd.Series) -> np.ndarray:
+    """Hash of each phrase (UTF-8, words joined by blanks) in its language."""
+    seeds = {lang: xxh3_64_intdigest(lang.encode()) for lang in set(langs)}
+    split = [phrase.split(b" ") for phrase in phrases]
+    hashes = np.zeros((len(split), max(map(len, split), default=0)), np.uint64)
+    for row, lang, words in zip(hashes, langs, split, strict=True):
+        row[:len(words)] = [xxh3_64_intdigest(word, seeds[lang]) for word in words]
+    return mix((hashes * PLACES[:hashes.shape[1]]).sum(1, dtype=np.uint64))
 
 
 class Proposals:
-    """A set of phrase codes as bits; it may hold a few more than were put in."""
+    """A set of phrases as bits; it may hold a few more than were put in."""
 
     def __init__(self, bits: np.ndarray) -> None:
         self.bits = bits
 
     def holds(self, codes: np.ndarray) -> np.ndarray:
-        place = codes.astype(np.uint64) % np.uint64(8 * len(self.bits))
+        place = codes % np.uint64(8 * len(self.bits))
         return (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
-    def column(self, code: str) -> Column:
+    def column(self) -> Column:
         """Whether a row's phrase is among these."""
         @F.pandas_udf("boolean")
-        def held(codes: pd.Series) -> pd.Series:
-            return pd.Series(self.holds(codes.to_numpy()))
+        def held(langs: pd.Series, phrases: pd.Series) -> pd.Series:
+            return pd.Series(self.holds(phrase_codes(langs, phrases)))
 
-        return held(code)
+        return held("lang", "phrase")
 
     def with_phrases(self, phrases: DataFrame) -> Proposals:
-        """These and the phrases with the given codes, whose bits are set on the executors."""
+        """These and the given phrases (lang, phrase), whose bits are found on the executors."""
         size = 8 * len(self.bits)
 
         def set_bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                yield pd.DataFrame({"place": (batch["code"].to_numpy().astype(np.uint64) % np.uint64(size)).astype(np.int64)})
+                yield pd.DataFrame({"place": (phrase_codes(batch["lang"], batch["phrase"]) % np.uint64(size)).astype(np.int64)})
 
         block = F.shiftright("place", 15)
-        maps = (phrases.select("code").mapInPandas(set_bits, "place long").groupBy(block.alias("block"))
+        maps = (phrases.select("lang", "phrase").mapInPandas(set_bits, "place long").groupBy(block.alias("block"))
                 .agg(F.bitmap_construct_agg(F.col("place").bitwiseAND(32767)).alias("bits")).collect())  # no larger than the filter
         bits = self.bits.copy()
         for row in maps:
@@ -97,17 +107,17 @@ def count_phrases(rows: Iterable[tuple[str, bytes]], longest: int, proposed: Pro
     times = np.bincount(stream, minlength=size)
     real = np.flatnonzero(words != b".")
 
-    def batch(length: int, langs: np.ndarray, codes: np.ndarray, phrases: np.ndarray | list, n: np.ndarray) -> pa.RecordBatch:
+    def batch(length: int, langs: np.ndarray, phrases: np.ndarray | list, n: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch([pa.array(langs, pa.string()), pa.array(np.full(len(n), length, np.int32)),
-                                pa.array(codes.astype(np.int64)), pa.array(phrases, pa.binary()), pa.array(n.astype(np.int64))], COUNTS)
+                                pa.array(phrases, pa.binary()), pa.array(n.astype(np.int64))], COUNTS)
 
     def is_open(codes: np.ndarray, by: Proposals | None) -> np.ndarray:
         return np.ones(len(codes), bool) if by is None else by.holds(codes)
 
     if counted is None:
         own = {lang: int(times[[i for w, i in ids.items() if w != b"."]].sum()) for lang, ids in known.items()}
-        yield batch(0, np.array(list(own), object), np.zeros(len(own)), [b""] * len(own), np.array(list(own.values())))
-        yield batch(1, langs[real], mix(codes[real] * PLACES[0]), words[real], times[real])
+        yield batch(0, np.array(list(own), object), [b""] * len(own), np.array(list(own.values())))
+        yield batch(1, langs[real], words[real], times[real])
     sums = codes * PLACES[0]
     shown, old = (is_open(mix(sums), p) for p in (proposed, counted))
     shown[words == b"."] = False
@@ -124,7 +134,7 @@ def count_phrases(rows: Iterable[tuple[str, bytes]], longest: int, proposed: Pro
         sums = sum(codes[stream[begin + k]] * PLACES[k] for k in range(length))
         new = np.arange(len(first)) if counted is None else np.flatnonzero(~(old[left[first]] & old[right[first]]))
         phrases = [b" ".join(p) for p in zip(*(words[stream[begin[new] + k]] for k in range(length)), strict=True)]
-        yield batch(length, langs[stream[begin[new]]], mix(sums[new]), phrases, n[new])
+        yield batch(length, langs[stream[begin[new]]], phrases, n[new])
         shown, old = (is_open(mix(sums), p) for p in (proposed, counted))
         if counted is not None:
             shown[new], old[new] = True, False
@@ -148,7 +158,7 @@ def phrase_counts(texts: DataFrame, longest: int, proposed: Proposals | None = N
                     rows, size = [], 0
         yield from count_phrases(rows, longest, proposed, counted)
 
-    return (texts.mapInArrow(count_texts, COUNT_COLUMNS).groupBy("lang", "words", "code", "phrase").agg(F.sum("n").alias("n"))
+    return (texts.mapInArrow(count_texts, COUNT_COLUMNS).groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
             .where((F.col("n") >= least) | (F.col("words") == 0)))
 
 
@@ -165,7 +175,7 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, share:
     proposed = Proposals(np.zeros(filter_bytes, np.uint8)).with_phrases(
         phrase_counts(texts.sample(share, seed=12), longest - 1, least=likely).where("words > 0"))
     found = stored(phrase_counts(texts, longest, proposed, least=least), "phrases")
-    failures = found.where((F.col("words") > 0) & (F.col("words") < longest)).where(~proposed.column("code"))
+    failures = found.where((F.col("words") > 0) & (F.col("words") < longest)).where(~proposed.column())
     if not failures.isEmpty():
         found = found.union(stored(phrase_counts(texts, longest, proposed.with_phrases(failures), proposed, least), "more-phrases"))
     return found.select("lang", "words", F.col("phrase").cast("string").alias("phrase"), "n")
