@@ -36,6 +36,19 @@ def purchase_rows(stream: DataFrame) -> DataFrame:
     return stream.select(d.alias("purchase_date"), "order_id").where(F.col("purchase_date").isNotNull())
 
 
+def new_extracts(spark: SparkSession, source_glob: str, listed: str) -> DataFrame:
+    """The extracts not ``listed`` before; fails if a listed one has another size or time."""
+    schema = "path STRING, modificationTime TIMESTAMP, length BIGINT"
+    now = spark.read.format("binaryFile").load(source_glob).select("path", "modificationTime", "length").collect()
+    try:
+        known = {r.path: r for r in spark.read.schema(schema).parquet(listed).collect()}
+    except AnalysisException:  # the first run
+        known = {}
+    if changed := [r.path for r in now if r.path in known and r != known[r.path]]:
+        raise ValueError(f"extracts must not change once read; land these under new names: {changed}")
+    return spark.createDataFrame([r for r in now if r.path not in known], schema)
+
+
 def _new_version(table: VersionedWarehouse):
     def write(batch: DataFrame, batch_id: int) -> None:
         version = table.new_version()
@@ -69,7 +82,7 @@ class DailyOrdersStream:
         Spark remembers extracts by name, so each needs a new one: a known file that has
         changed would be passed over, and is an error instead.
         """
-        listed = self._check_files()
+        listed = new_extracts(self.spark, self.source_glob, f"{self.root}/files")
         rows = purchase_rows(self._source())
         counters = {
             "rows": rows.groupBy("purchase_date").agg(F.count(F.lit(1)).alias("rows")),
@@ -88,18 +101,6 @@ class DailyOrdersStream:
             q.awaitTermination()
         listed.write.mode("append").parquet(f"{self.root}/files")
 
-    def _check_files(self) -> DataFrame:
-        """The extracts not listed before; fails if a listed one has another size or time."""
-        schema = "path STRING, modificationTime TIMESTAMP, length BIGINT"
-        now = self.spark.read.format("binaryFile").load(self.source_glob).select("path", "modificationTime", "length").collect()
-        try:
-            known = {r.path: r for r in self.spark.read.schema(schema).parquet(f"{self.root}/files").collect()}
-        except AnalysisException:  # the first run
-            known = {}
-        if changed := [r.path for r in now if r.path in known and r != known[r.path]]:
-            raise ValueError(f"extracts must not change once read; land these under new names: {changed}")
-        return self.spark.createDataFrame([r for r in now if r.path not in known], schema)
-
     def result(self) -> DataFrame:
         """Counts of the newest complete batch; without any extract so far, there are none to read."""
         rows, orders = (self.table(name).read("counts") for name in ("rows", "orders"))
