@@ -6,7 +6,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from vitrine.llm.piece_encoding import Pieces, decode_texts, encode_texts, encoded_documents, normalized, product, read_model
+from vitrine.llm.piece_encoding import (
+    Pieces, decode, decode_texts, encode_texts, encoded_documents, normalized, product, read_model, spellings,
+)
 
 
 def score(pieces, ids):
@@ -19,13 +21,13 @@ def test_chunks_give_the_best_path_of_the_whole_text(make_docs):
     texts = ["", None, "a", "  two  spaces ", "naïve 漢字 🙂 x" * 9] + [
         "".join(rng.choice(["the", "ing", " ", "é", "\n", "con", "tion", "zz"]) for _ in range(60)) for _ in range(12)]
     model = read_model()
-    pieces = Pieces(model)
+    pieces, spelled = Pieces(model), spellings(model)
     parts = defaultdict(list)
     for r in encode_texts(make_docs(list(enumerate(texts))), model, chunk=23).orderBy("doc_id", "part").collect():
         parts[r.doc_id] += r.ids
     for i, text in enumerate(texts):
         whole = pieces.trace(normalized(text or ""), 0, 0)
-        assert pieces.decode(parts[i]) == (text or "")
+        assert decode(parts[i], spelled) == (text or "")
         assert score(pieces, parts[i]) == pytest.approx(score(pieces, whole))
         assert list(pieces.encode(normalized(text or ""))) == whole
 
@@ -43,11 +45,21 @@ def test_ids_of_short_long_and_repeated_rows_become_texts_again(make_docs):
     assert sorted((r.doc_id or 0, r.text) for r in found) == sorted((k or 0, t) for k, t in rows)
 
 
+def test_matrices_hold_the_best_scores_from_every_entry():
+    pieces, rng = Pieces(read_model()), random.Random(1)
+    for size in (5, 40, 90):
+        text = normalized("".join(rng.choice(["the", " ", "ing", "  ", "é", "tion"]) for _ in range(60)))[:size + pieces.longest - 1]
+        found = pieces.matrix(text, size)
+        for entry in range(pieces.longest):
+            scores = pieces.search(text, size, entry)[0][max(size, entry):][:pieces.longest]
+            assert found[entry, max(0, entry - size):][:len(scores)] == pytest.approx(scores)
+
+
 def test_documents_decode_to_their_texts(spark, sf0001):
-    pieces, parts, texts = Pieces(read_model()), defaultdict(list), defaultdict(str)
+    spelled, parts, texts = spellings(read_model()), defaultdict(list), defaultdict(str)
     for r in encoded_documents(spark, sf0001).orderBy("doc_id", "part").collect():
         parts[r.doc_id] += r.ids
         texts[r.doc_id] += r.text
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").collect()
-    assert all(pieces.decode(parts[r.doc_id]) == (r.text or "") for r in docs)
+    assert all(decode(parts[r.doc_id], spelled) == (r.text or "") for r in docs)
     assert all(texts[r.doc_id] == (r.text or "") for r in docs)

@@ -24,6 +24,11 @@ def split_words(text: str | None) -> list[bytes]:
     return encode(text).split()
 
 
+def exact_id(key: str) -> Column:
+    """A whole-number key as text, for pandas: beside a missing one it would turn into a float and change beyond 2**53."""
+    return F.col(key).cast("long").cast("string")
+
+
 def fold(id_column: str, folds: int) -> Column:
     """Stable fold number of a row, from the CRC-32 of its id's decimal text."""
     return F.pmod(F.crc32(F.col(id_column).cast("string").cast("binary")), F.lit(folds))

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.common import fold, read_table, split_words, stored
+from vitrine.llm.common import exact_id, fold, read_table, split_words, stored
 
 #: A document's end is a word of its own, which no other word can be.
 END = b"\n"
@@ -57,7 +57,7 @@ def _coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             words = split_words(text.translate(_LOWER) if text else text)
             words.append(END)
             found = np.fromiter((places.setdefault(w, len(places)) for w in words), np.int32, len(words))
-            rows.append((None if pd.isna(key) else int(key), bool(held), len(words)))
+            rows.append((key, bool(held), len(words)))
             codes.append(found)
             size += len(text or "") + 1
             if size >= BLOCK_BYTES:
@@ -225,8 +225,8 @@ def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text
     word frequencies) and score (partial matching), both log10 probabilities.  A missing
     text has an end only.  Repeated rows count and are scored one by one.
     """
-    rows = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(held_out, F.lit(False)).alias("held"), F.col(text).alias("text"))
-    blocks = stored(rows.mapInPandas(_coded, "block long, ids array<long>, held array<boolean>, sizes array<int>, codes binary, "
+    rows = docs.select(exact_id(key).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held"), F.col(text).alias("text"))
+    blocks = stored(rows.mapInPandas(_coded, "block long, ids array<string>, held array<boolean>, sizes array<int>, codes binary, "
                                              "words array<binary>, counts array<long>"), "coded")
     each = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w")).select(
         "block", "at", F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
@@ -252,7 +252,7 @@ def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text
         for at, piece in text_grams(text):
             wanted = places[at:at + len(piece)]
             cost[at:at + len(piece)][wanted] = values[np.searchsorted(keys, piece[wanted])]
-        return pd.DataFrame({"id": pd.array([None if pd.isna(x) else int(x) for x in row["ids"]], "Int64"),
+        return pd.DataFrame({"id": list(row["ids"]),
                              "held_out": list(row["held"]), "n_tokens": sizes, "n_known": known,
                              "train_tokens": n_all, "base_score": base,
                              "score": np.add.reduceat(cost, np.concatenate([[ORDER], ends[:-1]]))})
@@ -262,8 +262,9 @@ def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text
                       F.col("n").cast("double").alias("value"))
               .union(block_grams.select("block", "gram").join(costs, "gram").select("block", F.lit(False), "gram", "cost")))
     return (blocks.select("block", "ids", "held", "sizes", "codes", "words").groupBy("block").cogroup(placed.groupBy("of_block"))
-            .applyInPandas(summed, "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
-                                   "base_score double, score double").withColumnRenamed("id", key))
+            .applyInPandas(summed, "id string, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+                                   "base_score double, score double")
+            .withColumn("id", F.col("id").cast("long")).withColumnRenamed("id", key))
 
 
 def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:

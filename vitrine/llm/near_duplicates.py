@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from vitrine.llm.common import read_table, stored
+from vitrine.llm.common import exact_id, read_table, stored
 from vitrine.llm.components import components
 from vitrine.llm.shingles import fast_similarity_sketch, shingle_set, similar
 
@@ -42,7 +42,7 @@ def _describe(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFra
                 out.append((key, len(items), _signed(xxh3_64_intdigest(items.tobytes())), keys))
             else:
                 out.append((key, 0, None, None))
-        yield pd.DataFrame(out, columns=["id", "n", "fingerprint", "bands"]).astype({"id": "Int64", "fingerprint": "Int64"})
+        yield pd.DataFrame(out, columns=["id", "n", "fingerprint", "bands"]).astype({"fingerprint": "Int64"})
 
 
 def _sets(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
@@ -98,8 +98,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     of their different texts, one is compared with other documents.
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    described = stored(rows.mapInPandas(lambda b: _describe(b, shingle_words),
-                                        "id long, n int, fingerprint long, bands array<long>"), "sketches")
+    described = stored(rows.withColumn("id", exact_id("id")).mapInPandas(
+        lambda b: _describe(b, shingle_words), "id string, n int, fingerprint long, bands array<long>")
+        .withColumn("id", F.col("id").cast("long")), "sketches")
     classes = stored(described.where("n > 0").groupBy("fingerprint", "n").agg(F.min("id").alias("first")), "classes")
     chosen = classes.where("first IS NOT NULL").groupBy(F.col("first").alias("id")).agg(F.min("fingerprint").alias("fingerprint"))
     members = (described.join(chosen, ["id", "fingerprint"]).dropDuplicates(["id"])

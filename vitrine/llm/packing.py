@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.common import encode, read_table, stored
+from vitrine.llm.common import encode, exact_id, read_table, stored
 
 #: Words whose ids a task remembers; it starts anew beyond.
 REMEMBERED = 500_000
@@ -74,7 +74,8 @@ def tokenize(docs: DataFrame, spec: str, key: str = "doc_id", text: str = "text"
 
     ``spec`` is the JSON text of a tokenizer.  Returns the key, piece (from 0), start,
     length and ids_crc32 (of the ids as little-endian 32-bit integers), and with
-    ``keep_ids`` the ids.  A missing text is empty: one piece of one token.
+    ``keep_ids`` the ids.  A missing text is empty: one piece of one token.  Repeated
+    rows are tokenized one by one.
     """
     end = np.array([end_id], "<u4").tobytes()
 
@@ -88,11 +89,11 @@ def tokenize(docs: DataFrame, spec: str, key: str = "doc_id", text: str = "text"
                     part = ids[at:at + 4 * length]
                     out.append((name, piece, at // 4, len(part) // 4, zlib.crc32(part),
                                 *([np.frombuffer(part, "<u4").astype(np.int32)] if keep_ids else [])))
-            yield pd.DataFrame(out, columns=["key", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]).astype({"key": "Int64"})
+            yield pd.DataFrame(out, columns=["key", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids])
 
-    pieces = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInPandas(
-        cut, "key long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids)
-    return pieces.withColumnRenamed("key", key)
+    pieces = docs.select(exact_id(key).alias("key"), F.col(text).alias("text")).mapInPandas(
+        cut, "key string, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids)
+    return pieces.withColumn("key", F.col("key").cast("long")).withColumnRenamed("key", key)
 
 
 def _fill_exactly(gap: int, free: Counter) -> tuple[int, ...] | None:

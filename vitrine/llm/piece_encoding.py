@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -32,6 +33,22 @@ NEVER = float("-inf")
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Words whose ids a task remembers; it starts anew beyond.
 REMEMBERED = 300_000
+#: Documents that are handed on at a time.
+FEW = 500
+
+
+def spellings(model: bytes) -> list[bytes]:
+    """UTF-8 bytes that each id of a SentencePiece model stands for."""
+    from sentencepiece import SentencePieceProcessor
+
+    sp = SentencePieceProcessor(model_proto=model)
+    return [bytes([int(sp.id_to_piece(i)[3:-1], 16)]) if sp.is_byte(i) else sp.id_to_piece(i).encode() for i in range(sp.vocab_size())]
+
+
+def decode(ids: list[int], spelled: list[bytes], part: int = 0) -> str:
+    """The text of ids: pieces joined, with spaces for their marks, without the one that leads the first part."""
+    text = b"".join(map(spelled.__getitem__, ids)).decode("utf-8", "surrogatepass").replace(SPACE, " ")
+    return text if part else text[1:]
 
 
 class Pieces:
@@ -47,11 +64,9 @@ class Pieces:
         sp = SentencePieceProcessor(model_proto=model)
         plain = [i for i in range(sp.vocab_size()) if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i) or sp.is_unused(i))]
         ranked = sorted(plain, key=lambda i: (-sp.get_score(i), i))
-        self.texts = [sp.id_to_piece(i) for i in range(sp.vocab_size())]
-        self.found = {self.texts[i]: (-float(np.log(rank + 10)), i) for rank, i in enumerate(ranked)}
-        self.bytes = {int(self.texts[i][3:-1], 16): i for i in range(sp.vocab_size()) if sp.is_byte(i)}
-        values = {i: b for b, i in self.bytes.items()}
-        self.spelled = [bytes([values[i]]) if i in values else text.encode() for i, text in enumerate(self.texts)]
+        texts = [sp.id_to_piece(i) for i in range(sp.vocab_size())]
+        self.found = {texts[i]: (-float(np.log(rank + 10)), i) for rank, i in enumerate(ranked)}
+        self.bytes = {int(texts[i][3:-1], 16): i for i in range(sp.vocab_size()) if sp.is_byte(i)}
         self.longest = max(map(len, self.found))
         #: Whether no piece has a space after another character: then all paths meet before each word.
         self.by_word = all(SPACE not in text.lstrip(SPACE) for text in self.found)
@@ -84,8 +99,19 @@ class Pieces:
         return scores, back
 
     def matrix(self, text: str, size: int) -> np.ndarray:
-        """Best score from each number of characters covered on entry to each number covered beyond ``size``."""
+        """Best score from each number of characters covered on entry to each number covered beyond ``size``.
+
+        Where no piece reaches into the next word, all paths meet before a word, so what
+        follows the first one that every entry reaches is searched once.
+        """
         out = np.full((self.longest, self.longest), -np.inf)
+        meet = re.compile(f"(?<!{SPACE}){SPACE}").search(text, self.longest, size) if self.by_word else None
+        if meet:
+            at = meet.start()
+            rest = self.search(text[at:], size - at, 0)[0][size - at:][:self.longest]
+            for entry in range(self.longest):
+                out[entry, :len(rest)] = self.search(text[:at], at, entry)[0][at] + np.array(rest)
+            return out
         for entry in range(min(self.longest, len(text) + 1)):
             scores = self.search(text, size, entry)[0][max(size, entry):][:self.longest]
             at = max(0, entry - size)
@@ -115,11 +141,6 @@ class Pieces:
             known[word] = array("i", self.trace(word, 0, 0)).tobytes()
         return np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
 
-    def decode(self, ids: list[int], part: int = 0) -> str:
-        """The text of ids: pieces joined, with spaces for their marks, without the one that leads the first part."""
-        text = b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "surrogatepass").replace(SPACE, " ")
-        return text if part else text[1:]
-
 
 def normalized(text: str) -> str:
     """Spaces as marks, with one before the text.  Other characters stay, so decoding gives the text back."""
@@ -139,21 +160,24 @@ def encode_texts(docs: DataFrame, model: bytes, key: str = "doc_id", text: str =
     The mark U+2581 itself decodes as a space.  Repeated rows are encoded one by one;
     ``row`` tells them apart, and ``parts`` is the number of a row's parts.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    rows = docs.select(F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"), F.coalesce(text, F.lit("")).alias("text"))
+    spark = docs.sparkSession
+    shared, reach = spark.sparkContext.broadcast(model), Pieces(model).longest
+    rows = docs.select(F.col(key).cast("string").alias("key"), F.monotonically_increasing_id().alias("row"), F.coalesce(text, F.lit("")).alias("text"))
     short = F.length("text") <= chunk
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = Pieces(shared.value)
-        for part in batches:
-            yield pd.DataFrame({"key": part["key"], "row": part["row"], "parts": 1, "part": 0, "ids": [pieces.encode(normalized(x)) for x in part["text"]]})
+        for batch in batches:
+            for at in range(0, len(batch), FEW):
+                part = batch[at:at + FEW]
+                yield pd.DataFrame({"key": part["key"], "row": part["row"], "parts": 1, "part": 0, "ids": [pieces.encode(normalized(x)) for x in part["text"]]})
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Chunks with the characters after them that a piece may reach."""
         for part in batches:
             for name, row, value in zip(part["key"], part["row"], part["text"], strict=True):
                 value = normalized(value)
-                yield pd.DataFrame([(name, row, k, min(chunk, len(value) - at), value[at:at + chunk + 64])
+                yield pd.DataFrame([(name, row, k, min(chunk, len(value) - at), value[at:at + chunk + reach])
                                     for k, at in enumerate(range(0, len(value), chunk))], columns=["key", "row", "part", "size", "text"])
 
     def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -185,26 +209,29 @@ def encode_texts(docs: DataFrame, model: bytes, key: str = "doc_id", text: str =
             ids = [pieces.trace(x, a, b, n) for x, a, b, n in zip(part["text"], part["enter"], part["leave"], part["size"], strict=True)]
             yield part[["key", "row", "parts", "part"]].assign(ids=ids)
 
-    kind = dict(docs.dtypes)[key]
-    chunks = stored(rows.where(~short).mapInPandas(cut, f"key {kind}, row long, part int, size int, text string").repartition("row", "part")
-                    .mapInPandas(measured, f"key {kind}, row long, part int, size int, text string, matrix array<double>"), "chunks")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # a given number stays, so few large chunks get a task each
+    chunks = stored(rows.where(~short).mapInPandas(cut, "key string, row long, part int, size int, text string").repartition(tasks, "row", "part")
+                    .mapInPandas(measured, "key string, row long, part int, size int, text string, matrix array<double>"), "chunks")
     paths = chunks.select("row", "part", "matrix").groupBy("row").applyInPandas(entries, "row long, part int, parts int, enter int, leave int")
-    result = f"key {kind}, row long, parts int, part int, ids array<int>"
+    result = "key string, row long, parts int, part int, ids array<int>"
     encoded = rows.where(short).mapInPandas(whole, result).unionByName(
         chunks.drop("matrix").join(paths, ["row", "part"]).mapInPandas(traced, result))
-    return encoded.withColumnRenamed("key", key)
+    return encoded.withColumn("key", F.col("key").cast(docs.schema[key].dataType)).withColumnRenamed("key", key)
 
 
 def decode_parts(encoded: DataFrame, model: bytes) -> DataFrame:
     """Add the text of each part's ids as column ``text``; no part ends within a character."""
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
-    def decoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = Pieces(shared.value)
-        for rows in batches:
-            yield rows.assign(text=[pieces.decode(ids.tolist(), part) for ids, part in zip(rows["ids"], rows["part"], strict=True)])
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelled = spellings(shared.value)
+        for batch in batches:
+            for at in range(0, len(batch), FEW):
+                rows = batch.slice(at, FEW)
+                texts = [decode(ids.values.to_pylist(), spelled, part) for ids, part in zip(rows["ids"], rows["part"].to_pylist(), strict=True)]
+                yield rows.append_column("text", pa.array(texts, pa.string()))
 
-    return encoded.mapInPandas(decoded, StructType([*encoded.schema, StructField("text", StringType())]))
+    return encoded.mapInArrow(decoded, StructType([*encoded.schema, StructField("text", StringType())]))
 
 
 def decode_texts(encoded: DataFrame, model: bytes, key: str = "doc_id") -> DataFrame:

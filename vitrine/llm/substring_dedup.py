@@ -21,11 +21,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.common import encode, read_table, split_words, stored
+from vitrine.llm.common import encode, exact_id, read_table, split_words, stored
 from vitrine.llm.shingles import EMPTY, PLACES, mix, windows, word_hashes
 
 #: Symbols, of one or two words each, in a name.
 SYMBOLS = 6
+#: Repeated names of 8 bytes that every task may hold.
+BROADCAST_NAMES = 2_000_000
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -66,7 +68,7 @@ def _survey(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataFra
                 names, again = window_names(hashes, window), _later(windows(hashes, window))
                 names = np.concatenate([np.unique(names), np.unique(names[again])])  # twice if the text repeats itself
             out.append((key, check, len(words), hashlib.sha256(b" ".join(words)).digest(), names.view(np.int64)))
-        yield pd.DataFrame(out, columns=["id", "check", "n_words", "digest", "names"]).astype({"id": "Int64"})
+        yield pd.DataFrame(out, columns=["id", "check", "n_words", "digest", "names"])
 
 
 def _later(hashes: np.ndarray) -> np.ndarray:
@@ -129,14 +131,17 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).withColumn(
         "check", F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(-1)))
-    survey = stored(rows.mapInPandas(lambda b: _survey(b, window),
-                                     "id long, check long, n_words long, digest binary, names array<long>"), "survey")
+    survey = stored(rows.withColumn("id", exact_id("id")).mapInPandas(
+        lambda b: _survey(b, window), "id string, check long, n_words long, digest binary, names array<long>")
+        .withColumn("id", F.col("id").cast("long")), "survey")
     compared = survey.where((F.col("n_words") >= window) & F.col("id").isNotNull())
     # Whole copies lose every word, so only the first of them is searched.
     firsts = compared.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     copies = stored(compared.join(firsts, "digest").where("id > first").select("id", "check").distinct(), "copies")
     names = compared.join(copies, ["id", "check"], "left_anti").select("id", "check", F.explode("names").alias("name"))
-    repeated = names.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
+    repeated = stored(names.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name"), "repeated-names")
+    if repeated.count() <= BROADCAST_NAMES:  # else both sides are shuffled
+        repeated = F.broadcast(repeated)
     shared = names.join(repeated, "name").groupBy("id", "check").agg(F.collect_set("name").alias("names"))
     found = stored(rows.join(shared, ["id", "check"]).mapInPandas(
         lambda b: _candidates(b, window),
