@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from vitrine.llm.quality_rules import document_quality, judge_documents, text_statistics
 
 
@@ -36,13 +38,27 @@ def test_outliers_are_rejected_and_ordinary_documents_kept(make_docs):
     assert {r.doc_id for r in judged if r.base_failed} == {None, 2001, 2002}
 
 
-def test_few_documents_are_judged_by_the_base_rules_alone(make_docs):
+def test_tables_of_few_documents_are_judged(make_docs):
     rows = [(1, " ".join(map(str, range(60)))), (2, "a b c " * 30)]
-    assert {r.doc_id: (r.kept, r.distance) for r in judge_documents(make_docs(rows)).select("doc_id", "quality.*").collect()} == {
-        1: (True, None), 2: (False, None)}
+    found = {r.doc_id: r for r in judge_documents(make_docs(rows)).select("doc_id", "quality.*").collect()}
+    assert found[1].kept and found[1].distance < 1e-9 and not found[2].kept
+    assert [r.distance for r in judge_documents(make_docs(rows[1:])).select("quality.*").collect()] == [None]
     assert judge_documents(make_docs([])).count() == 0
 
 
+def test_small_groups_have_estimates_of_their_own(make_docs):
+    rng = random.Random(7)
+    # Words made up for the test: one source writes with far longer words than the others.
+    words = {s: ["".join(rng.choices("abcdefgh", k=rng.randrange(*size))) for _ in range(2000)] for s, size in (("web", (3, 7)), ("law", (14, 22)))}
+    rows = [(i, " ".join(rng.choices(words[s], k=200)), "en", s) for i in range(460) for s in ["law" if i % 23 == 0 else "web"]]
+    docs = make_docs(rows).withColumn("quality", F.lit(1)).withColumn("base_failed", F.lit(2))
+    judged = judge_documents(docs, name="verdict").select("source", "quality", "verdict.kept", "verdict.distance").collect()
+    alone = {r.doc_id: r.quality.distance for r in judge_documents(make_docs(rows), keys=()).select("doc_id", "quality").collect()}
+    law = [r.distance for r in judged if r.source == "law"]
+    assert len(law) == 20 and max(law) < 0.8 * min(alone[i] for i in range(0, 460, 23))
+    assert all(r.kept for r in judged if r.source == "web") and all(r.quality == 1 for r in judged)
+
+
 def test_every_document_gets_a_verdict(spark, sf0001):
     result = document_quality(spark, sf0001)
     assert result.count() == spark.read.parquet(f"{sf0001}/documents.parquet").count()

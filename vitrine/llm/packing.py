@@ -39,12 +39,18 @@ class WordTokenizer:
     Most words of a corpus recur, so each distinct word is tokenized once and remembered.
     """
 
-    def __init__(self, spec: str) -> None:
+    def __init__(self, spec: str, common: dict[bytes, bytes] | None = None) -> None:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(spec)
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[bytes, bytes] = dict(common or {})
+
+    @staticmethod
+    def words(text: str | None) -> list[bytes]:
+        data = encode(text)
+        # A-Z are lowered anyway; special tokens, which start so, are found in the text as it is.
+        return WORD_END.sub(rb" \1", data if b"<|" in data else data.lower()).split()
 
     def _encode(self, words: list[str]) -> list[bytes]:
         """Ids of each word, found in one text with a rare character between the words."""
@@ -54,20 +60,41 @@ class WordTokenizer:
         found = ids([f" {BETWEEN} ".join(words)])[0].split(ids([BETWEEN])[0])
         return found if len(found) == len(words) else ids(words)  # a word may hold that character
 
+    def learn(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Remembers the ids of new words; returns all that are known."""
+        if words:
+            self.known.update(zip(words, self._encode([w.decode("utf-8", "replace") for w in words]), strict=True))
+        return self.known
+
     def ids(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids as little-endian unsigned 32-bit integers."""
         for text in texts:
-            data = encode(text)
-            # A-Z are lowered anyway; special tokens, which start so, are found in the text as it is.
-            words = WORD_END.sub(rb" \1", data if b"<|" in data else data.lower()).split()
+            words = self.words(text)
             if missing := list({w for w in words if w not in self.known}):
                 if len(self.known) > REMEMBERED:
                     self.known.clear()
                     missing = list(set(words))
-                self.known.update(zip(missing, self._encode([w.decode("utf-8", "replace") for w in missing]), strict=True))
+                self.learn(missing)
             yield b"".join(map(self.known.__getitem__, words))
 
 
+def common_words(docs: DataFrame, text: str, sample: int = 2000, most: int = 100_000) -> list[bytes]:
+    """The words found oftenest in ``sample`` documents, at most ``most``.
+
+    Every task starts with their ids, so it needn't tokenize them again; they have no
+    influence on the result.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: Counter = Counter()
+        for rows in batches:
+            for value in rows["text"]:
+                found.update(WordTokenizer.words(value))
+        yield pd.DataFrame({"word": list(found), "n": list(found.values())})
+
+    counts = docs.select(F.col(text).alias("text")).limit(sample).mapInPandas(count, "word binary, n long")
+    return [bytes(r.word) for r in counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most).collect()]
+
+
 def tokenize(docs: DataFrame, spec: str, key: str = "doc_id", text: str = "text", length: int = 4096,
              end_id: int = 1, keep_ids: bool = False) -> DataFrame:
     """Pieces of at most ``length`` tokens of every document, each ended by ``end_id``.
@@ -78,9 +105,10 @@ def tokenize(docs: DataFrame, spec: str, key: str = "doc_id", text: str = "text"
     rows are tokenized one by one.
     """
     end = np.array([end_id], "<u4").tobytes()
+    common = docs.sparkSession.sparkContext.broadcast(WordTokenizer(spec).learn(common_words(docs, text)))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(spec)
+        tokenizer = WordTokenizer(spec, common.value)
         for rows in batches:
             out = []
             for name, ids in zip(rows["key"], tokenizer.ids(rows["text"].tolist()), strict=True):

@@ -3,8 +3,10 @@
 Each document is described by a few shares (symbols, repeated words, repeated
 lines, digits) and its mean word length.  For every language and source the
 minimum-covariance-determinant estimate gives the centre and spread of the most
-compact three quarters of its documents; a document whose Mahalanobis distance
-from that centre is too large is rejected.
+compact three quarters of its documents.  Few documents say little about their group, so
+the fewer there are, the closer the estimate is drawn to that of their language, and
+this to that of all documents.  A document whose Mahalanobis distance from the centre
+is too large is rejected.
 
 The estimate is found by concentration steps over the table of statistics: the
 rows nearest to the present centre give the next centre and covariance.  Every
@@ -30,7 +32,8 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 #: Smallest spread of each transformed statistic: differences below it say nothing about quality.
 RESOLUTION = {"word_length": 0.12, "symbols": 0.25, "repeats": 0.5, "dup_lines": 0.5, "digits": 0.7}
 DIMENSIONS = len(RESOLUTION)
-ALL_ROWS = "*"
+#: So many documents weigh as much as what is known of the wider group.
+PRIOR = 50
 #: Parts into which the rows of every group are dealt for joins, since one group can hold most rows.
 SALTS = 128
 
@@ -89,6 +92,36 @@ def _invert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["__grp", "n", "center", "precision"])
 
 
+def _level(keys: tuple[str, ...]) -> Column:
+    """Name of a row's group by the given keys; NULL keys are told apart from fewer keys."""
+    return F.concat(F.lit(f"{len(keys)} "), F.to_json(F.array(*[F.struct(F.col(k).cast("string").alias("k")) for k in keys])) if keys else F.lit(""))
+
+
+def shrunk_estimates(levels: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Centre and inverse covariance of each group: (__grp, center, precision).
+
+    ``levels`` has the array ``levels`` of the names of each group and its wider ones, the
+    widest first.  A group of n rows has n parts of its own estimate and PRIOR parts of
+    the next wider group's; that of all rows stands as it is.
+    """
+    def blend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for groups in batches:
+            out = []
+            for name, found in zip(groups["__grp"], groups["found"], strict=True):
+                center, covariance = None, None
+                for e in sorted(found, key=lambda e: e["level"]):
+                    own = np.asarray(e["center"], float), np.linalg.inv(np.asarray(e["precision"], float).reshape(DIMENSIONS, DIMENSIONS))
+                    weight = 1.0 if center is None else e["n"] / (e["n"] + PRIOR)
+                    center, covariance = (x * weight + (0 if y is None else y) * (1 - weight) for x, y in zip(own, (center, covariance), strict=True))
+                out.append((name, center, np.linalg.inv(covariance).ravel()))
+            yield pd.DataFrame(out, columns=["__grp", "center", "precision"])
+
+    each = levels.select(F.element_at("levels", -1).alias("of"), F.posexplode("levels").alias("level", "__grp"))
+    return (each.join(estimates, "__grp").groupBy(F.col("of").alias("__grp"))
+            .agg(F.collect_list(F.struct("level", "n", "center", "precision")).alias("found"))  # one for each level
+            .mapInPandas(blend, "__grp string, center array<double>, precision array<double>"))
+
+
 def _with_group(rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
     """``rows`` with the columns of their group ``__grp``; a group's rows are dealt over many tasks."""
     salted = rows.withColumn("__salt", F.monotonically_increasing_id() % SALTS)
@@ -125,36 +158,36 @@ def robust_estimates(vectors: DataFrame, share: float = 0.75, steps: int = 4) ->
 
 def judge_documents(docs: DataFrame, text: str = "text", keys: tuple[str, ...] = ("lang", "source"),
                     min_words: int = 50, max_repeat_percent: int = 50, max_distance: float = 7.0,
-                    min_group: int = 100, keep: tuple[str, ...] | None = None) -> DataFrame:
+                    keep: tuple[str, ...] | None = None, name: str = "quality") -> DataFrame:
     """Statistics of every document and whether it is kept.
 
-    Returns the columns ``keep`` (default: all) and the struct ``quality``: the counts
+    Returns the columns ``keep`` (default: all) and the struct ``name``: the counts
     of STATISTICS, ``base_failed`` (fewer than ``min_words`` words, or more than
     ``max_repeat_percent`` of them in repeated three-word windows), ``distance`` and
-    ``kept``.  Groups of fewer than ``min_group`` documents are measured against all
-    documents; if all are fewer, ``distance`` is NULL and only the base rules decide.
-    A missing text counts as empty; NULL keys form a group of their own.  Repeated rows
-    are judged alike.
+    ``kept``.  Each group of ``keys`` has its own estimate, drawn to that of the wider
+    groups.  If no document passes the base rules, ``distance`` is NULL.  A missing text
+    counts as empty; NULL keys form a group of their own.  Repeated rows are judged
+    alike.  An existing column ``name`` is replaced.
     """
-    columns = docs.columns if keep is None else list(keep)
-    group = F.to_json(F.struct(*[F.col(k).cast("string") for k in keys]))
-    described = docs.select(*columns, group.alias("__grp"), statistics_of(F.col(text)).alias("__s"))
+    columns = [c for c in (docs.columns if keep is None else keep) if c != name]
+    levels = F.array(*[_level(keys[:i]) for i in range(len(keys) + 1)])
+    described = docs.select(*[F.col(f"`{c}`") for c in columns], levels.alias("__levels"), statistics_of(F.col(text)).alias("__s"))
+    described = described.withColumn("__grp", F.element_at("__levels", -1))
     if keep is not None:  # few columns: keep the statistics instead of reading every text twice
         described = stored(described, "statistics")
     fails = ((F.col("__s.n_words") < min_words)
              | (F.col("__s.n_repeat_words") * 100 > F.col("__s.n_words") * max_repeat_percent))
-    vectors = described.where(~fails).select(F.explode(F.array("__grp", F.lit(ALL_ROWS))).alias("__grp"), _vector("__s").alias("v"))
+    vectors = described.where(~fails).select(F.explode("__levels").alias("__grp"), _vector("__s").alias("v"), F.col("__levels").alias("levels"))
     if keep is None:
         vectors = stored(vectors, "vectors")
-    estimates = robust_estimates(vectors).where(F.col("n") >= min_group)
-    own = estimates.select("__grp", F.struct("center", "precision").alias("__own"))
-    shared = estimates.where(F.col("__grp") == ALL_ROWS).select(F.struct("center", "precision")).scalar()
-    matched = _with_group(described, own, "left").withColumn("__best", F.coalesce("__own", shared))
+    estimates = shrunk_estimates(vectors.select("levels").distinct(), robust_estimates(vectors.drop("levels")))
+    best = stored(estimates.select("__grp", F.struct("center", "precision").alias("__best")), "estimates")
+    matched = _with_group(described, best, "left")
     best = F.col("__best")
     distance = F.sqrt(_distance(_vector("__s"), best["center"], best["precision"]))
     kept = ~fails & (F.coalesce(distance, F.lit(0.0)) <= max_distance)
-    return matched.select(*columns, F.struct("__s.*", fails.alias("base_failed"), distance.alias("distance"),
-                                             kept.alias("kept")).alias("quality"))
+    return matched.select(*[F.col(f"`{c}`") for c in columns], F.struct(
+        "__s.*", fails.alias("base_failed"), distance.alias("distance"), kept.alias("kept")).alias(name))
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
