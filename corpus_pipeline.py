@@ -21,7 +21,7 @@ from vitrine.llm.substring_dedup import remove_repeats
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without documents that break the base rules or are outliers of their language and source."""
-    return judge_documents(docs).where("quality.kept").select(docs.columns)
+    return judge_documents(docs, name="__quality").where("__quality.kept").drop("__quality")
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
