@@ -23,6 +23,22 @@ PAGES = [
     (f"<html class=modal><body class='sidebar left'><main id=search><article class='promo with-comments'><p>{PROSE}</p></article></main></body>", PROSE),
 ]
 
+PAGES += [
+    (f"<article><{tag}><p>{PROSE}</p></{tag.split()[0]}></article>", PROSE)
+    for tag in ("section id='market-share'", "section id=\"notice-periods\"", "div class='post search-engine-history'", "li class=with-ads")
+] + [
+    (f"<article><p>{PROSE}</p>{aside}<p>Last words.</p></article>", f"{PROSE} Last words.") for aside in (
+        f"<ol><li class='comment'><p>{PROSE}</p><li class=comment><p>{PROSE}</ol>", f"<div class='commentlist'><p>{PROSE}</p></div>",
+        f"<table><tr><td class='sidebar'><p>{PROSE}</p></td></tr></table>", "<p><span class='ad'>Buy <span>this</span> now</span></p>",
+        f"<span class='ad'><div>{PROSE}</div></span>")
+] + [
+    (f"<article><ul><li class=promo>Buy<li>First point<li>Second <ul><li>and more</ul></ul><p>{PROSE} <i class=ad>Buy</i>So.</article>",
+     f"First point Second and more {PROSE} So."),
+    (f"<div><p>{PROSE}</p><p>That is all we know today.</p></div>", f"{PROSE} That is all we know today."),
+    (f"<article><p>{PROSE}</p><p><a href=1>The full report</a></p><p>{PROSE}</p></article>", f"{PROSE} The full report {PROSE}"),
+    (f"<article><p><b class=ad>Unclosed</p><p>{PROSE}</p></article>", PROSE),
+]
+
 
 @pytest.mark.parametrize("page,text", PAGES)
 def test_main_text_of_pages(page, text):

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import lru_cache
 from html import unescape
 
 import numpy as np
@@ -27,15 +28,24 @@ TOKEN = re.compile(
 #: Elements that run on within a line; all others start a new block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
-#: Block elements whose end tags are often left out, so they hold no blocks.
-LEAVES = frozenset("p li dt dd h1 h2 h3 h4 h5 h6 td th tr br hr input meta link option base col source img".split())
+#: Block elements that hold no blocks.
+LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 br hr input meta link option base col source img wbr".split())
+#: Elements whose end tags are often left out: the next such element ends them, unless one of the others holds it.
+ENDED_BY = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+            "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr", "td", "th"}, {"table"})}
 ASIDE, NEUTRAL, ARTICLE = 0, 1, 2
 ASIDE_TAGS = frozenset("nav footer aside form menu dialog head".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
 ASIDE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer "
+    "ad ads advert advertisement adverts alert banner blogroll breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer "
     "discussion footer form gdpr login masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
     "promotion related replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Words that say where or in what form an element stands, beside those that say what it is.
+LAYOUT_NAMES = frozenset(
+    "area bar block body bottom box button buttons col column container content entry group header holder icons inner item items left "
+    "link links list main menu middle outer page panel parent post posts primary right row secondary section site slot text thread title "
+    "top unit widget wrap wrapper".split())
+NAME_WORDS = re.compile("|".join(sorted(ASIDE_NAMES | LAYOUT_NAMES, key=lambda w: (-len(w), w))))
 #: Elements that hold the article or the page whatever they are called.
 WHOLE_TAGS = frozenset("html body main article".split())
 #: Names such as has-sidebar and no-ads tell what is around or missing, not what the element is.
@@ -51,11 +61,18 @@ LABELLED_BLOCKS = np.array([
     (30, 0.3, 60, 0.0, 20, 0.0, 2, 1), (150, 0.05, 90, 0.0, 9, 0.1, 2, 1), (12, 0.0, 6, 0.0, 0, 0.0, 2, 1), (4, 0.0, 1, 1.0, 2, 0.0, 2, 1),
     (3, 0.0, 40, 0.0, 0, 0.0, 2, 1), (1, 0.0, 5, 0.0, 0, 0.0, 2, 1), (2, 0.0, 9, 0.0, 1, 0.0, 2, 1), (6, 0.0, 70, 0.1, 8, 0.9, 2, 1),
     (5, 0.0, 0, 0.0, 1, 0.0, 2, 1), (7, 0.2, 30, 0.0, 0, 0.0, 2, 1), (2, 0.0, 7, 0.0, 5, 0.8, 2, 1), (1, 0.0, 0, 0.0, 0, 0.0, 2, 1),
-    (5, 1.0, 40, 0.0, 6, 1.0, 2, 0), (7, 0.95, 7, 1.0, 5, 0.9, 2, 0), (3, 1.0, 55, 0.0, 70, 0.0, 2, 0), (12, 0.9, 9, 1.0, 0, 0.0, 2, 0),
+    (5, 1.0, 40, 0.0, 6, 1.0, 2, 0), (7, 0.95, 7, 1.0, 5, 0.9, 2, 0), (3, 1.0, 55, 0.0, 70, 0.0, 2, 1), (12, 0.9, 9, 1.0, 0, 0.0, 2, 0),
     (45, 0.0, 8, 0.0, 60, 0.0, 1, 1), (90, 0.1, 45, 0.0, 30, 0.0, 1, 1), (25, 0.0, 70, 0.0, 4, 0.9, 1, 1), (200, 0.0, 2, 1.0, 3, 0.5, 1, 1),
     (9, 0.0, 3, 1.0, 55, 0.0, 1, 1), (6, 0.0, 80, 0.0, 45, 0.0, 1, 1), (10, 0.0, 60, 0.0, 35, 0.0, 1, 1), (28, 0.2, 30, 0.0, 40, 0.0, 1, 1),
     (26, 0.0, 2, 1.0, 26, 0.0, 1, 1), (24, 0.0, 26, 0.0, 1, 1.0, 1, 1), (18, 0.0, 40, 0.0, 0, 0.0, 1, 1), (15, 0.1, 1, 1.0, 2, 1.0, 1, 1),
-    (4, 0.0, 2, 1.0, 3, 1.0, 1, 0), (8, 0.0, 5, 0.8, 6, 0.9, 1, 0), (3, 0.0, 0, 0.0, 4, 1.0, 1, 0), (5, 0.0, 9, 0.0, 0, 0.0, 1, 0),
+    (9, 1.0, 25, 0.0, 0, 0.0, 2, 1), (6, 1.0, 60, 0.1, 20, 0.0, 2, 1), (14, 1.0, 0, 0.0, 25, 0.0, 2, 1), (2, 1.0, 25, 0.0, 25, 0.0, 2, 1),
+    (11, 0.0, 60, 0.0, 0, 0.0, 1, 1), (4, 0.0, 40, 0.0, 0, 0.0, 1, 1), (1, 0.0, 25, 0.0, 0, 0.0, 1, 1), (7, 0.0, 25, 0.0, 2, 1.0, 1, 1),
+    (60, 0.0, 10, 0.0, 0, 0.0, 2, 1), (40, 0.0, 12, 0.0, 0, 0.0, 1, 1), (12, 0.0, 12, 0.0, 0, 0.0, 2, 1), (9, 0.0, 40, 0.0, 5, 1.0, 2, 1),
+    (10, 0.0, 0, 0.0, 4, 1.0, 2, 1), (3, 0.0, 30, 0.0, 6, 1.0, 2, 1), (4, 0.0, 60, 0.0, 3, 1.0, 2, 1), (1, 0.0, 25, 0.0, 2, 1.0, 2, 1),
+    (6, 0.0, 0, 0.0, 4, 1.0, 2, 1), (5, 0.0, 8, 0.0, 6, 1.0, 2, 1), (40, 0.6, 30, 0.0, 20, 0.1, 2, 1), (20, 0.8, 25, 0.0, 25, 0.0, 2, 1),
+    (25, 0.0, 0, 0.0, 3, 1.0, 2, 1), (60, 0.0, 3, 1.0, 0, 0.0, 2, 1), (30, 0.0, 5, 1.0, 6, 1.0, 2, 1), (25, 0.0, 0, 0.0, 3, 1.0, 1, 1),
+    (1, 1.0, 0, 0.0, 1, 1.0, 1, 0), (1, 1.0, 1, 1.0, 25, 0.0, 1, 0), (1, 1.0, 25, 0.0, 0, 0.0, 1, 0), (1, 1.0, 0, 0.0, 1, 1.0, 2, 0),
+    (4, 0.0, 2, 1.0, 3, 1.0, 1, 0), (8, 0.0, 5, 0.8, 6, 0.9, 1, 0), (3, 0.0, 0, 0.0, 4, 1.0, 1, 0), (5, 0.0, 9, 0.0, 0, 0.0, 1, 1),
     (20, 0.8, 10, 1.0, 12, 0.9, 1, 0), (35, 0.7, 50, 0.0, 8, 0.9, 1, 0), (2, 1.0, 60, 0.0, 40, 0.0, 1, 0), (6, 0.6, 4, 1.0, 7, 0.9, 1, 0),
 ])
 
@@ -97,14 +114,27 @@ def decide(node: Node, values: tuple[float, ...]) -> bool:
     return node.verdict
 
 
+@lru_cache(maxsize=10_000)
+def names_aside(name: str) -> bool:
+    """Whether a class, id or role such as ad-7 or commentlist is made of words for asides.
+
+    One other word tells of a subject: market-share and notice-periods name articles.
+    """
+    words = NAME_WORDS.findall(name)
+    return not ASIDE_NAMES.isdisjoint(words) and sum(map(len, words)) == sum(map(str.isalpha, name))
+
+
+def _is_aside(attributes: str) -> bool:
+    return any(names_aside(name) for found in NAMES.finditer(attributes)
+               for name in (found[1] or found[2] or found[3] or "").lower().split() if not ABOUT_OTHERS.match(name))
+
+
 def _container(tag: str, attributes: str, outer: int) -> int:
     """Kind of the container that a tag opens inside another; nothing inside an aside is an article."""
     if outer == ASIDE or tag in ASIDE_TAGS or (tag == "header" and outer != ARTICLE):
         return ASIDE
-    for found in NAMES.finditer(attributes) if attributes and tag not in WHOLE_TAGS else ():
-        for name in (found[1] or found[2] or found[3] or "").lower().split():
-            if not ABOUT_OTHERS.match(name) and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", name)):
-                return ASIDE
+    if attributes and tag not in WHOLE_TAGS and _is_aside(attributes):
+        return ASIDE
     return ARTICLE if tag in ARTICLE_TAGS else outer
 
 
@@ -114,9 +144,10 @@ def page_blocks(html: str | None) -> list[tuple[str, int, float, int]]:
     parts: list[str] = []
     open_tags: list[tuple[str, int]] = [("", NEUTRAL)]
     state = {"linked": 0, "link": False, "kind": NEUTRAL}
+    muted: list = []  # an inline aside: its tag, how often that is open, and the blocks around it
 
     def add(text: str) -> None:
-        if text:
+        if text and not muted:
             text = unescape(text)
             parts.append(text)
             if state["link"]:
@@ -136,6 +167,12 @@ def page_blocks(html: str | None) -> list[tuple[str, int, float, int]]:
         tag = (found["tag"] or "").lower()
         if not tag:
             continue
+        if muted and (tag == muted[0] or (found["close"] and tag not in INLINE and len(open_tags) <= muted[2])):
+            muted[1] += -1 if found["close"] else 1
+            if not muted[1] or tag != muted[0]:
+                muted.clear()
+        elif not muted and tag in INLINE and not found["close"] and found["attributes"] and _is_aside(found["attributes"]):
+            muted[:] = tag, 1, len(open_tags)
         if tag == "a":
             state["link"] = not found["close"]
         elif tag == "br":
@@ -148,6 +185,14 @@ def page_blocks(html: str | None) -> list[tuple[str, int, float, int]]:
                 del open_tags[len(names) - 1 - names[::-1].index(tag):]
             end_block(open_tags[-1][1])
         else:
+            ends, holders = ENDED_BY.get(tag, ((), ()))
+            for at_tag in range(len(open_tags) - 1, 0, -1) if ends else ():
+                if open_tags[at_tag][0] in holders:
+                    break
+                if open_tags[at_tag][0] in ends:
+                    del open_tags[at_tag:]
+                    if tag != "tr":
+                        break
             kind = _container(tag, found["attributes"], open_tags[-1][1])
             if tag not in LEAVES:
                 open_tags.append((tag, kind))
