@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections import Counter
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +37,28 @@ def fold(id_column: str, folds: int) -> Column:
     return F.pmod(F.crc32(F.col(id_column).cast("string").cast("binary")), F.lit(folds))
 
 
+def common_words(docs: DataFrame, text: str, split: Callable[[str | None], list[bytes]], sample: int = 2000, most: int = 100_000) -> list[bytes]:
+    """The words found oftenest in ``sample`` documents, at most ``most``.
+
+    Tasks that would all work out the same words can start with these; they must not
+    influence a result.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: Counter = Counter()
+        for rows in batches:
+            for value in rows["text"]:
+                found.update(split(value))
+        yield pd.DataFrame({"word": list(found), "n": list(found.values())})
+
+    counts = docs.select(F.col(text).alias("text")).limit(sample).mapInPandas(count, "word binary, n long")
+    return [bytes(r.word) for r in counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most).collect()]
+
+
+def few(df: DataFrame, most: int) -> DataFrame:
+    """A written table, marked to be broadcast if it has at most ``most`` rows; else joins shuffle it."""
+    return F.broadcast(df) if df.count() <= most else df
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the cluster's shared folder and read it back.
 

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.common import encode, exact_id, read_table, stored
+from vitrine.llm.common import common_words, encode, exact_id, read_table, stored
 
 #: Words whose ids a task remembers; it starts anew beyond.
 REMEMBERED = 500_000
@@ -78,23 +78,6 @@ class WordTokenizer:
             yield b"".join(map(self.known.__getitem__, words))
 
 
-def common_words(docs: DataFrame, text: str, sample: int = 2000, most: int = 100_000) -> list[bytes]:
-    """The words found oftenest in ``sample`` documents, at most ``most``.
-
-    Every task starts with their ids, so it needn't tokenize them again; they have no
-    influence on the result.
-    """
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: Counter = Counter()
-        for rows in batches:
-            for value in rows["text"]:
-                found.update(WordTokenizer.words(value))
-        yield pd.DataFrame({"word": list(found), "n": list(found.values())})
-
-    counts = docs.select(F.col(text).alias("text")).limit(sample).mapInPandas(count, "word binary, n long")
-    return [bytes(r.word) for r in counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most).collect()]
-
-
 def tokenize(docs: DataFrame, spec: str, key: str = "doc_id", text: str = "text", length: int = 4096,
              end_id: int = 1, keep_ids: bool = False) -> DataFrame:
     """Pieces of at most ``length`` tokens of every document, each ended by ``end_id``.
@@ -105,7 +88,7 @@ def tokenize(docs: DataFrame, spec: str, key: str = "doc_id", text: str = "text"
     rows are tokenized one by one.
     """
     end = np.array([end_id], "<u4").tobytes()
-    common = docs.sparkSession.sparkContext.broadcast(WordTokenizer(spec).learn(common_words(docs, text)))
+    common = docs.sparkSession.sparkContext.broadcast(WordTokenizer(spec).learn(common_words(docs, text, WordTokenizer.words)))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = WordTokenizer(spec, common.value)

@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from vitrine.llm.common import read_table, stored
+from vitrine.llm.common import common_words, read_table, stored
 
 SPACE = "▁"
 #: Score of a character that no piece covers; it becomes the pieces of its bytes.
@@ -58,7 +58,7 @@ class Pieces:
     piece costs less than a rare one and fewer pieces cost less than many.
     """
 
-    def __init__(self, model: bytes) -> None:
+    def __init__(self, model: bytes, common: dict[str, bytes] | None = None) -> None:
         from sentencepiece import SentencePieceProcessor
 
         sp = SentencePieceProcessor(model_proto=model)
@@ -73,7 +73,7 @@ class Pieces:
         #: Scores of pieces, and minus infinity for texts that only begin one.
         self.starts = {text[:k]: -np.inf for text in self.found for k in range(1, len(text))}
         self.starts.update((text, score) for text, (score, _) in self.found.items())
-        self.words: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = dict(common or {})
 
     def search(self, text: str, size: int, entry: int) -> tuple[list[float], list[int]]:
         """Best scores of all places when the first ``entry`` characters are covered, and where their last piece starts.
@@ -130,6 +130,12 @@ class Pieces:
             ids += [self.found[piece][1]] if piece in self.found else [self.bytes[b] for b in piece.encode("utf-8", "surrogatepass")]
         return ids
 
+    def learn(self, words: Iterable[str]) -> dict[str, bytes]:
+        """Remembers the ids of new words; returns all that are known."""
+        for word in words:
+            self.words[word] = array("i", self.trace(word, 0, 0)).tobytes()
+        return self.words
+
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text; word by word where no piece reaches into the next word, each distinct word once."""
         if not self.by_word:
@@ -137,8 +143,7 @@ class Pieces:
         words, known = WORD.findall(text), self.words
         if len(known) > REMEMBERED:
             known.clear()
-        for word in set(words).difference(known):
-            known[word] = array("i", self.trace(word, 0, 0)).tobytes()
+        self.learn(set(words).difference(known))
         return np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
 
 
@@ -147,6 +152,10 @@ def normalized(text: str) -> str:
     return SPACE + text.replace(" ", SPACE) if text else ""
 
 
+def marked_words(text: str | None) -> list[bytes]:
+    return [word.encode("utf-8", "surrogatepass") for word in WORD.findall(normalized(text or ""))]
+
+
 def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Max-plus product of two matrices."""
     return (a[:, :, None] + b[None, :, :]).max(1)
@@ -161,12 +170,15 @@ def encode_texts(docs: DataFrame, model: bytes, key: str = "doc_id", text: str =
     ``row`` tells them apart, and ``parts`` is the number of a row's parts.
     """
     spark = docs.sparkSession
-    shared, reach = spark.sparkContext.broadcast(model), Pieces(model).longest
+    pieces = Pieces(model)
+    shared, reach = spark.sparkContext.broadcast(model), pieces.longest
+    frequent = [w.decode("utf-8", "surrogatepass") for w in common_words(docs, text, marked_words)] if pieces.by_word else []
+    common = spark.sparkContext.broadcast(pieces.learn(frequent))
     rows = docs.select(F.col(key).cast("string").alias("key"), F.monotonically_increasing_id().alias("row"), F.coalesce(text, F.lit("")).alias("text"))
     short = F.length("text") <= chunk
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = Pieces(shared.value)
+        pieces = Pieces(shared.value, common.value)
         for batch in batches:
             for at in range(0, len(batch), FEW):
                 part = batch[at:at + FEW]

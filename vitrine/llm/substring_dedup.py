@@ -21,13 +21,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.common import encode, exact_id, read_table, split_words, stored
+from vitrine.llm.common import encode, exact_id, few, read_table, split_words, stored
 from vitrine.llm.shingles import EMPTY, PLACES, mix, windows, word_hashes
 
 #: Symbols, of one or two words each, in a name.
 SYMBOLS = 6
-#: Repeated names of 8 bytes that every task may hold.
-BROADCAST_NAMES = 2_000_000
+#: Repeated names or copies, of 8 or 16 bytes, that every task may hold.
+BROADCAST_ROWS = 2_000_000
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -138,11 +138,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     # Whole copies lose every word, so only the first of them is searched.
     firsts = compared.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     copies = stored(compared.join(firsts, "digest").where("id > first").select("id", "check").distinct(), "copies")
-    names = compared.join(copies, ["id", "check"], "left_anti").select("id", "check", F.explode("names").alias("name"))
+    names = compared.join(few(copies, BROADCAST_ROWS), ["id", "check"], "left_anti").select("id", "check", F.explode("names").alias("name"))
     repeated = stored(names.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name"), "repeated-names")
-    if repeated.count() <= BROADCAST_NAMES:  # else both sides are shuffled
-        repeated = F.broadcast(repeated)
-    shared = names.join(repeated, "name").groupBy("id", "check").agg(F.collect_set("name").alias("names"))
+    shared = names.join(few(repeated, BROADCAST_ROWS), "name").groupBy("id", "check").agg(F.collect_set("name").alias("names"))
     found = stored(rows.join(shared, ["id", "check"]).mapInPandas(
         lambda b: _candidates(b, window),
         "id long, check long, text string, starts array<int>, hashes array<long>, later array<int>"), "windows")
