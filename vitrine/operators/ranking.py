@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def band_edges(df: DataFrame, column: str, bands: int, parts: int = 100) -> list:
+def band_edges(df: DataFrame, column: str, bands: int, parts: int = 32) -> list:
     """Values at which rows pass from one of ``bands`` equal bands into the next.
 
     A value's band is the number of edges up to it: the share of rows with a smaller
