@@ -140,8 +140,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     copies = stored(compared.join(firsts, "digest").where("id > first").select("id", "check").distinct(), "copies")
     names = compared.join(few(copies, BROADCAST_ROWS), ["id", "check"], "left_anti").select("id", "check", F.explode("names").alias("name"))
     repeated = stored(names.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name"), "repeated-names")
-    shared = names.join(few(repeated, BROADCAST_ROWS), "name").groupBy("id", "check").agg(F.collect_set("name").alias("names"))
-    found = stored(rows.join(shared, ["id", "check"]).mapInPandas(
+    shared = stored(names.join(few(repeated, BROADCAST_ROWS), "name").groupBy("id", "check").agg(F.collect_set("name").alias("names")), "shared-names")
+    searched = rows.join(few(shared.select("id", "check"), BROADCAST_ROWS), ["id", "check"], "left_semi")  # before texts are shuffled
+    found = stored(searched.join(shared, ["id", "check"]).mapInPandas(
         lambda b: _candidates(b, window),
         "id long, check long, text string, starts array<int>, hashes array<long>, later array<int>"), "windows")
     each = found.select("id", "check", F.explode(F.arrays_zip("starts", "hashes")).alias("w")).select(
