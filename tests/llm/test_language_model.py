@@ -9,7 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vitrine.llm.language_model import ORDER, bucket, contexts, document_scores, log_chances, score_documents
+from vitrine.llm.language_model import (
+    GRAMS, ORDER, bucket, contexts, document_scores, gram_costs, log_chances, packed, score_documents, unpacked,
+)
 
 
 def code(gram):
@@ -61,13 +63,40 @@ def test_scores_follow_running_text_through_all_shorter_contexts(make_docs):
     assert found[4] > found[5] + 1  # the same words in another order
 
 
-def test_words_with_one_beginning_are_dealt_over_many_groups(spark):
+def test_words_with_one_beginning_are_dealt_over_many_groups():
     rng = random.Random(2)
     addresses = ["http://" + "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(20_000)]  # made up for the test
     counts = grams_of([" ".join(addresses)])
-    grams = spark.createDataFrame([(code(g),) for g in counts], "gram long")
-    sizes = [r["count"] for r in grams.groupBy(bucket(len(counts)).alias("bucket")).count().collect()]
-    assert len(counts) > 100_000 and max(sizes) < 0.1 * len(counts)
+    sizes = np.bincount(bucket(np.array([code(g) for g in counts]), 32), minlength=32)
+    assert len(counts) > 100_000 and max(sizes) < 0.1 * len(counts) and min(sizes) > 0
+
+
+def test_packed_numbers_come_back():
+    for numbers in ([], [0], [1, 255, 256, 2**40 + 7, 2**48 - 1]):
+        assert unpacked(packed(np.array(numbers, np.int64))).tolist() == numbers
+
+
+def test_costs_are_the_same_however_many_blocks_share_a_group(spark):
+    texts = ["then thence there", "the the nth a", "a then there the", "other words"]
+    counts = [grams_of([t]) for t in texts]
+    whole = sum(counts, Counter())
+    rows = []
+    for block, grams in enumerate(counts):
+        codes = np.array(sorted(map(code, grams)))
+        n = np.array([grams[int(c).to_bytes(ORDER + 1, "big")] for c in codes])
+        short = Counter()
+        for c, k in zip(codes.tolist(), n.tolist(), strict=True):
+            short[c & 0xFFFFFF] += k
+        names = sorted(short)
+        rows.append((block, -1, packed(np.array(names)), packed(np.array([short[x] for x in names]))))
+        places = bucket(codes, 3)
+        rows += [(block, int(b), packed(codes[places == b]), packed(n[places == b])) for b in np.unique(places)]
+    table = spark.createDataFrame(rows, GRAMS)
+    for fan in (1, 2, 1000):
+        found = {}
+        for r in gram_costs(table, len(texts), fan).collect():
+            found.update({(r.block, c): x for c, x in zip(unpacked(r.grams).tolist(), np.frombuffer(r.costs, np.float32).tolist(), strict=True)})
+        assert found == {(b, code(g)): pytest.approx(math.log10(chance(whole, g[:-1], g[-1]))) for b, grams in enumerate(counts) for g in grams}
 
 
 def test_counts_and_base_scores_match_their_definition(make_docs):

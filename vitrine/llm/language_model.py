@@ -10,13 +10,16 @@ context has ruled out are excluded from the shorter ones.
 The probability of a byte depends on itself and the five before it only, so each distinct
 sequence of six bytes (a gram) is scored once, and a document's score is the sum over its
 places.  The corpus is stored in blocks of coded words, and only the distinct words and
-grams of blocks are shuffled.
+grams of blocks are shuffled.  Grams travel packed: one row holds all grams of a block that
+belong to one bucket.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -34,8 +37,11 @@ SHARED = 2
 BLOCK_BYTES = 16 << 20
 #: Places of the running text that are coded at once.
 PIECE = 4 << 20
-#: Grams that are scored together, on average.
-BUCKET = 5000
+#: Buckets of grams for each root of the number of blocks, since distinct grams grow about as the root of the corpus.
+BUCKETS = 16
+#: Blocks whose grams come together in one group.
+FAN = 1000
+GRAMS = "block long, bucket int, grams binary, counts binary"
 
 
 def _coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -173,48 +179,112 @@ def predicted(ends: np.ndarray, size: int) -> np.ndarray:
     return places
 
 
-def _block_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Distinct grams of each block with their numbers in its training texts."""
-    for blocks in batches:
-        for row in blocks.itertuples():
-            text, ends = running_text(list(row.words), np.frombuffer(row.codes, np.int32), np.asarray(row.sizes, np.int64))
-            places = predicted(ends, len(text))
-            training = np.repeat(~np.asarray(row.held, bool), np.diff(ends, prepend=ORDER))
-            grams, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-            for at, piece in text_grams(text):
-                wanted, learnt = places[at:at + len(piece)], training[at - ORDER:at - ORDER + len(piece)]
-                for part, weight in ((piece[wanted & learnt], 1), (piece[wanted & ~learnt], 0)):
-                    part.sort()
-                    starts = np.flatnonzero(np.diff(part, prepend=-1))
-                    grams = np.concatenate([grams, part[starts]])
-                    counts = np.concatenate([counts, weight * np.diff(starts, append=len(part))])
-                grams, counts = _summed(grams, counts)
-            yield pd.DataFrame({"block": row.block, "gram": grams, "n": counts})
-
-
-def scored_grams(grams: DataFrame) -> DataFrame:
-    """(gram, cost): log10 probability of each gram's last byte, from (gram, n) with n of the training texts.
-
-    Grams are dealt by the three bytes before the last.  So the counts of all contexts of three
-    bytes or more are complete in one group, of at most 2**24 grams for each such three bytes.
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2**48: the first bytes of all, then the second ones, and so on.
+
+    The first bytes of ascending grams and of counts hardly differ, so they compress well.
+    """
+    return numbers.astype(">i8").view(np.uint8).reshape(-1, 8)[:, 2:].T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    places = np.frombuffer(data, np.uint8).reshape(6, -1)
+    numbers = np.zeros((places.shape[1], 8), np.uint8)
+    numbers[:, 2:] = places.T
+    return numbers.view(">i8").ravel().astype(np.int64)
+
+
+def bucket(grams: np.ndarray, n_buckets: int) -> np.ndarray:
+    """Buckets of grams, by the bytes before the last that all longer contexts share."""
+    before = (grams >> 8) & ((1 << 8 * (SHARED + 1)) - 1)
+    return ((before * 0x9E3779B1 & 0xFFFFFFFF) * n_buckets) >> 32
+
+
+def _block_counts(block: tuple) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams of a block with their numbers in its training texts."""
+    text, ends = running_text(list(block.words), np.frombuffer(block.codes, np.int32), np.asarray(block.sizes, np.int64))
+    places = predicted(ends, len(text))
+    training = np.repeat(~np.asarray(block.held, bool), np.diff(ends, prepend=ORDER))
+    grams, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for at, piece in text_grams(text):
+        wanted, learnt = places[at:at + len(piece)], training[at - ORDER:at - ORDER + len(piece)]
+        for part, weight in ((piece[wanted & learnt], 1), (piece[wanted & ~learnt], 0)):
+            part.sort()
+            starts = np.flatnonzero(np.diff(part, prepend=-1))
+            grams = np.concatenate([grams, part[starts]])
+            counts = np.concatenate([counts, weight * np.diff(starts, append=len(part))])
+        grams, counts = _summed(grams, counts)
+    return grams, counts
+
+
+def block_grams(blocks: DataFrame, n_buckets: int) -> DataFrame:
+    """(block, bucket, grams, counts) of all blocks, packed.  Bucket -1 has the grams of the shared contexts."""
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for row in rows.itertuples():
+                grams, counts = _block_counts(row)
+                short = _summed(_ending(grams[counts > 0], SHARED + 1), counts[counts > 0])
+                buckets = bucket(grams, n_buckets)
+                order = np.argsort(buckets, kind="stable")
+                cuts = np.flatnonzero(np.diff(buckets[order])) + 1
+                parts = [(-1, *short), *((buckets[at[0]], grams[at], counts[at]) for at in np.split(order, cuts))]
+                yield pd.DataFrame([(row.block, b, packed(g), packed(n)) for b, g, n in parts],
+                                   columns=["block", "bucket", "grams", "counts"])
+
+    return blocks.select("block", "held", "sizes", "codes", "words").mapInPandas(pack, GRAMS)
+
+
+def _merged(batches: Iterator[pd.DataFrame]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams of packed rows with the sums of their counts, merged as they come."""
+    found, size, most = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], 0, PIECE
+    for rows in batches:
+        for grams, counts in zip(rows["grams"], rows["counts"], strict=True):
+            found.append((unpacked(grams), unpacked(counts)))
+            size += len(found[-1][0])
+            if size > most:
+                found = [_summed(*map(np.concatenate, zip(*found, strict=True)))]
+                size = len(found[0][0])
+                most = 2 * size + PIECE
+    return _summed(*map(np.concatenate, zip(*found, strict=True)))
+
+
+def merged_grams(grams: DataFrame, parts: int) -> DataFrame:
+    """Rows of ``block_grams`` with those of one bucket merged into ``parts`` rows, whose numbers take the blocks' place."""
+    def merge(key: tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, counts = _merged(batches)
+        yield pd.DataFrame({"block": [key[1]], "bucket": [key[0]], "grams": [packed(found)], "counts": [packed(counts)]})
+
+    return grams.groupBy("bucket", F.pmod("block", F.lit(parts)).alias("part")).applyInPandas(merge, GRAMS)
+
+
+def gram_costs(grams: DataFrame, n_blocks: int, fan: int = FAN) -> DataFrame:
+    """(block, grams, costs): log10 probabilities of the last bytes of each block's grams, from rows of ``block_grams``.
+
+    A bucket has the complete counts of its contexts of three bytes or more, of at most
+    2**24 grams for each such three bytes.  Counts of many blocks are merged in two steps,
+    and costs are looked up for ``fan`` blocks at a time, so no group grows with the corpus.
     """
-    short = (grams.where("n > 0").groupBy(F.col("gram").bitwiseAND((1 << 8 * (SHARED + 1)) - 1).alias("gram"))
-             .agg(F.sum("n").alias("n")).toArrow())
-    levels = contexts(short["gram"].to_numpy(), short["n"].to_numpy(), range(1, SHARED + 2), [])
+    parts = n_blocks // fan + 1
+    counts = merged_grams(grams, parts) if parts > 1 else grams
+    short = merged_grams(counts.where("bucket = -1"), 1).first()
+    levels = contexts(unpacked(short.grams), unpacked(short.counts), range(1, SHARED + 2), []) if short else []
     shared = grams.sparkSession.sparkContext.broadcast(levels)
 
-    def scored(group: pd.DataFrame) -> pd.DataFrame:
-        codes = group["gram"].to_numpy()
-        found = contexts(codes, group["n"].to_numpy(), range(SHARED + 2, ORDER + 2), shared.value)
-        return pd.DataFrame({"gram": codes, "cost": log_chances(codes, found)})
-
-    return grams.groupBy(bucket(grams.count())).applyInPandas(scored, "gram long, cost double")
+    def score(key: tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, n = _merged(batches)
+        costs = log_chances(found, contexts(found, n, range(SHARED + 2, ORDER + 2), shared.value))
+        yield pd.DataFrame({"bucket": [key[0]], "grams": [packed(found)], "costs": [costs.astype(np.float32).tobytes()]})
 
+    def look_up(rows: pd.DataFrame, scored: pd.DataFrame) -> pd.DataFrame:
+        known, costs = unpacked(scored["grams"].iloc[0]), np.frombuffer(scored["costs"].iloc[0], np.float32)
+        return pd.DataFrame({"block": rows["block"], "grams": rows["grams"],
+                             "costs": [costs[np.searchsorted(known, unpacked(g))].tobytes() for g in rows["grams"]]})
 
-def bucket(n_grams: int) -> Column:
-    """Group of a gram among ``n_grams``: the more there are, the more groups."""
-    before = F.shiftright("gram", 8).bitwiseAND((1 << 8 * (SHARED + 1)) - 1)
-    return F.pmod(F.xxhash64(before), F.lit(n_grams // BUCKET + 1))
+    scored = (counts.where("bucket >= 0").groupBy("bucket").applyInPandas(score, "bucket int, grams binary, costs binary")
+              .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
+    wanted = grams.where("bucket >= 0").select("block", "bucket", "grams", F.pmod("block", F.lit(parts)).cast("int").alias("part"))
+    return (wanted.groupBy("bucket", "part").cogroup(scored.groupBy("bucket", "part"))
+            .applyInPandas(look_up, "block long, grams binary, costs binary"))
 
 
 def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -232,23 +302,21 @@ def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text
         "block", "at", F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
     words = stored(each.groupBy("word").agg(F.sum("n").alias("n")), "words")
     n_all, kinds = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    block_grams = blocks.select("block", "held", "sizes", "codes", "words").mapInPandas(_block_grams, "block long, gram long, n long")
-    grams = stored(block_grams.groupBy("gram").agg(F.sum("n").alias("n")), "grams")
-    costs = stored(scored_grams(grams), "costs")
+    n_blocks = blocks.count()
+    costs = gram_costs(stored(block_grams(blocks, BUCKETS * (math.isqrt(n_blocks) + 1)), "grams"), n_blocks)
 
     def summed(coded: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         row = coded.iloc[0]
         sizes, codes = np.asarray(row["sizes"], np.int64), np.frombuffer(row["codes"], np.int32)
         starts = np.cumsum(sizes) - sizes
-        of_word = found["word"].to_numpy()
-        counts = np.zeros(len(row["words"]))
-        counts[found["key"].to_numpy()[of_word]] = found["value"].to_numpy()[of_word]
+        counts = np.asarray(row["known"], np.int64)
         base = np.log10((counts + 0.5) / (n_all + 0.5 * (kinds + 1)))
         known, base = (np.add.reduceat(x[codes], starts) for x in ((counts > 0).astype(np.int64), base))
         text, ends = running_text(list(row["words"]), codes, sizes)
-        found = found[~of_word].sort_values("key")
-        keys, values, cost = found["key"].to_numpy(), found["value"].to_numpy(), np.zeros(len(text))
-        places = predicted(ends, len(text))
+        keys = np.concatenate([unpacked(g) for g in found["grams"]])
+        order = np.argsort(keys)
+        keys, values = keys[order], np.concatenate([np.frombuffer(c, np.float32) for c in found["costs"]])[order]
+        places, cost = predicted(ends, len(text)), np.zeros(len(text))
         for at, piece in text_grams(text):
             wanted = places[at:at + len(piece)]
             cost[at:at + len(piece)][wanted] = values[np.searchsorted(keys, piece[wanted])]
@@ -257,11 +325,9 @@ def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text
                              "train_tokens": n_all, "base_score": base,
                              "score": np.add.reduceat(cost, np.concatenate([[ORDER], ends[:-1]]))})
 
-    placed = (each.drop("n").join(words, "word")
-              .select(F.col("block").alias("of_block"), F.lit(True).alias("word"), F.col("at").cast("long").alias("key"),
-                      F.col("n").cast("double").alias("value"))
-              .union(block_grams.select("block", "gram").join(costs, "gram").select("block", F.lit(False), "gram", "cost")))
-    return (blocks.select("block", "ids", "held", "sizes", "codes", "words").groupBy("block").cogroup(placed.groupBy("of_block"))
+    known = (each.drop("n").join(words, "word").groupBy("block")
+             .agg(F.sort_array(F.collect_list(F.struct("at", "n")))["n"].alias("known")))
+    return (blocks.drop("counts").join(known, "block").groupBy("block").cogroup(costs.groupBy("block"))
             .applyInPandas(summed, "id string, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                                    "base_score double, score double")
             .withColumn("id", F.col("id").cast("long")).withColumnRenamed("id", key))
