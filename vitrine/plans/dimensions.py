@@ -135,13 +135,18 @@ def product_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read("dim_products").select(*PRODUCT_COLUMNS)
 
 
-def review_frame(ordered_reviews: DataFrame) -> DataFrame:
-    """First row of each review id in stored order, with parsed review dates."""
-    first = cleaning.first_row_per_key(ordered_reviews, "review_id", ["_file", "_row"])
+def review_frame(ordered_reviews: DataFrame, with_place: bool = False) -> DataFrame:
+    """First row of each review id in stored order, with parsed review dates.
+
+    ``with_place`` adds ``landed``, the file and row where it was stored.
+    """
+    placed = ordered_reviews.withColumn("landed", F.struct("_file", "_row")) if with_place else ordered_reviews
+    first = cleaning.first_row_per_key(placed, "review_id", ["_file", "_row"])
     return first.select(
         "review_id", "order_id", "review_score", "review_comment_title", "review_comment_message",
         parse_timestamp("review_creation_date").alias("review_creation_date"),
-        parse_timestamp("review_answer_timestamp").alias("review_answer_timestamp"))
+        parse_timestamp("review_answer_timestamp").alias("review_answer_timestamp"),
+        *(["landed"] if with_place else []))
 
 
 def review_dimension(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ only when none exists.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from vitrine.plans.dimensions import STATE_DIMENSION_SQL, review_frame
 from vitrine.plans.facts import FACT_ORDERS_SQL
 from vitrine.plans.gating import RULE, write_gated
 from vitrine.plans.indicators import INDICATOR_DIMENSION_SQL, indicator_frame
-from vitrine.sources.raw import RawTables
+from vitrine.sources.raw import ExtractTables, RawTables
 from vitrine.sources.store import VersionedWarehouse, observe_write
 
 # Load order: every parent precedes its children.
@@ -87,6 +88,8 @@ UNIQUE_KEYS: tuple[tuple[str, str], ...] = (
 ORDER_DATE_BOUNDS = ("2016-01-01 00:00:00", "2020-01-01 00:00:00")
 DELIVERY_DAYS_RANGE = (0, 100, 100)  # low, high, rows tolerated before REVIEW
 
+CUSTOMER_MISSING = "customer_missing"
+
 
 # DuckDB statements restating the published tables the views read, over the raw views.
 PUBLISHED_CTES = f"""
@@ -127,13 +130,39 @@ def gate_reference(df: DataFrame, fk: str, parent: DataFrame, pk: str, rule: str
             .drop(f"_pk_{fk}", f"_hit_{fk}"))
 
 
+def label_customers(shoppers: DataFrame, states: DataFrame) -> DataFrame:
+    return gate_reference(_passes(shoppers.distinct()), "customer_state", states, "state_code",
+                          "customer_state_not_a_state")
+
+
+def label_orders(shop_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    return gate_reference(cleaning.label_fact_orders(shop_orders), "customer_id", customers, "customer_id",
+                          CUSTOMER_MISSING)
+
+
+def label_items(order_lines: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
+    src = _passes(order_lines.distinct().withColumn("shipping_limit_date", parse_timestamp("shipping_limit_date")))
+    src = gate_reference(src, "product_id", products, "product_id", "product_missing")
+    return gate_reference(src, "seller_id", sellers, "seller_id", "seller_missing")
+
+
+def label_reviews(ordered_reviews: DataFrame) -> DataFrame:
+    """Reviews with the place where they landed, which decides between rows of later extracts."""
+    score = F.col("review_score")
+    return review_frame(ordered_reviews, with_place=True).withColumn(
+        RULE, F.when(score.isNotNull() & ((score < 1) | (score > 5)), "review_score_range"))
+
+
 class WarehouseLoad:
-    """One run of the load into a new version of the warehouse."""
+    """One run of the load into a new version of the warehouse.
+
+    The raw tables come from ``source_dir``, or from ``raw`` under that name.
+    """
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, raw: ExtractTables | None = None):
         self.spark = spark
         self.source_dir = source_dir
-        self.raw = RawTables(spark, source_dir)
+        self.raw = raw or RawTables(spark, source_dir)
         self.wh = VersionedWarehouse.for_source(spark, source_dir)
         self.version = self.wh.new_version()
         self.counts: dict[str, dict] = {}
@@ -160,8 +189,7 @@ class WarehouseLoad:
                          "product_category_name")
 
     def _customers(self, states: DataFrame) -> DataFrame:
-        src = gate_reference(_passes(self.raw.shoppers.distinct()), "customer_state", states,
-                             "state_code", "customer_state_not_a_state")
+        src = label_customers(self.raw.shoppers, states)
         return self.keys("customers", self.put("dim_customers", src, self.raw.shoppers.columns), "customer_id")
 
     def _sellers(self, states: DataFrame) -> DataFrame:
@@ -176,26 +204,19 @@ class WarehouseLoad:
         return self.keys("products", self.put("dim_products", src, self.raw.catalog_products.columns), "product_id")
 
     def _orders(self, customers: DataFrame) -> DataFrame:
-        src = gate_reference(cleaning.label_fact_orders(self.raw.shop_orders), "customer_id",
-                             customers, "customer_id", "customer_missing")
-        return self.put("fact_orders", src, list(cleaning.FACT_ORDER_COLUMNS))
+        return self.put("fact_orders", label_orders(self.raw.shop_orders, customers),
+                        list(cleaning.FACT_ORDER_COLUMNS))
 
     def _items(self, products: DataFrame, sellers: DataFrame) -> DataFrame:
-        src = _passes(self.raw.order_lines.distinct().withColumn(
-            "shipping_limit_date", parse_timestamp("shipping_limit_date")))
-        src = gate_reference(src, "product_id", products, "product_id", "product_missing")
-        src = gate_reference(src, "seller_id", sellers, "seller_id", "seller_missing")
-        return self.put("dim_order_items", src, self.raw.order_lines.columns)
+        return self.put("dim_order_items", label_items(self.raw.order_lines, products, sellers),
+                        self.raw.order_lines.columns)
 
     def _payments(self) -> DataFrame:
         return self.put("dim_payments", _passes(self.raw.order_payments.distinct()),
                         self.raw.order_payments.columns)
 
     def _reviews(self) -> DataFrame:
-        reviews = review_frame(self.raw.ordered("order_reviews"))
-        score = F.col("review_score")
-        reviews = reviews.withColumn(
-            RULE, F.when(score.isNotNull() & ((score < 1) | (score > 5)), "review_score_range"))
+        reviews = label_reviews(self.raw.ordered("order_reviews"))
         return self.put("dim_reviews", reviews, list(reviews.columns[:-1]))
 
     def _holidays(self) -> DataFrame:
@@ -247,20 +268,33 @@ def published_table(spark: SparkSession, path: str, columns: list[str]) -> DataF
 
 
 class Warehouse:
-    """The published tables of one committed version."""
+    """The published tables of one committed version.
 
-    def __init__(self, spark: SparkSession, wh: VersionedWarehouse, version: str):
+    ``segments`` names the versions whose folders hold a table's rows, for tables that
+    aren't wholly in the folder of this one.
+    """
+
+    def __init__(self, spark: SparkSession, wh: VersionedWarehouse, version: str,
+                 segments: dict[str, list[str]] | None = None):
         self.spark = spark
         self.wh = wh
         self.version = version
+        self.segments = segments or {}
+
+    def stored_in(self, name: str) -> list[str]:
+        return self.segments.get(name, [self.version])
+
+    def rows(self, name: str) -> DataFrame:
+        """All rows of a table, rejected ones too, each with its ``segment``."""
+        parts = [self.spark.read.parquet(self.wh.table_path(v, name)).withColumn("segment", F.lit(v))
+                 for v in self.stored_in(name)]
+        return reduce(DataFrame.unionByName, parts)
 
     def table(self, name: str) -> DataFrame:
-        df = self.spark.read.parquet(self.wh.table_path(self.version, name))
-        return df.where(F.col("gate") == "pass").drop("gate", RULE)
+        return self.rows(name).where(F.col("gate") == "pass").drop("gate", "segment", "landed", RULE)
 
     def quarantine(self, name: str) -> DataFrame:
-        df = self.spark.read.parquet(self.wh.table_path(self.version, name))
-        return df.where(F.col("gate") == "quarantine").drop("gate")
+        return self.rows(name).where(F.col("gate") == "quarantine").drop("gate", "segment", "landed")
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in WAREHOUSE_TABLES:
@@ -300,7 +334,7 @@ def current_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     if cur is None or cur["source"] != source_dir:
         WarehouseLoad(spark, source_dir).run()
         cur = wh.current()
-    return Warehouse(spark, wh, cur["version"])
+    return Warehouse(spark, wh, cur["version"], cur["segments"])
 
 
 def order_analysis(spark: SparkSession, source_dir: str) -> DataFrame:

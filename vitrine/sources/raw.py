@@ -82,6 +82,24 @@ def read_raw_ordered(spark: SparkSession, source_dir: str, name: str) -> DataFra
     )
 
 
+class ExtractTables:
+    """Raw extracts given as DataFrames by table name, for loads that don't start from a folder.
+
+    ``order_reviews`` has the columns ``_file`` and ``_row`` of ``read_raw_ordered``.
+    """
+
+    def __init__(self, **tables: DataFrame):
+        self.tables = tables
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in RAW_SCHEMAS:
+            return self.tables[name]
+        raise AttributeError(name)
+
+    def ordered(self, name: str) -> DataFrame:
+        return self.tables[name]
+
+
 class RawTables:
     """Lazy access to the raw extracts under one source folder."""
 

@@ -109,7 +109,9 @@ class TableStore:
 LOG_SCHEMA = "job STRING, metric STRING, value DOUBLE, logged_at TIMESTAMP_NTZ"
 
 
-MANIFEST_SCHEMA = "version STRING, committed_at TIMESTAMP_NTZ, source STRING, tables ARRAY<STRING>"
+# ``segments`` names, for tables that a version took over from earlier ones, the versions whose folders hold their rows.
+MANIFEST_SCHEMA = ("version STRING, committed_at TIMESTAMP_NTZ, source STRING, tables ARRAY<STRING>, "
+                   "segments MAP<STRING, ARRAY<STRING>>")
 
 
 class VersionedWarehouse:
@@ -134,9 +136,10 @@ class VersionedWarehouse:
     def table_path(self, version: str, name: str) -> str:
         return f"{self.root}/{version}/{name}"
 
-    def commit(self, version: str, source: str, tables: list[str]) -> None:
+    def commit(self, version: str, source: str, tables: list[str],
+               segments: dict[str, list[str]] | None = None) -> None:
         """Appends the manifest row that makes ``version`` visible to readers."""
-        row = [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), source, tables)]
+        row = [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), source, tables, segments)]
         (self.spark.createDataFrame(row, MANIFEST_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self.manifest_path))
 
@@ -152,7 +155,7 @@ class VersionedWarehouse:
         return rows[0].asDict() if rows else None
 
     def superseded(self, keep: int = 1) -> list[str]:
-        """Folders of committed versions older than the newest ``keep``.
+        """Folders of committed versions older than the newest ``keep`` that these don't read either.
 
         Results read earlier may still need them, so removing them is left to the
         operator of the shared folder.
@@ -160,8 +163,9 @@ class VersionedWarehouse:
         if self.current() is None:
             return []
         manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-        rows = manifest.orderBy(F.col("committed_at").desc(), F.col("version").desc()).select("version").collect()
-        return [f"{self.root}/{r.version}" for r in rows[keep:]]
+        rows = manifest.orderBy(F.col("committed_at").desc(), F.col("version").desc()).select("version", "segments").collect()
+        in_use = {v for r in rows[:keep] for versions in (r.segments or {}).values() for v in versions}
+        return [f"{self.root}/{r.version}" for r in rows[keep:] if r.version not in in_use]
 
     def read(self, name: str, version: str | None = None) -> DataFrame:
         if version is None:
