@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitrine.llm.language_model import (
-    GRAMS, ORDER, bucket, contexts, document_scores, gram_costs, log_chances, packed, score_documents, unpacked,
+    GRAMS, ORDER, block_words, bucket, contexts, document_scores, gram_costs, known_words, log_chances, merged_words, packed,
+    score_documents, unpacked, word_buckets,
 )
 
 
@@ -99,6 +100,22 @@ def test_costs_are_the_same_however_many_blocks_share_a_group(spark):
         assert found == {(b, code(g)): pytest.approx(math.log10(chance(whole, g[:-1], g[-1]))) for b, grams in enumerate(counts) for g in grams}
 
 
+@pytest.mark.parametrize("parts", [1, 3])
+def test_words_get_their_counts_of_all_blocks(spark, parts):
+    rng = random.Random(5)
+    blocks = {b: {w.encode(): rng.randrange(3) for w in rng.sample(["\n", "a", "b", "été", "x\xa0y", "the", "then", "cat"], 5)}
+              for b in range(7)}
+    total = sum((Counter(words) for words in blocks.values()), Counter())
+    words = block_words(spark.createDataFrame([(b, list(w), list(w.values())) for b, w in blocks.items()],
+                                              "block long, words array<binary>, counts array<long>"), 4)
+    merged = merged_words(merged_words(words, parts), 1)
+    assert merged.agg(F.sum("n"), F.sum("kinds")).first() == (total.total(), sum(n > 0 for n in total.values()))
+    known = {r.block: np.concatenate([*map(unpacked, r.known)]) for r in known_words(words, merged, parts).collect()}
+    for b, listed in blocks.items():
+        order = np.argsort(word_buckets(list(listed), 4), kind="stable")
+        assert known[b].tolist() == [total[list(listed)[i]] for i in order]
+
+
 def test_counts_and_base_scores_match_their_definition(make_docs):
     docs = [(1, "The cat sat"), (2, "the the dog"), (3, "A cat \n\t barked"), (4, None), (5, ""), (6, "the cat"), (None, "dog")]
     held = {3, 6}

@@ -10,14 +10,16 @@ context has ruled out are excluded from the shorter ones.
 The probability of a byte depends on itself and the five before it only, so each distinct
 sequence of six bytes (a gram) is scored once, and a document's score is the sum over its
 places.  The corpus is stored in blocks of coded words, and only the distinct words and
-grams of blocks are shuffled.  Grams travel packed: one row holds all grams of a block that
-belong to one bucket.
+grams of blocks are shuffled.  Both travel packed: one row holds all words, or grams, of a
+block that belong to one bucket.
 """
 
 from __future__ import annotations
 
 import math
 import uuid
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 from typing import Any
 
@@ -42,10 +44,11 @@ BUCKETS = 16
 #: Blocks whose grams come together in one group.
 FAN = 1000
 GRAMS = "block long, bucket int, grams binary, counts binary"
+WORDS = "block long, bucket int, words binary, counts binary"
 
 
 def _coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Blocks of documents with their distinct words, and each text as places in that list."""
+    """Blocks of documents with their distinct words in order, and each text as places in that list."""
     columns = ["block", "ids", "held", "sizes", "codes", "words", "counts"]
 
     def block(rows: list[tuple], codes: list[np.ndarray], places: dict[bytes, int]) -> pd.DataFrame:
@@ -54,8 +57,12 @@ def _coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if not held:
                 np.add.at(counts, found, 1)
         ids, held, sizes = zip(*rows, strict=True)
-        return pd.DataFrame([(uuid.uuid4().int >> 65, list(ids), list(held), list(sizes), np.concatenate(codes).tobytes(),
-                              list(places), counts)], columns=columns)
+        words = sorted(places)
+        order = np.fromiter(map(places.__getitem__, words), np.int32, len(words))
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order), dtype=np.int32)
+        return pd.DataFrame([(uuid.uuid4().int >> 65, list(ids), list(held), list(sizes), rank[np.concatenate(codes)].tobytes(),
+                              words, counts[order])], columns=columns)
 
     rows, codes, places, size = [], [], {}, 0
     for docs in batches:
@@ -287,6 +294,58 @@ def gram_costs(grams: DataFrame, n_blocks: int, fan: int = FAN) -> DataFrame:
             .applyInPandas(look_up, "block long, grams binary, costs binary"))
 
 
+def word_buckets(words: list[bytes], n_buckets: int) -> np.ndarray:
+    return (np.fromiter(map(zlib.crc32, words), np.int64, len(words)) * n_buckets) >> 32
+
+
+def block_words(blocks: DataFrame, n_buckets: int) -> DataFrame:
+    """(block, bucket, words, counts) of all blocks, packed, with the words' order kept in each bucket."""
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for row in rows.itertuples():
+                words, counts = list(row.words), np.asarray(row.counts, np.int64)
+                buckets = word_buckets(words, n_buckets)
+                order = np.argsort(buckets, kind="stable")
+                parts = np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1)
+                yield pd.DataFrame([(row.block, buckets[at[0]], b" ".join(map(words.__getitem__, at.tolist())), packed(counts[at]))
+                                    for at in parts], columns=["block", "bucket", "words", "counts"])
+
+    return blocks.select("block", "words", "counts").mapInPandas(pack, WORDS)
+
+
+def merged_words(words: DataFrame, parts: int) -> DataFrame:
+    """Rows of ``block_words`` with those of one bucket merged into ``parts`` rows, whose numbers take the blocks' place.
+
+    ``n`` is the sum of their counts and ``kinds`` the number of words that have any.
+    """
+    def merge(key: tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: Counter = Counter()
+        for rows in batches:
+            for listed, counts in zip(rows["words"], rows["counts"], strict=True):
+                for word, n in zip(listed.split(b" "), unpacked(counts).tolist(), strict=True):
+                    found[word] += n
+        counts = np.fromiter(found.values(), np.int64, len(found))
+        yield pd.DataFrame({"block": [key[1]], "bucket": [key[0]], "words": [b" ".join(found)], "counts": [packed(counts)],
+                            "n": [counts.sum()], "kinds": [(counts > 0).sum()]})
+
+    return (words.select("block", "bucket", "words", "counts").groupBy("bucket", F.pmod("block", F.lit(parts)).alias("part"))
+            .applyInPandas(merge, f"{WORDS}, n long, kinds long"))
+
+
+def known_words(words: DataFrame, merged: DataFrame, parts: int) -> DataFrame:
+    """(block, known): for each bucket in turn, the counts that a block's words have in all blocks."""
+    def look_up(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        counts = dict(zip(found["words"].iloc[0].split(b" "), unpacked(found["counts"].iloc[0]).tolist(), strict=True))
+        return pd.DataFrame({"block": rows["block"], "bucket": rows["bucket"], "known": [
+            packed(np.fromiter(map(counts.__getitem__, listed.split(b" ")), np.int64)) for listed in rows["words"]]})
+
+    wanted = words.select("block", "bucket", "words", F.pmod("block", F.lit(parts)).cast("int").alias("part"))
+    merged = merged.select("bucket", "words", "counts", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    found = wanted.groupBy("bucket", "part").cogroup(merged.groupBy("bucket", "part")).applyInPandas(
+        look_up, "block long, bucket int, known binary")
+    return found.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "known")))["known"].alias("known"))
+
+
 def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Scores of all documents by a model of those that ``held_out`` is false for.
 
@@ -298,18 +357,20 @@ def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text
     rows = docs.select(exact_id(key).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held"), F.col(text).alias("text"))
     blocks = stored(rows.mapInPandas(_coded, "block long, ids array<string>, held array<boolean>, sizes array<int>, codes binary, "
                                              "words array<binary>, counts array<long>"), "coded")
-    each = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w")).select(
-        "block", "at", F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
-    words = stored(each.groupBy("word").agg(F.sum("n").alias("n")), "words")
-    n_all, kinds = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n_blocks = blocks.count()
-    costs = gram_costs(stored(block_grams(blocks, BUCKETS * (math.isqrt(n_blocks) + 1)), "grams"), n_blocks)
+    n_buckets, parts = BUCKETS * (math.isqrt(n_blocks) + 1), n_blocks // FAN + 1
+    words = block_words(blocks, n_buckets)
+    counted = merged_words(words, parts)
+    merged = stored(merged_words(counted, 1) if parts > 1 else counted, "words")
+    n_all, kinds = merged.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
+    costs = gram_costs(stored(block_grams(blocks, n_buckets), "grams"), n_blocks)
 
     def summed(coded: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         row = coded.iloc[0]
         sizes, codes = np.asarray(row["sizes"], np.int64), np.frombuffer(row["codes"], np.int32)
         starts = np.cumsum(sizes) - sizes
-        counts = np.asarray(row["known"], np.int64)
+        counts = np.zeros(len(row["words"]), np.int64)
+        counts[np.argsort(word_buckets(list(row["words"]), n_buckets), kind="stable")] = np.concatenate([*map(unpacked, row["known"])])
         base = np.log10((counts + 0.5) / (n_all + 0.5 * (kinds + 1)))
         known, base = (np.add.reduceat(x[codes], starts) for x in ((counts > 0).astype(np.int64), base))
         text, ends = running_text(list(row["words"]), codes, sizes)
@@ -325,9 +386,7 @@ def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text
                              "train_tokens": n_all, "base_score": base,
                              "score": np.add.reduceat(cost, np.concatenate([[ORDER], ends[:-1]]))})
 
-    known = (each.drop("n").join(words, "word").groupBy("block")
-             .agg(F.sort_array(F.collect_list(F.struct("at", "n")))["n"].alias("known")))
-    return (blocks.drop("counts").join(known, "block").groupBy("block").cogroup(costs.groupBy("block"))
+    return (blocks.drop("counts").join(known_words(words, merged, parts), "block").groupBy("block").cogroup(costs.groupBy("block"))
             .applyInPandas(summed, "id string, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                                    "base_score double, score double")
             .withColumn("id", F.col("id").cast("long")).withColumnRenamed("id", key))
