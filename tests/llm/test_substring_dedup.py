@@ -5,9 +5,10 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from vitrine.llm.shingles import windows, word_hashes
-from vitrine.llm.substring_dedup import documents_without_repeats, remove_repeats, window_names
+from vitrine.llm.substring_dedup import documents_without_repeats, names_of_texts, recompress, remove_repeats, window_names
 
 NOTHING = hashlib.sha256(b"").hexdigest()
 
@@ -32,17 +33,42 @@ def found(left):
     return {r.id: (r.n_words, r.n_removed, bytes(r.digest).hex()) for r in left.collect()}
 
 
-def test_equal_windows_have_equal_names_whatever_surrounds_them():
+@pytest.mark.parametrize(("kinds", "window"), [(2, 20), (9, 20), (900, 20), (9, 5), (900, 50)])
+def test_equal_windows_have_equal_names_whatever_surrounds_them(kinds, window):
     rng = random.Random(2)
-    words = [str(rng.randrange(9)).encode() for _ in range(4000)]
+    words = [str(rng.randrange(kinds)).encode() for _ in range(4000)]
+    words[1000:1060] = [b"1"] * 60
     hashes = word_hashes(words)
+    names = window_names(hashes, window)
+    assert len(names) == len(hashes) - window + 1
+    for at in [*range(960, 1070), *rng.sample(range(3900), 300)]:
+        around = word_hashes([str(rng.randrange(kinds)).encode() for _ in range(8)])
+        moved = np.concatenate([around[:5], hashes[at:at + window], around[5:]])
+        assert window_names(moved, window)[5] == names[at]
+        assert window_names(hashes[at:at + window], window)[0] == names[at]
+        assert windows(moved, window)[5] == windows(hashes, window)[at]
+
+
+def test_texts_named_together_keep_their_names():
+    rng = random.Random(5)
+    texts = [word_hashes([str(rng.randrange(50)).encode() for _ in range(n)]) for n in (0, 19, 20, 300, 0, 0, 21, 5, 90, 0)]
+    for together in (1, 100, 10_000):
+        found = list(names_of_texts(texts, 20, together))
+        assert [n.tolist() for n in found] == [window_names(t, 20).tolist() for t in texts]
+    assert list(names_of_texts([], 20)) == []
+
+
+def test_symbols_grow_with_the_rounds_and_depend_on_few_words():
+    hashes = word_hashes([str(i * i % 99991).encode() for i in range(6000)])
+    sizes = []
+    for rounds in range(4):
+        names, low, high = recompress(hashes, rounds)
+        sizes.append(len(names))
+        assert (np.diff(low) >= 0).all() and (np.diff(high) >= 0).all()
+    assert all(b < 0.85 * a for a, b in zip(sizes, sizes[1:]))
+    assert len(recompress(np.repeat(hashes[:1], 5000), 1)[0]) == 1  # one run
     names = window_names(hashes, 20)
-    assert len(names) == len(hashes) - 19
-    for at in rng.sample(range(3900), 300):
-        around = word_hashes([str(rng.randrange(9)).encode() for _ in range(8)])
-        moved = np.concatenate([around[:5], hashes[at:at + 20], around[5:]])
-        assert window_names(moved, 20)[5] == names[at]
-        assert windows(moved, 20)[5] == windows(hashes, 20)[at]
+    assert len(np.unique(names)) < len(names) / 3  # neighbours share their names
 
 
 def test_repeats_match_the_definition(make_docs):

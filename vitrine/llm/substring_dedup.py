@@ -1,13 +1,13 @@
 """Removal of long passages that occur earlier in the corpus.
 
-Repeats are searched by the least hash in each window of words.  Every word falls, by its hash, into a
-left or a right class, and each left word followed by a right one is renamed as a
-pair.  Names are hashes of what they stand for, so they agree in all documents without
-a dictionary, and since a pair depends on its own two words only, equal passages get
-equal names everywhere but at their edges.  Further names stand for runs of several
-such symbols.  Each window of words is known by the least name inside it; a window
-whose name occurs once in the corpus can't repeat.  The few others are hashed whole,
-and the earliest start of each decides which words go.
+Repeats are searched by recompression.  Each round gives one name to every run of equal
+symbols, and then to every pair of a left symbol and a right one; a hash puts symbols on
+either side, anew in each round.  Names are hashes of what they stand for, so they agree
+in all documents without a dictionary.  Equal passages get equal symbols everywhere but
+near their edges, where a symbol may depend on words outside.  Each window of words is
+known by one high-level symbol that depends on no word outside it; a window whose symbol
+occurs once in the corpus can't repeat.  The few others are verified by 128-bit hashes of
+all their words, and the earliest start of each decides which words go.
 """
 
 from __future__ import annotations
@@ -24,51 +24,111 @@ from pyspark.sql import functions as F
 from vitrine.llm.common import encode, exact_id, few, read_table, split_words, stored
 from vitrine.llm.shingles import EMPTY, PLACES, mix, windows, word_hashes
 
-#: Symbols, of one or two words each, in a name.
-SYMBOLS = 6
+#: Odd factor of the hashes of word ranges, and its inverse modulo 2**64.
+BASE = int(PLACES[60])
+INVERSE = pow(BASE, -1, 2**64)
 #: Repeated names or copies, of 8 or 16 bytes, that every task may hold.
 BROADCAST_ROWS = 2_000_000
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
+def range_hashes(hashes: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Hash of the words from each ``low`` up to ``high``, wherever they stand."""
+    powers = np.full((2, len(hashes) + 1), [[BASE], [INVERSE]], np.uint64)
+    powers[:, 0] = 1
+    powers = np.cumprod(powers, axis=1, dtype=np.uint64)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * powers[0, :-1], out=sums[1:])
+    return mix((sums[high] - sums[low]) * powers[1, low])
+
+
+def recompress(hashes: np.ndarray, rounds: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Symbols of a text after some rounds, each with the range of words that it depends on.
+
+    Wherever those words occur, the same symbol arises from them.  Symbols that depend
+    on where the text begins or ends have a range from -1 or up to the number of words
+    plus one.  Neither end of the ranges ever decreases along the text.
+    """
+    n = len(hashes)
+    names, low, high = hashes, np.arange(n), np.arange(1, n + 1)
+    for turn in range(rounds):
+        # A run ends where its neighbours differ, so it depends on both of them.
+        heads = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
+        lengths = np.diff(heads, append=len(names))
+        low = np.append(-1, low)[heads]
+        high = np.append(high, n + 1)[heads + lengths]
+        names = names[heads]
+        runs = np.flatnonzero(lengths > 1)
+        names[runs] = mix(names[runs] * PLACES[61] + lengths[runs].astype(np.uint64))
+        # A left symbol looks at the next one, a right symbol at the one before.
+        left = (mix(names + PLACES[turn]) >> np.uint64(63)).astype(bool)
+        pairs = np.flatnonzero(left[:-1] & ~left[1:])
+        before, after = np.append(-1, low[:-1]), np.append(high[1:], n + 1)
+        low, high = np.where(left, low, before), np.where(left, after, high)
+        names[pairs] = mix(names[pairs] * PLACES[62] + names[pairs + 1] * PLACES[63])
+        single = np.ones(len(names), bool)
+        single[pairs + 1] = False
+        names, low, high = names[single], low[single], high[single]
+    return names, low, high
+
+
 def window_names(hashes: np.ndarray, window: int) -> np.ndarray:
-    """For every window of words, the least name of SYMBOLS symbols that lie inside it.
+    """For every window of words, a name that is the same wherever the window occurs.
 
-    A window's first and last word may belong to symbols that reach out of it, so only
-    symbols between them count.  They are at least (window - 4) / 2, and the same
-    wherever the window occurs.
+    It is the least among the symbols that depend on no word outside the window, each
+    taken with all words that it depends on.  After k rounds without runs, a window of
+    6 * 2**k - 5 words always holds such a symbol.  A window without one lies in a long
+    run and is named by all its words.
     """
     n = len(hashes)
     if n < window:
         return EMPTY
-    left = (mix(hashes) >> np.uint64(63)).astype(bool)
-    pairs = np.flatnonzero(left[:-1] & ~left[1:])
-    symbols = hashes.copy()
-    symbols[pairs] = mix(hashes[pairs] * PLACES[62] + hashes[pairs + 1] * PLACES[63])
-    starts = np.delete(np.arange(n), pairs + 1)
-    names = windows(symbols[starts], SYMBOLS)
-    ends = np.append(starts, n)[SYMBOLS:]
+    names, low, high = recompress(hashes, ((window + 5) // 6).bit_length() - 1)
     at = np.arange(n - window + 1)
-    first = np.searchsorted(starts, at + 1)
-    last = np.searchsorted(ends, at + window - 1, side="right") - 1
-    best = names[first]
+    first = np.searchsorted(low, at)
+    last = np.searchsorted(high, at + window, side="right") - 1
+    inside = (low >= 0) & (high <= n)
+    names = np.where(inside, names, 0)
+    names[inside] = mix(names[inside] ^ range_hashes(hashes, low[inside], high[inside]))
+    best = names[np.minimum(first, len(names) - 1)]
     for step in range(1, int((last - first).max()) + 1):
-        np.minimum(best, names[np.minimum(first + step, last)], out=best)
+        np.minimum(best, names[np.clip(first + step, 0, np.maximum(last, 0))], out=best)
+    without = np.flatnonzero(last < first)
+    if len(without):
+        best[without] = windows(hashes, window)[without]
     return best
 
 
+def names_of_texts(texts: list[np.ndarray], window: int, together: int = 65_536) -> Iterator[np.ndarray]:
+    """``window_names`` of every text.
+
+    Short texts are joined with a word between them, up to ``together`` words in all:
+    no window of a text holds that word, so no name depends on the neighbours.
+    """
+    between = np.zeros(1, np.uint64)
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    done = 0
+    while done < len(texts):
+        before = ends[done - 1] if done else 0
+        stop = max(done + 1, int(np.searchsorted(ends, before + together, side="right")))
+        names = window_names(np.concatenate([part for t in texts[done:stop] for part in (t, between)]), window)
+        for text, end in zip(texts[done:stop], ends[done:stop] - before, strict=True):
+            yield names[end - 1 - len(text):max(end - window, end - 1 - len(text))]
+        done = stop
+
+
 def _survey(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataFrame]:
     for docs in batches:
-        out = []
-        for key, check, text in zip(docs["id"], docs["check"], docs["text"], strict=True):
+        texts, sizes, digests, names = [], [], [], []
+        for text in docs["text"]:
             words = split_words(text)
-            names = EMPTY
-            if len(words) >= window:
-                hashes = word_hashes(words)
-                names, again = window_names(hashes, window), _later(windows(hashes, window))
-                names = np.concatenate([np.unique(names), np.unique(names[again])])  # twice if the text repeats itself
-            out.append((key, check, len(words), hashlib.sha256(b" ".join(words)).digest(), names.view(np.int64)))
-        yield pd.DataFrame(out, columns=["id", "check", "n_words", "digest", "names"])
+            sizes.append(len(words))
+            digests.append(hashlib.sha256(b" ".join(words)).digest())
+            texts.append(word_hashes(words) if len(words) >= window else EMPTY)
+        for hashes, found in zip(texts, names_of_texts(texts, window), strict=True):
+            again = found[_later(windows(hashes, window))]
+            names.append(np.concatenate([np.unique(found), np.unique(again)]).view(np.int64))  # twice if the text repeats itself
+        yield docs[["id", "check"]].assign(n_words=sizes, digest=digests, names=names)
 
 
 def _later(hashes: np.ndarray) -> np.ndarray:
@@ -81,16 +141,17 @@ def _later(hashes: np.ndarray) -> np.ndarray:
 def _candidates(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataFrame]:
     """Windows whose names repeat: first starts in the document with hashes, and all later starts."""
     for docs in batches:
-        starts, hashes, later = [], [], []
-        for text, names in zip(docs["text"], docs["names"], strict=True):
-            words = word_hashes(split_words(text))
+        starts, hashes, more, later = [], [], [], []
+        texts = [word_hashes(split_words(t)) for t in docs["text"]]
+        for words, names, shared in zip(texts, names_of_texts(texts, window), docs["names"], strict=True):
             found = windows(words, window)
             later.append(_later(found).astype(np.int32))
-            named = np.isin(window_names(words, window), np.asarray(names, np.int64).view(np.uint64))
+            named = np.isin(names, np.asarray(shared, np.int64).view(np.uint64))
             named[later[-1]] = False
             starts.append(np.flatnonzero(named).astype(np.int32))
             hashes.append(found[named].view(np.int64))
-        yield docs[["id", "check", "text"]].assign(starts=starts, hashes=hashes, later=later)
+            more.append(windows(mix(words), window)[named].view(np.int64))
+        yield docs[["id", "check", "text"]].assign(starts=starts, hashes=hashes, more=more, later=later)
 
 
 def cut_words(text: str, starts: np.ndarray, window: int) -> tuple[str, list[bytes], int]:
@@ -124,7 +185,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     n_removed and digest (SHA-256 of the kept words, joined by one space).  The second
     has id, check and ``rest``, the remaining text, of the documents that lose words.
 
-    A word goes if a window of ``window`` words (at least 16) that covers it starts
+    A word goes if a window of ``window`` words that covers it starts
     earlier as well, in a document with a smaller id or before it in the same one.
     Documents without an id are left whole and aren't compared; equal rows are treated
     alike, and rows that share an id but not their text aren't compared with each other.
@@ -144,12 +205,12 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     searched = rows.join(few(shared.select("id", "check"), BROADCAST_ROWS), ["id", "check"], "left_semi")  # before texts are shuffled
     found = stored(searched.join(shared, ["id", "check"]).mapInPandas(
         lambda b: _candidates(b, window),
-        "id long, check long, text string, starts array<int>, hashes array<long>, later array<int>"), "windows")
-    each = found.select("id", "check", F.explode(F.arrays_zip("starts", "hashes")).alias("w")).select(
-        "id", "check", F.col("w.starts").alias("start"), F.col("w.hashes").alias("hash"))
-    earliest = each.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
-    starts = each.join(earliest, "hash").where("id > first").groupBy("id", "check").agg(F.collect_set("start").alias("starts"))
-    cut = stored(found.drop("starts", "hashes").join(starts, ["id", "check"], "left").mapInPandas(
+        "id long, check long, text string, starts array<int>, hashes array<long>, more array<long>, later array<int>"), "windows")
+    each = found.select("id", "check", F.explode(F.arrays_zip("starts", "hashes", "more")).alias("w")).select(
+        "id", "check", F.col("w.starts").alias("start"), F.col("w.hashes").alias("hash"), F.col("w.more").alias("more"))
+    earliest = each.groupBy("hash", "more").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
+    starts = each.join(earliest, ["hash", "more"]).where("id > first").groupBy("id", "check").agg(F.collect_set("start").alias("starts"))
+    cut = stored(found.drop("starts", "hashes", "more").join(starts, ["id", "check"], "left").mapInPandas(
         lambda b: _cut(b, window), "id long, check long, rest string, n_removed long, digest binary"), "rests")
     cut = cut.dropDuplicates(["id", "check"])
     nothing = F.lit(hashlib.sha256(b"").digest())
