@@ -6,7 +6,7 @@ either side, anew in each round.  Names are hashes of what they stand for, so th
 in all documents without a dictionary.  Equal passages get equal symbols everywhere but
 near their edges, where a symbol may depend on words outside.  Each window of words is
 known by one high-level symbol that depends on no word outside it; a window whose symbol
-occurs once in the corpus can't repeat.  The few others are verified by 128-bit hashes of
+occurs once in the corpus can't repeat.  The few others are verified by 96-bit hashes of
 all their words, and the earliest start of each decides which words go.
 """
 
@@ -150,7 +150,7 @@ def _candidates(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.Dat
             named[later[-1]] = False
             starts.append(np.flatnonzero(named).astype(np.int32))
             hashes.append(found[named].view(np.int64))
-            more.append(windows(mix(words), window)[named].view(np.int64))
+            more.append((windows(mix(words), window)[named] >> np.uint64(32)).astype(np.uint32).view(np.int32))
         yield docs[["id", "check", "text"]].assign(starts=starts, hashes=hashes, more=more, later=later)
 
 
@@ -205,7 +205,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     searched = rows.join(few(shared.select("id", "check"), BROADCAST_ROWS), ["id", "check"], "left_semi")  # before texts are shuffled
     found = stored(searched.join(shared, ["id", "check"]).mapInPandas(
         lambda b: _candidates(b, window),
-        "id long, check long, text string, starts array<int>, hashes array<long>, more array<long>, later array<int>"), "windows")
+        "id long, check long, text string, starts array<int>, hashes array<long>, more array<int>, later array<int>"), "windows")
     each = found.select("id", "check", F.explode(F.arrays_zip("starts", "hashes", "more")).alias("w")).select(
         "id", "check", F.col("w.starts").alias("start"), F.col("w.hashes").alias("hash"), F.col("w.more").alias("more"))
     earliest = each.groupBy("hash", "more").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
