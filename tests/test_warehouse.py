@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches
+from vitrine.operators.cleaning import distinct_rows
 from vitrine.plans import warehouse as wh
+from vitrine.sources.raw import RawTables
 from vitrine.sources.store import VersionedWarehouse
 
 CASES = [
@@ -118,3 +120,20 @@ def test_fused_report_agrees_with_single_checks(spark, sf001, loaded):
         for r in job(spark, sf001).collect():
             key = ("views" if r.check_name.startswith("vw_") else section, r.check_name)
             assert rep[key].observed == str(r.observed) and rep[key].status == r.status
+
+
+def below_shuffle(df, capsys) -> str:
+    """What the plan does before its rows are first shuffled by key."""
+    df.explain()
+    return capsys.readouterr().out.split("Exchange hashpartitioning", 1)[1]
+
+
+def test_repeated_rows_are_dropped_after_the_shuffle(spark, sf001, capsys):
+    raw = RawTables(spark, sf001)
+    assert "Aggregate" not in below_shuffle(wh.label_customers(raw.shoppers, raw.state_facts), capsys)
+
+
+def test_distinct_rows_treat_nulls_and_zeros_as_distinct_does(spark):
+    rows = [(1, None, 0.0), (1, None, -0.0), (1, "a", float("nan")), (1, "a", float("nan")), (None, None, None), (None, None, None)]
+    df = spark.createDataFrame(rows, "k INT, t STRING, x DOUBLE")
+    assert distinct_rows(df).count() == df.distinct().count() == 3

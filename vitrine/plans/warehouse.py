@@ -131,7 +131,7 @@ def gate_reference(df: DataFrame, fk: str, parent: DataFrame, pk: str, rule: str
 
 
 def label_customers(shoppers: DataFrame, states: DataFrame) -> DataFrame:
-    return gate_reference(_passes(shoppers.distinct()), "customer_state", states, "state_code",
+    return gate_reference(_passes(cleaning.distinct_rows(shoppers)), "customer_state", states, "state_code",
                           "customer_state_not_a_state")
 
 
@@ -141,7 +141,7 @@ def label_orders(shop_orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def label_items(order_lines: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
-    src = _passes(order_lines.distinct().withColumn("shipping_limit_date", parse_timestamp("shipping_limit_date")))
+    src = _passes(cleaning.distinct_rows(order_lines).withColumn("shipping_limit_date", parse_timestamp("shipping_limit_date")))
     src = gate_reference(src, "product_id", products, "product_id", "product_missing")
     return gate_reference(src, "seller_id", sellers, "seller_id", "seller_missing")
 
@@ -175,7 +175,7 @@ class WarehouseLoad:
     def keys(self, name: str, table: DataFrame, key: str) -> DataFrame:
         """The distinct keys of a published parent, written so that joins read them as unique."""
         path = self.wh.table_path(self.version, f"keys_{name}")
-        observe_write(table.select(key).where(F.col(key).isNotNull()).distinct(), path)
+        observe_write(cleaning.distinct_rows(table.select(key).where(F.col(key).isNotNull())), path)
         return self.spark.read.parquet(path)
 
     def _states(self) -> DataFrame:
@@ -193,12 +193,12 @@ class WarehouseLoad:
         return self.keys("customers", self.put("dim_customers", src, self.raw.shoppers.columns), "customer_id")
 
     def _sellers(self, states: DataFrame) -> DataFrame:
-        src = gate_reference(_passes(self.raw.merchants.distinct()), "seller_state", states,
+        src = gate_reference(_passes(cleaning.distinct_rows(self.raw.merchants)), "seller_state", states,
                              "state_code", "seller_state_not_a_state")
         return self.keys("sellers", self.put("dim_sellers", src, self.raw.merchants.columns), "seller_id")
 
     def _products(self, categories: DataFrame) -> DataFrame:
-        filled = cleaning.fill_unknown(self.raw.catalog_products.distinct(), "product_category_name")
+        filled = cleaning.fill_unknown(cleaning.distinct_rows(self.raw.catalog_products), "product_category_name")
         src = gate_reference(_passes(filled), "product_category_name", categories,
                              "product_category_name", "category_not_a_category")
         return self.keys("products", self.put("dim_products", src, self.raw.catalog_products.columns), "product_id")
@@ -212,7 +212,7 @@ class WarehouseLoad:
                         self.raw.order_lines.columns)
 
     def _payments(self) -> DataFrame:
-        return self.put("dim_payments", _passes(self.raw.order_payments.distinct()),
+        return self.put("dim_payments", _passes(cleaning.distinct_rows(self.raw.order_payments)),
                         self.raw.order_payments.columns)
 
     def _reviews(self) -> DataFrame:
