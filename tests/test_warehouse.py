@@ -133,6 +133,12 @@ def test_repeated_rows_are_dropped_after_the_shuffle(spark, sf001, capsys):
     assert "Aggregate" not in below_shuffle(wh.label_customers(raw.shoppers, raw.state_facts), capsys)
 
 
+def test_first_reviews_are_chosen_after_the_shuffle(spark, sf001, capsys):
+    reviews = wh.label_reviews(RawTables(spark, sf001).ordered("order_reviews"))
+    plan = below_shuffle(reviews, capsys)
+    assert "Aggregate" not in plan and "Sort" not in plan
+
+
 def test_distinct_rows_treat_nulls_and_zeros_as_distinct_does(spark):
     rows = [(1, None, 0.0), (1, None, -0.0), (1, "a", float("nan")), (1, "a", float("nan")), (None, None, None), (None, None, None)]
     df = spark.createDataFrame(rows, "k INT, t STRING, x DOUBLE")
