@@ -228,7 +228,7 @@ class WarehouseLoad:
         return self.put("dim_economic_indicators", _passes(ind), ind.columns)
 
     def _geolocation(self) -> DataFrame:
-        return self.put("dim_geolocation", _passes(self.raw.zip_geo.distinct()),
+        return self.put("dim_geolocation", _passes(cleaning.distinct_rows(self.raw.zip_geo)),
                         self.raw.zip_geo.columns)
 
     def run(self, parallelism: int = 4) -> DataFrame:
