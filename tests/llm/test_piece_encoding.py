@@ -29,7 +29,20 @@ def test_chunks_give_the_best_path_of_the_whole_text(make_docs):
         whole = pieces.trace(normalized(text or ""), 0, 0)
         assert decode(parts[i], spelled) == (text or "")
         assert score(pieces, parts[i]) == pytest.approx(score(pieces, whole))
-        assert list(pieces.encode(normalized(text or ""))) == whole
+        assert list(pieces.encode([normalized(text or "")])[0]) == whole
+
+
+def test_many_words_are_searched_together_as_one_by_one(monkeypatch):
+    rng, pieces = random.Random(9), Pieces(read_model())
+    parts = ["the", "ing", "é", "\n", "con", "tion", "z", "漢", "🙂", ",", "▁", "\ud800", "\x00", "a" * 30]
+    words = sorted({"".join(rng.choice(parts) for _ in range(rng.randrange(1, 9))) for _ in range(3000)})
+    expected = [pieces.trace(w, 0, 0) for w in words]
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in pieces.trace_words(words)] == expected
+    # Texts of new words need no search of their own for each word.
+    searched = []
+    monkeypatch.setattr(pieces, "trace", lambda *a: searched.append(a))
+    pieces.encode([normalized(w) for w in words if len(w) < 60])
+    assert not searched
 
 
 def test_matrices_combine_in_any_order():

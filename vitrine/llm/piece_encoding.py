@@ -32,7 +32,9 @@ NEVER = float("-inf")
 #: Spaces and the characters after them, up to the next space.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Words whose ids a task remembers; it starts anew beyond.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
+#: Words that are searched together, and characters of the longest word among them.
+TOGETHER, LONG_WORD = 4_000, 64
 #: Documents that are handed on at a time.
 FEW = 500
 
@@ -74,6 +76,14 @@ class Pieces:
         self.starts = {text[:k]: -np.inf for text in self.found for k in range(1, len(text))}
         self.starts.update((text, score) for text, (score, _) in self.found.items())
         self.words: dict[str, bytes] = {}
+        # The beginnings as a tree: a node and the next character lead to a longer beginning.
+        number = {text: node for node, text in enumerate(["", *self.starts])}
+        steps = np.array([number[text[:-1]] << 21 | ord(text[-1]) for text in self.starts], np.int64)
+        order = np.argsort(steps)
+        self.steps, self.reached = steps[order], order.astype(np.int32) + 1
+        self.node_scores = np.array([-np.inf, *self.starts.values()])
+        self.node_ids = np.array([-1, *(self.found.get(text, (0, -1))[1] for text in self.starts)], np.int32)
+        self.byte_ids = np.array([self.bytes.get(b, -1) for b in range(256)], np.int32)
 
     def search(self, text: str, size: int, entry: int) -> tuple[list[float], list[int]]:
         """Best scores of all places when the first ``entry`` characters are covered, and where their last piece starts.
@@ -130,16 +140,85 @@ class Pieces:
             ids += [self.found[piece][1]] if piece in self.found else [self.bytes[b] for b in piece.encode("utf-8", "surrogatepass")]
         return ids
 
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of a whole text; word by word where no piece reaches into the next word, each distinct word once."""
+    def trace_words(self, words: list[str]) -> list[bytes]:
+        """Ids of the best path of each word, as ``trace`` finds them, for many short words at once."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(-sizes, kind="stable")  # the words that reach a place come first
+        words, sizes = [words[i] for i in order], sizes[order]
+        text = "".join(words)
+        chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        starts = np.cumsum(sizes) - sizes
+        room = np.repeat(starts + sizes, sizes) - np.arange(len(chars))
+        # For every place, the pieces that start there, by their length.
+        scores = np.full((self.longest, len(chars)), -np.inf)
+        nodes = np.zeros((self.longest, len(chars)), np.int32)
+        at, node = np.arange(len(chars)), np.zeros(len(chars), np.int64)
+        for k in range(self.longest):
+            inside = room[at] > k
+            at, node = at[inside], node[inside]
+            step = node << 21 | chars[at + k]
+            place = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            found = self.steps[place] == step
+            at, node = at[found], self.reached[place[found]].astype(np.int64)
+            scores[k, at], nodes[k, at] = self.node_scores[node], node
+        lone = scores[0] == -np.inf
+        scores[0, lone] = NO_PIECE
+        # The best score up to each place of all words, and the length of the last piece there.
+        reach = np.bincount(sizes, minlength=1)[::-1].cumsum()[::-1]
+        best = np.zeros((len(reach), len(words)))
+        last = np.zeros((len(reach), len(words)), np.int8)
+        for end in range(1, len(reach)):
+            n = reach[end]
+            top, back = np.full(n, -np.inf), np.zeros(n, np.int8)
+            for k in range(min(self.longest, end), 0, -1):
+                score = best[end - k, :n] + scores[k - 1].take(starts[:n] + (end - k))
+                np.copyto(back, k, where=score > top)
+                np.maximum(top, score, out=top)
+            best[end, :n], last[end, :n] = top, back
+        lengths, which, end = np.zeros(len(chars), np.int64), np.arange(len(words)), sizes.copy()
+        while len(which):
+            k = last[end[which], which]
+            end[which] -= k
+            lengths[starts[which] + end[which]] = k
+            which = which[end[which] > 0]
+        begin = np.flatnonzero(lengths)
+        ids, spelled = self.node_ids[nodes[lengths[begin] - 1, begin]], lone[begin] & (lengths[begin] == 1)
+        rest = "".join(map(text.__getitem__, begin[spelled])).encode("utf-8", "surrogatepass")
+        code = chars[begin]
+        counts = np.where(spelled, 1 + (code >= 0x80) + (code >= 0x800) + (code >= 0x10000), 1)
+        ids = np.repeat(ids, counts)
+        ids[np.repeat(spelled, counts)] = self.byte_ids[np.frombuffer(rest, np.uint8)]
+        cuts = 4 * np.append(0, np.cumsum(counts))[np.searchsorted(begin, np.append(starts, len(chars)))]
+        data, out = ids.tobytes(), [b""] * len(words)
+        for i, low, high in zip(order.tolist(), cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+            out[i] = data[low:high]
+        return out
+
+    def learn(self, words: set[str]) -> None:
+        """Remembers the ids of new words."""
+        short = [w for w in words if len(w) <= LONG_WORD]
+        for at in range(0, len(short), TOGETHER):
+            part = short[at:at + TOGETHER]
+            self.words.update(zip(part, self.trace_words(part), strict=True))
+        self.words.update((w, array("i", self.trace(w, 0, 0)).tobytes()) for w in words if len(w) > LONG_WORD)
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of whole texts; word by word where no piece reaches into the next word, each distinct word once."""
         if not self.by_word:
-            return np.array(self.trace(text, 0, 0), np.int32)
-        words, known = WORD.findall(text), self.words
+            return [np.array(self.trace(text, 0, 0), np.int32) for text in texts]
+        known, out = self.words, []
         if len(known) > REMEMBERED:
             known.clear()
-        for word in set(words).difference(known):
-            known[word] = array("i", self.trace(word, 0, 0)).tobytes()
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
+        for at in range(0, len(texts), 50):  # few enough to stay in the processor's cache
+            split = [WORD.findall(text) for text in texts[at:at + 50]]
+            found = [[*map(known.get, words)] for words in split]
+            missing = [[i for i, ids in enumerate(parts) if ids is None] for parts in found]
+            self.learn({words[i] for words, new in zip(split, missing, strict=True) for i in new})
+            for words, parts, new in zip(split, found, missing, strict=True):
+                for i in new:
+                    parts[i] = known[words[i]]
+                out.append(np.frombuffer(b"".join(parts), np.int32))
+        return out
 
 
 def normalized(text: str) -> str:
@@ -170,7 +249,7 @@ def encode_texts(docs: DataFrame, model: bytes, key: str = "doc_id", text: str =
         for batch in batches:
             for at in range(0, len(batch), FEW):
                 part = batch[at:at + FEW]
-                yield pd.DataFrame({"key": part["key"], "row": part["row"], "parts": 1, "part": 0, "ids": [pieces.encode(normalized(x)) for x in part["text"]]})
+                yield pd.DataFrame({"key": part["key"], "row": part["row"], "parts": 1, "part": 0, "ids": pieces.encode([*map(normalized, part["text"])])})
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Chunks with the characters after them that a piece may reach."""
