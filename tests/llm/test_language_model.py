@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -10,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitrine.llm.language_model import (
-    GRAMS, ORDER, block_words, bucket, contexts, document_scores, gram_costs, known_words, log_chances, merged_words, packed,
-    score_documents, unpacked, word_buckets,
+    GRAMS, ORDER, PIECE, block_words, bucket, contexts, document_scores, gram_costs, known_words, log_chances, merged_words, packed,
+    predicted, running_text, score_documents, summed_costs, text_grams, unpacked, word_buckets,
 )
 
 
@@ -142,3 +143,23 @@ def test_held_out_documents_are_likelier_than_the_same_letters_in_another_order(
 
 def test_every_document_is_scored(spark, sf0001):
     assert document_scores(spark, sf0001).count() == spark.read.parquet(f"{sf0001}/documents.parquet").count()
+
+
+def test_long_texts_take_little_memory_beside_themselves():
+    rng = np.random.default_rng(4)
+    words = sorted([b"\n", *(b"word%d" % i for i in range(2000))])
+    sizes = rng.integers(1, 3000, 700)
+    codes = rng.integers(1, len(words), sizes.sum()).astype(np.int32)
+    codes[np.cumsum(sizes) - 1] = 0
+    tracemalloc.start()
+    text, ends = running_text(words, codes, sizes)
+    assert tracemalloc.get_traced_memory()[1] < 6 * len(text)
+    grams = np.unique(np.concatenate([np.unique(piece) for _, piece in text_grams(text)]))
+    costs = (grams % 1000).astype(np.float32)
+    tracemalloc.reset_peak()
+    before = tracemalloc.get_traced_memory()[0]
+    found = summed_costs(text, ends, grams, costs)
+    assert tracemalloc.get_traced_memory()[1] - before < 2 * len(text) + 64 * PIECE
+    tracemalloc.stop()
+    each = np.concatenate([piece for _, piece in text_grams(text)]) % 1000 * predicted(ends, len(text))[ORDER:]
+    assert len(text) > 4 * PIECE and found == pytest.approx(np.add.reduceat(each, np.append(ORDER, ends[:-1]) - ORDER))

@@ -19,8 +19,9 @@ from __future__ import annotations
 import math
 import uuid
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import count
 from typing import Any
 
 import numpy as np
@@ -28,7 +29,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.common import exact_id, fold, read_table, split_words, stored
+from vitrine.llm.common import encode, exact_id, fold, read_table, stored
 
 #: A document's end is a word of its own, which no other word can be.
 END = b"\n"
@@ -37,8 +38,8 @@ ORDER = 5
 #: Contexts up to this length have at most 2**24 grams, whatever the corpus, so all tasks share their counts.
 SHARED = 2
 BLOCK_BYTES = 16 << 20
-#: Places of the running text that are coded at once.
-PIECE = 4 << 20
+#: Places of the running text, or grams, that are worked on at once.  Together with the block this bounds a task's memory.
+PIECE = 1 << 20
 #: Buckets of grams for each root of the number of blocks, since distinct grams grow about as the root of the corpus.
 BUCKETS = 16
 #: Blocks whose grams come together in one group.
@@ -52,11 +53,9 @@ def _coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = ["block", "ids", "held", "sizes", "codes", "words", "counts"]
 
     def block(rows: list[tuple], codes: list[np.ndarray], places: dict[bytes, int]) -> pd.DataFrame:
-        counts = np.zeros(len(places), np.int64)
-        for (_, held, _), found in zip(rows, codes, strict=True):
-            if not held:
-                np.add.at(counts, found, 1)
         ids, held, sizes = zip(*rows, strict=True)
+        learnt = [found for found, out in zip(codes, held, strict=True) if not out]
+        counts = np.bincount(np.concatenate(learnt or [np.zeros(0, np.int32)]), minlength=len(places))
         words = sorted(places)
         order = np.fromiter(map(places.__getitem__, words), np.int32, len(words))
         rank = np.empty_like(order)
@@ -64,25 +63,22 @@ def _coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return pd.DataFrame([(uuid.uuid4().int >> 65, list(ids), list(held), list(sizes), rank[np.concatenate(codes)].tobytes(),
                               words, counts[order])], columns=columns)
 
-    rows, codes, places, size = [], [], {}, 0
+    rows, codes, places, size = [], [], defaultdict(count().__next__), 0
     for docs in batches:
         for key, held, text in zip(docs["id"], docs["held"], docs["text"], strict=True):
-            words = split_words(text.translate(_LOWER) if text else text)
+            words = encode(text).lower().split()  # only A-Z change in bytes
             words.append(END)
-            found = np.fromiter((places.setdefault(w, len(places)) for w in words), np.int32, len(words))
+            found = np.fromiter(map(places.__getitem__, words), np.int32, len(words))
             rows.append((key, bool(held), len(words)))
             codes.append(found)
             size += len(text or "") + 1
             if size >= BLOCK_BYTES:
                 yield block(rows, codes, places)
-                rows, codes, places, size = [], [], {}, 0
+                rows, codes, places, size = [], [], defaultdict(count().__next__), 0
     if rows:
         yield block(rows, codes, places)
 
 
-_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
-
-
 def _ending(grams: np.ndarray, size: int) -> np.ndarray:
     """The last ``size`` bytes of grams."""
     return grams & ((1 << 8 * size) - 1)
@@ -161,7 +157,7 @@ def running_text(words: list[bytes], codes: np.ndarray, sizes: np.ndarray) -> tu
     first byte.  Only its first byte is predicted.
     """
     spelled = [END * ORDER if w == END else w + b" " for w in words]
-    text = END * ORDER + b"".join(map(spelled.__getitem__, codes.tolist()))
+    text = END * ORDER + b"".join(b"".join(map(spelled.__getitem__, codes[at:at + PIECE // 16].tolist())) for at in range(0, len(codes), PIECE // 16))
     lengths = np.fromiter(map(len, spelled), np.int64, len(spelled))[codes]
     return np.frombuffer(text, np.uint8), ORDER + np.cumsum(np.add.reduceat(lengths, np.cumsum(sizes) - sizes))
 
@@ -186,6 +182,18 @@ def predicted(ends: np.ndarray, size: int) -> np.ndarray:
     return places
 
 
+def summed_costs(text: np.ndarray, ends: np.ndarray, grams: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """Sum of the costs of each document's grams, which are all among the ascending ``grams``."""
+    places, sums = predicted(ends, len(text)), np.zeros(len(ends))
+    for at, piece in text_grams(text):
+        wanted = places[at:at + len(piece)]
+        cost = np.zeros(len(piece))
+        cost[wanted] = costs[np.searchsorted(grams, piece[wanted])]
+        first, stop = np.searchsorted(ends, [at, at + len(piece) - 1], side="right")  # documents of the first and last place
+        sums[first:stop + 1] += np.add.reduceat(cost, np.append(at, ends[first:stop]) - at)
+    return sums
+
+
 def packed(numbers: np.ndarray) -> bytes:
     """Numbers below 2**48: the first bytes of all, then the second ones, and so on.
 
@@ -212,16 +220,16 @@ def _block_counts(block: tuple) -> tuple[np.ndarray, np.ndarray]:
     text, ends = running_text(list(block.words), np.frombuffer(block.codes, np.int32), np.asarray(block.sizes, np.int64))
     places = predicted(ends, len(text))
     training = np.repeat(~np.asarray(block.held, bool), np.diff(ends, prepend=ORDER))
-    grams, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
     for at, piece in text_grams(text):
         wanted, learnt = places[at:at + len(piece)], training[at - ORDER:at - ORDER + len(piece)]
         for part, weight in ((piece[wanted & learnt], 1), (piece[wanted & ~learnt], 0)):
             part.sort()
             starts = np.flatnonzero(np.diff(part, prepend=-1))
-            grams = np.concatenate([grams, part[starts]])
-            counts = np.concatenate([counts, weight * np.diff(starts, append=len(part))])
-        grams, counts = _summed(grams, counts)
-    return grams, counts
+            found.append((part[starts], weight * np.diff(starts, append=len(part))))
+        if sum(len(grams) for grams, _ in found[1:]) > max(PIECE, len(found[0][0])):
+            found = [_summed(*map(np.concatenate, zip(*found, strict=True)))]
+    return _summed(*map(np.concatenate, zip(*found, strict=True)))
 
 
 def block_grams(blocks: DataFrame, n_buckets: int) -> DataFrame:
@@ -377,14 +385,11 @@ def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text
         keys = np.concatenate([unpacked(g) for g in found["grams"]])
         order = np.argsort(keys)
         keys, values = keys[order], np.concatenate([np.frombuffer(c, np.float32) for c in found["costs"]])[order]
-        places, cost = predicted(ends, len(text)), np.zeros(len(text))
-        for at, piece in text_grams(text):
-            wanted = places[at:at + len(piece)]
-            cost[at:at + len(piece)][wanted] = values[np.searchsorted(keys, piece[wanted])]
+        scores = summed_costs(text, ends, keys, values)
         return pd.DataFrame({"id": list(row["ids"]),
                              "held_out": list(row["held"]), "n_tokens": sizes, "n_known": known,
                              "train_tokens": n_all, "base_score": base,
-                             "score": np.add.reduceat(cost, np.concatenate([[ORDER], ends[:-1]]))})
+                             "score": scores})
 
     return (blocks.drop("counts").join(known_words(words, merged, parts), "block").groupBy("block").cogroup(costs.groupBy("block"))
             .applyInPandas(summed, "id string, held_out boolean, n_tokens long, n_known long, train_tokens long, "
