@@ -72,3 +72,10 @@ def test_only_proposed_phrases_and_their_border_are_counted(spark):
     assert found(some) == {("en", b"a b"): 2, ("en", b"b a"): 2}
     more = some.with_phrases(spark.createDataFrame([("en", b"b a")], "lang string, phrase binary"))
     assert found(more, some) == {("en", b"a b a"): 1, ("en", b"b a b"): 1}
+
+
+def test_many_phrases_are_handed_on_in_small_batches():
+    text = b" ".join(b"w%d" % i for i in range(70_000))
+    batches = list(count_phrases([("en", text)], 2))
+    assert max(b.num_rows for b in batches) <= 32_768
+    assert sum(b.num_rows for b in batches) == 1 + 70_000 + 69_999

@@ -31,6 +31,9 @@ from vitrine.llm.shingles import PLACES, mix
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 TO_POINTS = bytes.maketrans(PIECE_ENDS, b"." * len(PIECE_ENDS))
 
+#: Phrases that are handed on at a time.
+BATCH = 32_768
+
 COUNTS = pa.schema([("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.binary()), ("n", pa.int64())])
 COUNT_COLUMNS = "lang string, words int, phrase binary, n long"
 
@@ -111,13 +114,17 @@ def count_phrases(rows: Iterable[tuple[str, bytes]], longest: int, proposed: Pro
         return pa.record_batch([pa.array(langs, pa.string()), pa.array(np.full(len(n), length, np.int32)),
                                 pa.array(phrases, pa.binary()), pa.array(n.astype(np.int64))], COUNTS)
 
+    def in_parts(places: np.ndarray) -> Iterator[np.ndarray]:
+        return (places[at:at + BATCH] for at in range(0, len(places), BATCH))
+
     def is_open(codes: np.ndarray, by: Proposals | None) -> np.ndarray:
         return np.ones(len(codes), bool) if by is None else by.holds(codes)
 
     if counted is None:
         own = {lang: int(times[[i for w, i in ids.items() if w != b"."]].sum()) for lang, ids in known.items()}
         yield batch(0, np.array(list(own), object), [b""] * len(own), np.array(list(own.values())))
-        yield batch(1, langs[real], words[real], times[real])
+        for part in in_parts(real):
+            yield batch(1, langs[part], words[part], times[part])
     sums = codes * PLACES[0]
     shown, old = (is_open(mix(sums), p) for p in (proposed, counted))
     shown[words == b"."] = False
@@ -133,8 +140,9 @@ def count_phrases(rows: Iterable[tuple[str, bytes]], longest: int, proposed: Pro
         begin = at[first]
         sums = sum(codes[stream[begin + k]] * PLACES[k] for k in range(length))
         new = np.arange(len(first)) if counted is None else np.flatnonzero(~(old[left[first]] & old[right[first]]))
-        phrases = [b" ".join(p) for p in zip(*(words[stream[begin[new] + k]] for k in range(length)), strict=True)]
-        yield batch(length, langs[stream[begin[new]]], phrases, n[new])
+        for part in in_parts(new):
+            phrases = [b" ".join(p) for p in zip(*(words[stream[begin[part] + k]] for k in range(length)), strict=True)]
+            yield batch(length, langs[stream[begin[part]]], phrases, n[part])
         shown, old = (is_open(mix(sums), p) for p in (proposed, counted))
         if counted is not None:
             shown[new], old[new] = True, False
@@ -142,10 +150,11 @@ def count_phrases(rows: Iterable[tuple[str, bytes]], longest: int, proposed: Pro
 
 
 def phrase_counts(texts: DataFrame, longest: int, proposed: Proposals | None = None, counted: Proposals | None = None,
-                  least: int = 1, chunk: int = 1 << 23) -> DataFrame:
+                  least: int = 1, chunk: int = 1 << 21) -> DataFrame:
     """Phrases of the (lang, text) rows found ``least`` times, with their exact counts; see ``count_phrases``.
 
-    Tasks count ``chunk`` bytes of text at a time, so a frequent phrase is moved once for each.
+    Tasks count ``chunk`` bytes of text at a time, which bounds their memory; the counts of a
+    task's chunks are added up before they are shuffled.
     """
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
