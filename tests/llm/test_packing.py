@@ -62,3 +62,9 @@ def test_documents_fit_into_few_sequences(spark, sf0001):
     rows = packed_documents(spark, sf0001).collect()
     assert len({r.doc_id for r in rows}) == spark.read.parquet(f"{sf0001}/documents.parquet").count()
     assert check_places(rows, 4096) <= -(-sum(r.length for r in rows) // 4096) + 2
+
+
+def test_words_are_tokenized_by_tasks_only(make_docs, monkeypatch):
+    monkeypatch.setattr("vitrine.llm.packing.WordTokenizer.__init__", None)  # holds for the driver only
+    assert sorted((r.doc_id, r.length > 1) for r in tokenize(make_docs([(1, "some words"), (2, None)]), read_tokenizer()).collect()) == [(1, True), (2, False)]
+    assert tokenize(make_docs([]), read_tokenizer()).count() == 0

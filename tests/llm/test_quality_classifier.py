@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from vitrine.llm.quality_classifier import Features, document_quality_scores, quality_score, train
@@ -40,3 +41,12 @@ def test_labels_of_held_out_documents(spark, sf0001):
     labels = spark.read.parquet(f"{sf0001}/labels.parquet")
     found = scores.join(labels, "doc_id").where("held_out").select("predicted", "quality").collect()
     assert sum(r.predicted == r.quality for r in found) >= 0.8 * len(found)
+
+
+def test_the_model_is_fitted_by_a_task(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "good words here" if i % 2 else "bad $$$ text") for i in range(40)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 AS int) AS quality")
+    monkeypatch.setattr("vitrine.llm.quality_classifier._calibrate", None)  # holds for the driver only
+    model = train(docs, labels, F.lit(True))
+    assert model.probability(Features().of("good words here")) > 0.8 > 0.2 > model.probability(Features().of("bad $$$ text"))
+    assert train(docs, labels, F.lit(False)).probability(Features().of("good")) == pytest.approx(0.5)

@@ -37,8 +37,8 @@ def fold(id_column: str, folds: int) -> Column:
     return F.pmod(F.crc32(F.col(id_column).cast("string").cast("binary")), F.lit(folds))
 
 
-def common_words(docs: DataFrame, text: str, split: Callable[[str | None], list[bytes]], sample: int = 2000, most: int = 100_000) -> list[bytes]:
-    """The words found oftenest in ``sample`` documents, at most ``most``.
+def common_words(docs: DataFrame, text: str, split: Callable[[str | None], list[bytes]], sample: int = 2000, most: int = 100_000) -> DataFrame:
+    """The words found oftenest in ``sample`` documents, at most ``most``, in one partition: (word, n).
 
     Tasks that would all work out the same words can start with these; they must not
     influence a result.
@@ -51,7 +51,7 @@ def common_words(docs: DataFrame, text: str, split: Callable[[str | None], list[
         yield pd.DataFrame({"word": list(found), "n": list(found.values())})
 
     counts = docs.select(F.col(text).alias("text")).limit(sample).mapInPandas(count, "word binary, n long")
-    return [bytes(r.word) for r in counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most).collect()]
+    return counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most)
 
 
 def few(df: DataFrame, most: int) -> DataFrame:

@@ -13,6 +13,7 @@ documents there are.  Where nothing fits exactly, the largest piece that fits go
 from __future__ import annotations
 
 import os
+import pickle
 import re
 import zlib
 from collections import Counter
@@ -78,6 +79,20 @@ class WordTokenizer:
             yield b"".join(map(self.known.__getitem__, words))
 
 
+def common_ids(docs: DataFrame, spec: str, text: str = "text") -> bytes:
+    """Pickled ids of the words that many documents share, for ``WordTokenizer``.
+
+    A task tokenizes them: on the driver, the tokenizer would leave its memory taken for
+    the rest of the session.
+    """
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words = [word for rows in batches for word in rows["word"]]
+        yield pd.DataFrame({"known": [pickle.dumps(WordTokenizer(spec).learn(words))]})
+
+    found = common_words(docs, text, WordTokenizer.words).mapInPandas(learn, "known binary").first()
+    return bytes(found.known) if found else pickle.dumps({})
+
+
 def tokenize(docs: DataFrame, spec: str, key: str = "doc_id", text: str = "text", length: int = 4096,
              end_id: int = 1, keep_ids: bool = False) -> DataFrame:
     """Pieces of at most ``length`` tokens of every document, each ended by ``end_id``.
@@ -88,10 +103,10 @@ def tokenize(docs: DataFrame, spec: str, key: str = "doc_id", text: str = "text"
     rows are tokenized one by one.
     """
     end = np.array([end_id], "<u4").tobytes()
-    common = docs.sparkSession.sparkContext.broadcast(WordTokenizer(spec).learn(common_words(docs, text, WordTokenizer.words)))
+    common = docs.sparkSession.sparkContext.broadcast(common_ids(docs, spec, text))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(spec, common.value)
+        tokenizer = WordTokenizer(spec, pickle.loads(common.value))
         for rows in batches:
             out = []
             for name, ids in zip(rows["key"], tokenizer.ids(rows["text"].tolist()), strict=True):

@@ -143,11 +143,16 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, text: str = "text"
                      for x in (text, _passage(text))]
             yield pd.DataFrame(found, columns=["label", "id", "found"])
 
-    # At most 4 * max_per_class rows return, and half as many ids are broadcast.
-    rows = (texts.join(F.broadcast(sample), key).select(key, label, "__text")
-            .mapInPandas(described, "label int, id long, found binary").collect())
-    rows.sort(key=lambda r: (r.id, r.found))
-    return fit([(np.frombuffer(r.found, np.int32), r.label) for r in rows], sizes)
+    def fitted(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = sorted(zip(rows["id"], rows["found"], rows["label"], strict=True), key=lambda r: r[:2])
+        model = fit([(np.frombuffer(found, np.int32), y) for _, found, y in rows], sizes)
+        return pd.DataFrame([(model.weights.tobytes(), model.bias, model.slope, model.offset)], columns=["weights", "bias", "slope", "offset"])
+
+    # One task gets at most 4 * max_per_class rows, and half as many ids are broadcast.  Only the model returns.
+    found = (texts.join(F.broadcast(sample), key).select(key, label, "__text")
+             .mapInPandas(described, "label int, id long, found binary").groupBy()
+             .applyInPandas(fitted, "weights binary, bias double, slope double, offset double").first())
+    return Model(np.frombuffer(found.weights), found.bias, found.slope, found.offset) if found else fit([], sizes)
 
 
 def quality_score(model: Model) -> callable:
