@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from vitrine.llm.phrases import Proposals, collocations, count_phrases, document_collocations, frequent_phrases
+from vitrine.llm.phrases import Proposals, collocations, count_phrases, document_collocations, frequent_phrases, stretches
 
 
 def by_brute_force(rows, least=30, longest=4, best=2000):
@@ -79,3 +79,21 @@ def test_many_phrases_are_handed_on_in_small_batches():
     batches = list(count_phrases([("en", text)], 2))
     assert max(b.num_rows for b in batches) <= 32_768
     assert sum(b.num_rows for b in batches) == 1 + 70_000 + 69_999
+
+
+def test_long_texts_are_cut_only_where_pieces_end(spark):
+    rng = random.Random(5)
+    # Text made up for this test, with characters of one to four bytes and all ends of pieces.
+    text = "".join(rng.choice("abcé漢😀 \t") * 3 + rng.choice(["", "", "", *".,;:!?\n\x0b\x0c\r"]) for _ in range(60_000))
+    unbroken = "no end " * 5_000
+    df = spark.createDataFrame([("a", text), ("b", unbroken), ("c", ""), ("d", "short")], "lang string, text string")
+    found = defaultdict(list)
+    for row in stretches(df).collect():
+        found[row.lang].append(row.text)
+    assert "".join(found["a"]) == text
+    assert max(map(len, found["a"])) < 2_000
+    assert all(part[-1] in ".,;:!?\n\x0b\x0c\r" for part in found["a"][:-1])
+    assert (found["b"], found["c"], found["d"]) == ([unbroken], [""], ["short"])
+    # Bytes made up for this test that are no UTF-8 stay as they are.
+    broken = df.limit(1).selectExpr("lang", "CAST(unhex(repeat('FF2E41', 2000)) AS STRING) AS text")
+    assert [bytes(r.text) for r in stretches(broken).selectExpr("CAST(text AS BINARY) AS text").collect()] == [b"\xff.A" * 2000]

@@ -15,12 +15,12 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import count
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -31,6 +31,9 @@ from vitrine.llm.shingles import PLACES, mix
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 TO_POINTS = bytes.maketrans(PIECE_ENDS, b"." * len(PIECE_ENDS))
 
+#: A stretch of text: 1024 characters and the rest of the piece that they end in.
+STRETCH = r"(?s).{1,1024}+[^.,;:!?\n\x0b\f\r]*+[.,;:!?\n\x0b\f\r]?+"
+
 #: Phrases that are handed on at a time.
 BATCH = 32_768
 
@@ -58,14 +61,6 @@ class Proposals:
         place = codes % np.uint64(8 * len(self.bits))
         return (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
-    def column(self) -> Column:
-        """Whether a row's phrase is among these."""
-        @F.pandas_udf("boolean")
-        def held(langs: pd.Series, phrases: pd.Series) -> pd.Series:
-            return pd.Series(self.holds(phrase_codes(langs, phrases)))
-
-        return held("lang", "phrase")
-
     def with_phrases(self, phrases: DataFrame) -> Proposals:
         """These and the given phrases (lang, phrase), whose bits are found on the executors."""
         size = 8 * len(self.bits)
@@ -83,6 +78,17 @@ class Proposals:
         return Proposals(bits)
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the distinct keys, in order: a place of each and how often it occurs; and for every key, which of them it is."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    starts = np.flatnonzero(np.concatenate([np.ones(min(1, len(keys)), bool), ordered[1:] != ordered[:-1]]))
+    times = np.diff(starts, append=len(keys))
+    which = np.empty(len(keys), np.int64)
+    which[order] = np.repeat(np.arange(len(starts)), times)
+    return order[starts], times, which
+
+
 def count_phrases(rows: Iterable[tuple[str, bytes]], longest: int, proposed: Proposals | None = None,
                   counted: Proposals | None = None) -> Iterator[pa.RecordBatch]:
     """Occurrences of words and phrases in (language, text) rows, and of all words under 0 ``words``.
@@ -91,28 +97,27 @@ def count_phrases(rows: Iterable[tuple[str, bytes]], longest: int, proposed: Pro
     every phrase without proposals.  Where an earlier pass ``counted`` those of fewer
     proposals, only what these left out is counted, and every such phrase is built on.
     """
-    number, known = count(), {}
-    parts = []
+    texts, totals = defaultdict(list), {}
     for lang, text in rows:
-        if lang not in known:
-            known[lang] = defaultdict(number.__next__)
-        words = text.lower().translate(TO_POINTS).replace(b".", b" . ").split()
-        words.append(b".")
-        parts.append(np.fromiter(map(known[lang].__getitem__, words), np.int64, len(words)))
-    if not parts:
+        texts[lang].append(text)
+    if not texts:
         return
-    stream, size = np.concatenate(parts), next(number)
-    words, langs, codes = np.empty(size, object), np.empty(size, object), np.empty(size, np.uint64)
-    for lang, ids in known.items():
-        seed = xxh3_64_intdigest(lang.encode())
-        for word, i in ids.items():
-            words[i], langs[i], codes[i] = word, lang, xxh3_64_intdigest(word, seed)
-    times = np.bincount(stream, minlength=size)
-    real = np.flatnonzero(words != b".")
-
-    def batch(length: int, langs: np.ndarray, phrases: np.ndarray | list, n: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(langs, pa.string()), pa.array(np.full(len(n), length, np.int32)),
-                                pa.array(phrases, pa.binary()), pa.array(n.astype(np.int64))], COUNTS)
+    streams, words, langs, codes = [], [], [], []
+    for lang, own in texts.items():
+        split = b".".join([*own, b""]).lower().translate(TO_POINTS).replace(b".", b" . ").split()
+        totals[lang] = len(split) - split.count(b".")
+        coded = pa.array(split, pa.binary()).dictionary_encode()
+        streams.append(coded.indices.to_numpy() + np.int64(len(words)))
+        new, seed = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), xxh3_64_intdigest(lang.encode())
+        words += new
+        langs += [lang] * len(new)
+        codes += [xxh3_64_intdigest(word, seed) for word in new]
+    stream, codes = np.concatenate(streams), np.array(codes, np.uint64)
+    times, ends = np.bincount(stream), np.array([word == b"." for word in words])
+    lang_of, word_of, blank = pa.array(langs, pa.string()), pa.array(words, pa.binary()), pa.scalar(b" ", pa.binary())
+
+    def batch(length: int, langs: pa.Array, phrases: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([langs, pa.array(np.full(len(n), length, np.int32)), phrases, pa.array(n.astype(np.int64))], COUNTS)
 
     def in_parts(places: np.ndarray) -> Iterator[np.ndarray]:
         return (places[at:at + BATCH] for at in range(0, len(places), BATCH))
@@ -121,19 +126,18 @@ def count_phrases(rows: Iterable[tuple[str, bytes]], longest: int, proposed: Pro
         return np.ones(len(codes), bool) if by is None else by.holds(codes)
 
     if counted is None:
-        own = {lang: int(times[[i for w, i in ids.items() if w != b"."]].sum()) for lang, ids in known.items()}
-        yield batch(0, np.array(list(own), object), [b""] * len(own), np.array(list(own.values())))
-        for part in in_parts(real):
-            yield batch(1, langs[part], words[part], times[part])
+        yield batch(0, pa.array(list(totals), pa.string()), pa.array([b""] * len(totals), pa.binary()), np.array(list(totals.values())))
+        for part in in_parts(np.flatnonzero(~ends)):
+            yield batch(1, lang_of.take(pa.array(part)), word_of.take(pa.array(part)), times[part])
     sums = codes * PLACES[0]
     shown, old = (is_open(mix(sums), p) for p in (proposed, counted))
-    shown[words == b"."] = False
+    shown[ends] = False
     at, gram = np.arange(len(stream)), stream  # where phrases of the present length begin, and which they are
     for length in range(2, longest + 1):
         next_to = np.flatnonzero(at[1:] == at[:-1] + 1)
         pair = next_to[shown[gram[next_to]] & shown[gram[next_to + 1]]]
         left, right = gram[pair], gram[pair + 1]
-        _, first, ids, n = np.unique(left * len(shown) + right, return_index=True, return_inverse=True, return_counts=True)
+        first, n, ids = distinct(left * len(shown) + right)
         if not len(first):
             return
         at = at[pair]
@@ -141,14 +145,24 @@ def count_phrases(rows: Iterable[tuple[str, bytes]], longest: int, proposed: Pro
         sums = sum(codes[stream[begin + k]] * PLACES[k] for k in range(length))
         new = np.arange(len(first)) if counted is None else np.flatnonzero(~(old[left[first]] & old[right[first]]))
         for part in in_parts(new):
-            phrases = [b" ".join(p) for p in zip(*(words[stream[begin[part] + k]] for k in range(length)), strict=True)]
-            yield batch(length, langs[stream[begin[part]]], phrases, n[part])
+            parts = [pa.array(stream[begin[part] + k]) for k in range(length)]
+            yield batch(length, lang_of.take(parts[0]), pc.binary_join_element_wise(*map(word_of.take, parts), blank), n[part])
         shown, old = (is_open(mix(sums), p) for p in (proposed, counted))
         if counted is not None:
             shown[new], old[new] = True, False
         gram = ids
 
 
+def stretches(texts: DataFrame) -> DataFrame:
+    """The (lang, text) rows with long texts cut where pieces end, so that no phrase is cut.
+
+    Rows reach Python by the thousands at a time; short ones keep that small, however long
+    the documents are.  A text that isn't valid UTF-8 stays whole, as it is.
+    """
+    cut = F.when(F.is_valid_utf8("text"), F.regexp_extract_all("text", F.lit(STRETCH), F.lit(0))).otherwise(F.array("text"))
+    return texts.select("lang", F.explode_outer(cut).alias("text")).select("lang", F.coalesce("text", F.lit("")).alias("text"))
+
+
 def phrase_counts(texts: DataFrame, longest: int, proposed: Proposals | None = None, counted: Proposals | None = None,
                   least: int = 1, chunk: int = 1 << 21) -> DataFrame:
     """Phrases of the (lang, text) rows found ``least`` times, with their exact counts; see ``count_phrases``.
@@ -159,15 +173,16 @@ def phrase_counts(texts: DataFrame, longest: int, proposed: Proposals | None = N
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                rows.append((lang, text.as_py()))
-                size += len(rows[-1][1])
+            for row in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns), strict=True):
+                rows.append(row)
+                size += len(row[1])
                 if size >= chunk:
                     yield from count_phrases(rows, longest, proposed, counted)
                     rows, size = [], 0
         yield from count_phrases(rows, longest, proposed, counted)
 
-    return (texts.mapInArrow(count_texts, COUNT_COLUMNS).groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+    rows = stretches(texts).select("lang", F.col("text").cast("binary").alias("text"))
+    return (rows.mapInArrow(count_texts, COUNT_COLUMNS).groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
             .where((F.col("n") >= least) | (F.col("words") == 0)))
 
 
@@ -180,13 +195,13 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, share:
     ``share`` of the documents are proposed; these and the size of the filter
     influence the work, not the result.
     """
-    texts = docs.select(F.coalesce(F.col("lang"), F.lit("und")).alias("lang"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
+    texts = docs.select(F.coalesce(F.col("lang"), F.lit("und")).alias("lang"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
     proposed = Proposals(np.zeros(filter_bytes, np.uint8)).with_phrases(
         phrase_counts(texts.sample(share, seed=12), longest - 1, least=likely).where("words > 0"))
     found = stored(phrase_counts(texts, longest, proposed, least=least), "phrases")
-    failures = found.where((F.col("words") > 0) & (F.col("words") < longest)).where(~proposed.column())
-    if not failures.isEmpty():
-        found = found.union(stored(phrase_counts(texts, longest, proposed.with_phrases(failures), proposed, least), "more-phrases"))
+    wider = proposed.with_phrases(found.where((F.col("words") > 0) & (F.col("words") < longest)))
+    if not np.array_equal(wider.bits, proposed.bits):
+        found = found.union(stored(phrase_counts(texts, longest, wider, proposed, least), "more-phrases"))
     return found.select("lang", "words", F.col("phrase").cast("string").alias("phrase"), "n")
 
 
